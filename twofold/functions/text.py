@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Cell values that count as missing, as the delimited-file readers of the
 # partner exports treat them (exact, case-sensitive matches).
@@ -80,7 +81,7 @@ def email_key(c: Column | str) -> Column:
     return F.when(k != "", k)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _casefold_nfc(s: pd.Series) -> pd.Series:
     return s.str.normalize("NFC").str.casefold()
 
