@@ -57,7 +57,7 @@ FINAL_SCHEMA = StructType([
 POS = "__pos"
 
 
-def _positioned(df: DataFrame, order: tuple[str, ...] | None, rank: int) -> DataFrame:
+def positioned(df: DataFrame, order: tuple[str, ...] | None, rank: int) -> DataFrame:
     """Add the row position struct (source rank, then the order columns)."""
     if order is None:
         return df.withColumn(POS, F.struct(F.lit(rank).alias("src")))
@@ -103,22 +103,23 @@ def with_parsed_dob(df: DataFrame, text_col: str, out_col: str, date_formats: tu
 
 def raw_layer(a: DataFrame, b: DataFrame, clock: RunClock,
               a_order: tuple[str, ...] | None = None, b_order: tuple[str, ...] | None = None,
-              date_formats: tuple[str, ...] | None = None) -> DataFrame:
+              date_formats: tuple[str, ...] | None = None, source_col: str | None = None) -> DataFrame:
     """Every row of both sources, cleaned; none dropped, so the count is |A| + |B|.
 
     ``a`` and ``b`` carry upper-case business columns (``USER_ID``, ``NAME``,
     ``GENDER``, ``DOB`` and any of ``CITY``, ``EMAIL``, ``COUNTRY``) plus the
     order columns named by ``a_order``/``b_order``, which give each row's
     position for the date-format choice.  With ``date_formats`` each value is
-    parsed on its own and no order is needed.
+    parsed on its own and no order is needed.  ``source_col`` names an extra
+    last column holding ``A`` or ``B``, the source of each row.
     """
     for name, src in (("GENDER", (a, b)), ("DOB", (a, b))):
         if not any(name in s.columns for s in src):
             raise ValueError(f"neither source has a {name} column")
     skip_a = set(a_order or ()) | {POS}
     skip_b = set(b_order or ()) | {POS}
-    pa = _positioned(a, a_order, 0)
-    pb = _positioned(b, b_order, 1)
+    pa = positioned(a, a_order, 0)
+    pb = positioned(b, b_order, 1)
     ua = pa.select(*_token_nulled(pa, skip_a), POS)
     ub = pb.select(*_token_nulled(pb, skip_b), POS)
     u = union_by_name(ua, ub)
@@ -131,13 +132,17 @@ def raw_layer(a: DataFrame, b: DataFrame, clock: RunClock,
         "__dob",
         *[(F.col(c) if c in u.columns else F.lit(None).cast("string")).alias(c)
           for c in ("CITY", "EMAIL", "COUNTRY")],
+        F.when(F.col(POS)["src"] == 0, F.lit("A")).otherwise(F.lit("B")).alias("__source"),
     )
     out = out.select(
         F.col("USER_ID").cast("bigint").alias("USER_ID"), "NAME", "GENDER",
         format_dmy("__dob").alias("DOB"), "CITY", "EMAIL", "COUNTRY",
-        age_in_years("__dob", clock.as_of).alias("AGE"),
+        age_in_years("__dob", clock.as_of).alias("AGE"), "__source",
     )
-    return select_columns(audit_stamp(out, clock), RAW_COLUMNS)
+    out = audit_stamp(out, clock)
+    if source_col:
+        return select_columns(out.withColumnRenamed("__source", source_col), RAW_COLUMNS + [source_col])
+    return select_columns(out, RAW_COLUMNS)
 
 
 def matched_pairs(a: DataFrame, b: DataFrame, a_order: tuple[str, ...] | None = None,
@@ -147,8 +152,8 @@ def matched_pairs(a: DataFrame, b: DataFrame, a_order: tuple[str, ...] | None =
 
     Carries ``__apos``/``__bpos`` position structs when orders are given.
     """
-    pa = _positioned(a, a_order, 0).withColumnRenamed(POS, "__apos")
-    pb = _positioned(b, b_order, 1).withColumnRenamed(POS, "__bpos")
+    pa = positioned(a, a_order, 0).withColumnRenamed(POS, "__apos")
+    pb = positioned(b, b_order, 1).withColumnRenamed(POS, "__bpos")
     keep_a = [c for c in pa.columns if c not in (a_order or ())]
     keep_b = [c for c in pb.columns if c not in (b_order or ())]
     return inner_join_suffixed(pa.select(*keep_a), pb.select(*keep_b), "USER_ID", suffixes,
