@@ -26,8 +26,11 @@ _INTEGRAL_RANK = {ByteType: 0, ShortType: 1, IntegerType: 2, LongType: 3}
 
 
 def common_type(a: DataType, b: DataType) -> DataType:
-    """The type two columns meet in: the wider number, or text."""
-    if a == b:
+    """The type two columns meet in: the wider number, or text.
+
+    Types that differ only in nullability are the same type.
+    """
+    if a.simpleString() == b.simpleString():
         return a
     if isinstance(a, NumericType) and isinstance(b, NumericType):
         if type(a) in _INTEGRAL_RANK and type(b) in _INTEGRAL_RANK:
@@ -53,9 +56,9 @@ def align_types(a: DataFrame, b: DataFrame) -> tuple[DataFrame, DataFrame]:
     casts_a, casts_b = {}, {}
     for name in ta.keys() & tb.keys():
         t = common_type(ta[name], tb[name])
-        if ta[name] != t:
+        if ta[name].simpleString() != t.simpleString():
             casts_a[name] = F.col(name).cast(t)
-        if tb[name] != t:
+        if tb[name].simpleString() != t.simpleString():
             casts_b[name] = F.col(name).cast(t)
     if casts_a:
         a = a.withColumns(casts_a)
