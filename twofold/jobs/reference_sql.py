@@ -77,7 +77,7 @@ FROM p
 """
 
 
-def _pairs_sql(explicit: bool, name_expr: str = "coalesce(a.name, b.name)") -> str:
+def _pairs_sql(explicit: bool, name_expr: str = "coalesce(a.name, b.name)", extra: str = "") -> str:
     fmt_cte = "" if explicit else f""", fmt AS (
   SELECT {_fmt_of('t')} AS fmt FROM j WHERE dob IS NOT NULL ORDER BY af, al, bf, bl LIMIT 1
 )"""
@@ -90,16 +90,16 @@ WITH a AS (
   FROM partner_a_users
 ), b AS (
   SELECT user_id, {_nt('name')} AS name, {_nt('gender')} AS gender, {_nt('dob')} AS dob,
-         {_nt('email')} AS email, source_file AS bf, row_no AS bl
+         {_nt('email')} AS email, country, source_file AS bf, row_no AS bl
   FROM partner_b_users
 ), j AS (
-  SELECT a.user_id, {name_expr} AS name, b.email, coalesce(a.gender, b.gender) AS g,
+  SELECT a.user_id, {name_expr} AS name, b.email, b.country, coalesce(a.gender, b.gender) AS g,
          coalesce(a.dob, b.dob) AS dob, {_trim('coalesce(a.dob, b.dob)')} AS t, af, al, bf, bl
   FROM a JOIN b ON a.user_id IS NOT DISTINCT FROM b.user_id
 ){fmt_cte}
 , p AS (SELECT j.*, {parse} AS d FROM j {join})
 SELECT user_id AS USER_ID, name AS NAME, email AS EMAIL, {_gender('g')} AS GENDER,
-       strftime(d, '%d-%m-%Y') AS DOB, {_age('d')} AS AGE, {_LOAD_TS} AS LOAD_TIMESTAMP, d
+       strftime(d, '%d-%m-%Y') AS DOB, {_age('d')} AS AGE, {_LOAD_TS} AS LOAD_TIMESTAMP, d, country, af, bf
 FROM p
 """
 
