@@ -2,9 +2,9 @@
 
 Partner data has hot keys: a shared walk-in account can hold a large share of
 one side's rows while the other side holds it once.  A plain sort-merge join
-sends all rows of such a key to one task.  :func:`equi_join` counts the rows
-per key first (a map-side combined aggregate, one small row per key), takes
-the few keys above a share of the left side, and joins those apart:
+sends all rows of such a key to one task.  :func:`equi_join` counts both
+sides' rows per key first (a map-side combined aggregate, one small row per
+key), takes the few keys above a share of the left side, and joins those apart:
 
 * if the right side's rows for the hot keys are few (a checked row count), they
   are broadcast and the hot left rows join where they lie, with no shuffle;
@@ -39,23 +39,26 @@ def _hot_predicate(c: Column, keys: list) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE, min_rows: int = MIN_HOT_ROWS,
-             max_keys: int = MAX_HOT_KEYS) -> list[tuple]:
-    """Keys holding at least ``share`` of the rows (and ``min_rows``), largest first.
+def hot_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: str, share: float = HOT_SHARE,
+             min_rows: int = MIN_HOT_ROWS, max_keys: int = MAX_HOT_KEYS) -> list[tuple]:
+    """Keys holding at least ``share`` of the left rows (and ``min_rows``), largest first.
 
-    Returns ``(key, rows)`` pairs; null is a key like any other.  Only the
-    key column is read, and counts are combined map-side before the shuffle.
+    Returns ``(key, left rows, right rows)``; null is a key like any other.
+    One job: both sides' key columns are counted per key (combined map-side,
+    so the shuffle carries one small row per key and task), and the left
+    total comes from a scalar subquery.
     """
-    total = df.count()
-    threshold = max(min_rows, int(math.ceil(total * share)))
-    rows = (
-        df.groupBy(key).count()
-        .where(F.col("count") >= threshold)
-        .orderBy(F.col("count").desc())
-        .limit(max_keys)
-        .collect()
-    )
-    return [(r[0], r[1]) for r in rows]
+    keys = (left.select(F.col(left_key).alias("__k"), F.lit(1).alias("__l"), F.lit(0).alias("__r"))
+            .unionByName(right.select(F.col(right_key).cast(left.schema[left_key].dataType).alias("__k"),
+                                      F.lit(0).alias("__l"), F.lit(1).alias("__r"))))
+    total = left.agg(F.count(F.lit(1))).scalar()
+    threshold = F.greatest(F.lit(min_rows), F.ceil(total * F.lit(share)))
+    rows = (keys.groupBy("__k").agg(F.sum("__l").alias("l"), F.sum("__r").alias("r"))
+            .where(F.col("l") >= threshold)
+            .orderBy(F.col("l").desc())
+            .limit(max_keys)
+            .collect())
+    return [(r[0], r[1], r[2]) for r in rows]
 
 
 def equi_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
@@ -79,20 +82,20 @@ def equi_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     if not skew:
         return left.join(right, cond(left, right), "inner").select(*out_cols)
 
-    hot = hot_keys(left, left_key, share=share, min_rows=min_rows)
+    hot = hot_keys(left, right, left_key, right_key, share=share, min_rows=min_rows)
     if not hot:
         return left.join(right, cond(left, right), "inner").select(*out_cols)
-    keys = [k for k, _ in hot]
+    keys = [k for k, _, _ in hot]
     l_hot = left.where(_hot_predicate(F.col(left_key), keys))
     l_cold = left.where(~_hot_predicate(F.col(left_key), keys))
     r_hot = right.where(_hot_predicate(F.col(right_key), keys))
     r_cold = right.where(~_hot_predicate(F.col(right_key), keys))
 
     cold = l_cold.join(r_cold, cond(l_cold, r_cold), "inner").select(*out_cols)
-    if r_hot.count() <= broadcast_rows:
+    if sum(r for _, _, r in hot) <= broadcast_rows:
         hot_pairs = l_hot.join(F.broadcast(r_hot), cond(l_hot, r_hot), "inner").select(*out_cols)
     else:
-        biggest = max(n for _, n in hot)
+        biggest = max(n for _, n, _ in hot)
         buckets = max(2, min(4096, int(math.ceil(biggest / rows_per_salt))))
         salt = "__salt"
         l_s = l_hot.withColumn(salt, F.pmod(F.monotonically_increasing_id(), F.lit(buckets)))

@@ -145,6 +145,49 @@ def raw_layer(a: DataFrame, b: DataFrame, clock: RunClock,
     return select_columns(out, RAW_COLUMNS)
 
 
+def first_resolved_value(pa: DataFrame, pb: DataFrame, a_col: str | None, b_col: str | None,
+                         key: str = "USER_ID", null_safe: bool = True) -> DataFrame:
+    """One row, ``v``: the resolved value (A's unless null, else B's) of the first
+    matched pair, in pair order (A position, then B position), whose value is not null.
+
+    Computed from one row per key and side instead of the pairs themselves: for
+    a key, the first such pair is either the first A row with a value paired with
+    the key's first B row, or the first A row without one paired with the first
+    B row with a value.  Per-key aggregates are combined map-side, so hot keys
+    cost one row and the pair join is never run twice.
+    """
+    def agg_a(df: DataFrame) -> DataFrame:
+        v = null_tokens(F.col(a_col)) if a_col else F.lit(None).cast("string")
+        return df.groupBy(F.col(key).alias("__k")).agg(
+            F.min(F.when(v.isNotNull(), F.struct(F.col("__apos").alias("p"), v.alias("v")))).alias("a_with"),
+            F.min(F.when(v.isNull(), F.col("__apos"))).alias("a_without"))
+
+    def agg_b(df: DataFrame) -> DataFrame:
+        v = null_tokens(F.col(b_col)) if b_col else F.lit(None).cast("string")
+        return df.groupBy(F.col(key).alias("__kb")).agg(
+            F.min(F.col("__bpos")).alias("b_first"),
+            F.min(F.when(v.isNotNull(), F.struct(F.col("__bpos").alias("p"), v.alias("v")))).alias("b_with"))
+
+    ka, kb = agg_a(pa), agg_b(pb)
+    cond = ka["__k"].eqNullSafe(kb["__kb"]) if null_safe else (ka["__k"] == kb["__kb"])
+    j = ka.join(kb, cond, "inner")
+    first = F.when(F.col("a_with").isNotNull(),
+                   F.struct(F.col("a_with")["p"].alias("ap"), F.col("b_first").alias("bp"),
+                            F.col("a_with")["v"].alias("v")))
+    second = F.when(F.col("a_without").isNotNull() & F.col("b_with").isNotNull(),
+                    F.struct(F.col("a_without").alias("ap"), F.col("b_with")["p"].alias("bp"),
+                             F.col("b_with")["v"].alias("v")))
+    best = j.select(F.least(first, second).alias("c")).agg(F.min("c").alias("c"))
+    return best.select(F.col("c")["v"].alias("v"))
+
+
+def first_pair_date_format(pa: DataFrame, pb: DataFrame, a_col: str | None, b_col: str | None,
+                           null_safe: bool = True, formats: tuple[str, ...] = DEFAULT_FORMATS) -> Column:
+    """Scalar subquery: the date format named by the first matched pair's resolved date text."""
+    first = first_resolved_value(pa, pb, a_col, b_col, null_safe=null_safe)
+    return first.select(infer_date_format(F.col("v"), formats)).scalar()
+
+
 def matched_pairs(a: DataFrame, b: DataFrame, a_order: tuple[str, ...] | None = None,
                   b_order: tuple[str, ...] | None = None, null_keys_match: bool = True,
                   suffixes: tuple[str, str] = SUFFIXES, skew: bool = True, **skew_options) -> DataFrame:
@@ -189,7 +232,17 @@ def resolved_pairs(a: DataFrame, b: DataFrame, clock: RunClock,
         *[v.alias(k) for k, v in (extra or {}).items()],
     )
     ordered = a_order is not None and b_order is not None
-    r = with_parsed_dob(r, "__dob_text", "__dob", date_formats, ordered)
+    if date_formats is None and ordered:
+        pa = positioned(a, a_order, 0).withColumnRenamed(POS, "__apos")
+        pb = positioned(b, b_order, 1).withColumnRenamed(POS, "__bpos")
+        fmt = first_pair_date_format(pa, pb, "DOB" if "DOB" in a.columns else None,
+                                     "DOB" if "DOB" in b.columns else None, null_safe=null_keys_match)
+        r = r.withColumn("__dob_clean", clean_date_text(F.col("__dob_text")))
+        r = r.withColumn("__fmt", fmt)
+        r = (r.withColumn("__dob", parse_clean_with_format(F.col("__dob_clean"), F.col("__fmt")))
+             .drop("__dob_clean", "__fmt"))
+    else:
+        r = with_parsed_dob(r, "__dob_text", "__dob", date_formats, ordered)
     return r.withColumns({
         "DOB": format_dmy("__dob"),
         "AGE": age_in_years("__dob", clock.as_of),
