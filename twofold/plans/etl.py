@@ -6,8 +6,8 @@ builds and conforms *both* layer plans before the first write (so a schema
 error leaves the targets untouched), then loads RAW first and FINAL second,
 recording every stage in the audit.
 
-The scanned sources are persisted for the run: both layers read them, and
-the workbook decode runs once.  FINAL is persisted too, so counting it and
+The parsed landing lines and decoded workbooks are persisted for the run:
+both layers and the quarantine read them, so each file is parsed once.  FINAL is persisted too, so counting it and
 writing it share one join.  Both are released when the run ends.
 """
 
@@ -54,13 +54,22 @@ class RunResult:
     final: DataFrame
 
 
-def scan_sources(csv_lines: DataFrame, workbook_files: DataFrame):
-    """(A rows, B rows, quarantined CSV lines, bad workbooks, decoded workbooks) from the landing tables."""
-    lines = csv_lines.select("path", "line_no", "line")
-    a = landing.csv_scan(lines).withColumnRenamed("path", "PATH").withColumnRenamed("line_no", "LINE_NO")
+def scan_sources(csv_lines: DataFrame, workbook_files: DataFrame, persist: bool = False):
+    """(A rows, B rows, quarantined CSV lines, bad workbooks, frames to release) from the landing tables.
+
+    With ``persist`` the classified lines and the decoded workbooks are kept
+    for the run, so good rows and rejects come from one parse and one decode.
+    """
+    classified = landing.classify_lines(csv_lines.select("path", "line_no", "line"))
     decoded = workbooks.decode_workbooks(workbook_files)
-    b = (workbooks.excel_scan(decoded).withColumnRenamed("path", "PATH").withColumnRenamed("row_no", "ROW_NO"))
-    return a, b, landing.csv_quarantine(lines), workbooks.bad_workbooks(decoded, workbook_files), decoded
+    kept = []
+    if persist:
+        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
+        kept = [classified, decoded]
+    a = landing.good_rows(classified).withColumnRenamed("path", "PATH").withColumnRenamed("line_no", "LINE_NO")
+    b = workbooks.excel_scan(decoded).withColumnRenamed("path", "PATH").withColumnRenamed("row_no", "ROW_NO")
+    return a, b, landing.rejected_lines(classified), workbooks.bad_workbooks(decoded, workbook_files), kept
 
 
 CSV_LINES_SCHEMA = StructType([
@@ -102,12 +111,8 @@ def run_load(spark: SparkSession, csv_lines: DataFrame | str, workbook_files: Da
             hook("extract")
             csv_lines = read_landing(spark, csv_lines, CSV_LINES_SCHEMA)
             workbook_files = read_landing(spark, workbook_files, WORKBOOKS_SCHEMA)
-            a, b, bad_lines, bad_books, decoded = scan_sources(csv_lines, workbook_files)
-            decoded.persist(StorageLevel.MEMORY_AND_DISK)
-            persisted.append(decoded)
-            a = a.persist(StorageLevel.MEMORY_AND_DISK)
-            persisted.append(a)
-            b = workbooks.excel_scan(decoded).withColumnRenamed("path", "PATH").withColumnRenamed("row_no", "ROW_NO")
+            a, b, bad_lines, bad_books, kept = scan_sources(csv_lines, workbook_files, persist=True)
+            persisted.extend(kept)
             if targets.csv_quarantine:
                 sinks.replace_load(bad_lines, targets.csv_quarantine, bad_lines.schema, targets.csv_quarantine_path)
             if targets.workbook_quarantine:
