@@ -58,3 +58,51 @@ def test_report_matches_reference(spark, name, scale):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     job, query = CASES[name]
     assert_same_rows(job(spark, folder), duck(folder), query)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_column_profile(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    con = duck(folder)
+    got = {(r["table_name"], r["column_name"]): tuple(r)[2:] for r in reports.column_profile(spark, folder).collect()}
+    for table in ("partner_a_users", "partner_b_users"):
+        cols = con.execute(f"DESCRIBE SELECT * FROM {table}").fetchall()
+        for name, typ, *_ in cols:
+            text = typ == "VARCHAR"
+            lengths = (f"min(length({name})), max(length({name}))" if text else "NULL, NULL")
+            want = con.execute(f"SELECT count(*), count(*) - count({name}), count(DISTINCT {name}), {lengths} "
+                               f"FROM {table}").fetchone()
+            assert got[(table, name)] == tuple(want), (table, name)
+
+
+def test_date_format_census(spark, sf01):
+    import datetime as dt
+    import re
+    from twofold.functions.text import MISSING_TOKENS
+    shapes = [("ymd_dash", r"(\d{4})-(\d{1,2})-(\d{1,2})", (0, 1, 2)), ("ymd_slash", r"(\d{4})/(\d{1,2})/(\d{1,2})", (0, 1, 2)),
+              ("dmy_dash", r"(\d{1,2})-(\d{1,2})-(\d{4})", (2, 1, 0)), ("dmy_dot", r"(\d{1,2})\.(\d{1,2})\.(\d{4})", (2, 1, 0)),
+              ("ymd_time", r"(\d{4})-(\d{1,2})-(\d{1,2}) \d{2}:\d{2}:\d{2}", (0, 1, 2))]
+    want = {}
+    con = duck(sf01)
+    for src, table in (("A", "partner_a_users"), ("B", "partner_b_users")):
+        for (dob,) in con.execute(f"SELECT dob FROM {table}").fetchall():
+            t = dob.strip() if dob is not None else None
+            shape, valid = "other", 0
+            if t is None or t in MISSING_TOKENS:
+                shape = "missing"
+            else:
+                for name, rx, order in shapes:
+                    m = re.fullmatch(rx, t, flags=re.ASCII)
+                    if m:
+                        shape = name
+                        y, mo, d = (int(m.group(i + 1)) for i in order)
+                        try:
+                            valid = int(1677 <= y <= 2262 and dt.date(y, mo, d) is not None)
+                        except ValueError:
+                            valid = 0
+                        break
+            rec = want.setdefault((src, shape), [0, 0])
+            rec[0] += 1
+            rec[1] += valid
+    got = {(r["source"], r["shape"]): [r["rows"], r["valid"]] for r in reports.date_format_census(spark, sf01).collect()}
+    assert got == want

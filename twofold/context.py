@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -71,3 +71,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def workspace(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder for this library's tables and state."""
     return "/".join([shared_dir(spark), "twofold", *parts])
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint of ``df`` in the shared folder, computed once.
+
+    ``DataFrame.checkpoint`` runs the plan once to count and again to write
+    the files; persisting first makes the second pass read the cached blocks.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    df.persist()
+    try:
+        return df.checkpoint()
+    finally:
+        df.unpersist()

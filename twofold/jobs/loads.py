@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twofold.context import PINNED_CLOCK, ensure_checkpoint_dir, workspace
+from twofold.context import PINNED_CLOCK, cut_lineage, workspace
 from twofold.operators.rows import conform_to_schema
 from twofold.plans import etl, layers, targets as target_plans
 from twofold.plans.audit import RunAudit
@@ -110,8 +110,7 @@ def merge_into(spark: SparkSession, new: DataFrame, name: str, path: str) -> int
     The merged rows are checkpointed in the shared folder first: the table
     is then overwritten from the checkpoint, never from itself.
     """
-    ensure_checkpoint_dir(spark)
-    merged = target_plans.upsert_by_key(conform_to_schema(new, layers.FINAL_SCHEMA), spark.table(name)).checkpoint()
+    merged = cut_lineage(target_plans.upsert_by_key(conform_to_schema(new, layers.FINAL_SCHEMA), spark.table(name)))
     return sinks.replace_load(merged, name, layers.FINAL_SCHEMA, path)
 
 

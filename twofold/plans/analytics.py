@@ -96,15 +96,18 @@ def _attribute_groups(df: DataFrame) -> DataFrame:
             .groupBy("USER_ID", "g", "d", "n").agg(F.count(F.lit(1)).alias("c")))
 
 
-def conflicting_attributes(a: DataFrame, b: DataFrame, **skew_options) -> DataFrame:
+def conflicting_attributes(a: DataFrame, b: DataFrame, skew: bool = False, **skew_options) -> DataFrame:
     """Ids whose partners disagree, after cleaning, on gender, birth date or name.
 
     Rows are first collapsed to distinct cleaned attribute tuples per id; the
-    pairs of two tuples count ``c_a * c_b`` times.
+    pairs of two tuples count ``c_a * c_b`` times.  A hot id keeps one row per
+    distinct tuple, and its few partner tuples meet them in a many-to-one
+    join that AQE splits when a partition grows large; pass ``skew=True`` to
+    split hot ids off explicitly.
     """
     ga = _attribute_groups(a).toDF("a_id", "a_g", "a_d", "a_n", "a_c")
     gb = _attribute_groups(b).toDF("b_id", "b_g", "b_d", "b_n", "b_c")
-    j = equi_join(ga, gb, "a_id", "b_id", null_safe=False, **skew_options)
+    j = equi_join(ga, gb, "a_id", "b_id", null_safe=False, skew=skew, **skew_options)
     w = F.col("a_c") * F.col("b_c")
     gender_conf = F.col("a_g").isin("M", "F") & F.col("b_g").isin("M", "F") & (F.col("a_g") != F.col("b_g"))
     dob_conf = F.col("a_d").isNotNull() & F.col("b_d").isNotNull() & (F.col("a_d") != F.col("b_d"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from twofold.context import cut_lineage
 from twofold.sinks.tables import ensure_database, table_exists
 from twofold.sources import landing, workbooks
 
@@ -77,7 +78,7 @@ def ingest_once(spark: SparkSession, csv_lines: DataFrame, workbook_files: DataF
     if max_files is not None:
         w = Window.orderBy("modification_time", "path")
         pending = pending.withColumn("__n", F.row_number().over(w)).where(F.col("__n") <= max_files).drop("__n")
-    pending = pending.withColumn("batch_id", F.lit(batch_id).cast("bigint")).checkpoint()
+    pending = cut_lineage(pending.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
     n_files = pending.count()
     if n_files == 0:
         return 0

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from twofold.context import RunClock
+from twofold.context import RunClock, cut_lineage
 from twofold.functions.dates import DEFAULT_FORMATS
 from twofold.operators.headers import normalize_headers
 from twofold.operators.rows import filter_eligible, select_columns
@@ -162,7 +162,7 @@ def windowed_counts(spark: SparkSession, a_path: str, b_path: str, target: str,
             old = None
         merged = batch if old is None else batch.unionByName(
             old.join(batch.select("day", "source"), ["day", "source"], "left_anti"))
-        merged = merged.checkpoint()
+        merged = cut_lineage(merged)
         merged.write.mode("overwrite").parquet(target)
     return (agg.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
             .outputMode("update").trigger(availableNow=True).start())
