@@ -47,23 +47,27 @@ def coalesce_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_optional_column(spark: SparkSession, folder: str) -> DataFrame:
-    """A field resolved from both sources, from A alone, from B alone, and from neither."""
+    """A field resolved from both sources, from A alone, from B alone, and from neither.
+
+    A's missing-value tokens count as null; B's values are returned as written.
+    """
     j = _pairs(spark, folder)
     a_only = j.drop("GENDER_SRC_XLSX")
     b_only = j.drop("DOB_SRC_CSV")
     return j.select(
         "USER_ID",
-        optional(j, "GENDER").alias("GENDER_BOTH"),
+        optional(j, "GENDER", right_tokens=False).alias("GENDER_BOTH"),
         optional(a_only, "GENDER").alias("GENDER_A_ONLY"),
-        optional(b_only, "DOB").alias("DOB_B_ONLY"),
+        optional(b_only, "DOB", tokens=False).alias("DOB_B_ONLY"),
         optional(j, "MISSING").alias("MISSING"),
     )
 
 
 def resolve_required_column(spark: SparkSession, folder: str) -> DataFrame:
-    """NAME from A unless null or a token, else B; EMAIL from B, the only source that has it."""
+    """NAME from A unless null or a token, else B's as written; EMAIL from B, the only source that has it."""
     j = _pairs(spark, folder)
-    return j.select("USER_ID", required(j, "NAME").alias("NAME"), required(j, "EMAIL").alias("EMAIL"))
+    return j.select("USER_ID", required(j, "NAME", right_tokens=False).alias("NAME"),
+                    required(j, "EMAIL", tokens=False).alias("EMAIL"))
 
 
 def prefer_source_column(spark: SparkSession, folder: str) -> DataFrame:

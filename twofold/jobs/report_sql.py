@@ -48,10 +48,10 @@ UNION_BY_NAME_SQL = """SELECT user_id AS USER_ID, name AS NAME, gender AS GENDER
   UNION ALL SELECT user_id, name, gender, dob, NULL, email, country FROM partner_b_users"""
 COALESCE_SOURCES_SQL = f"""SELECT a.user_id AS USER_ID, coalesce({_nt('a.name')}, b.name) AS NAME,
   coalesce({_nt('a.gender')}, b.gender) AS GENDER, coalesce({_nt('a.dob')}, b.dob) AS DOB FROM {_JOIN}"""
-RESOLVE_OPTIONAL_COLUMN_SQL = f"""SELECT a.user_id AS USER_ID, coalesce({_nt('a.gender')}, {_nt('b.gender')}) AS GENDER_BOTH,
-  {_nt('a.gender')} AS GENDER_A_ONLY, {_nt('b.dob')} AS DOB_B_ONLY, CAST(NULL AS VARCHAR) AS MISSING FROM {_JOIN}"""
-RESOLVE_REQUIRED_COLUMN_SQL = f"""SELECT a.user_id AS USER_ID, coalesce({_nt('a.name')}, {_nt('b.name')}) AS NAME,
-  {_nt('b.email')} AS EMAIL FROM {_JOIN}"""
+RESOLVE_OPTIONAL_COLUMN_SQL = f"""SELECT a.user_id AS USER_ID, coalesce({_nt('a.gender')}, b.gender) AS GENDER_BOTH,
+  {_nt('a.gender')} AS GENDER_A_ONLY, b.dob AS DOB_B_ONLY, CAST(NULL AS VARCHAR) AS MISSING FROM {_JOIN}"""
+RESOLVE_REQUIRED_COLUMN_SQL = f"""SELECT a.user_id AS USER_ID, coalesce({_nt('a.name')}, b.name) AS NAME,
+  b.email AS EMAIL FROM {_JOIN}"""
 PREFER_SOURCE_COLUMN_SQL = f"SELECT a.user_id AS USER_ID, a.name AS NAME, a.city AS CITY, b.country AS COUNTRY FROM {_JOIN}"
 FILTER_ELIGIBLE_SQL = f"SELECT USER_ID, AGE FROM ({_pairs_sql(False)}) WHERE AGE > 18"
 SELECT_COLUMNS_SQL = FINAL_LAYER_SQL
