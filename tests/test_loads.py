@@ -164,3 +164,27 @@ def test_incremental_ingest_each_file_once(spark, folder):
     assert rows_of_spark(staged) == rows_of_spark(again)
     keys = staged.groupBy("path", "line_no").count()
     assert keys.where(F.col("count") > 1).count() == 0
+
+
+@pytest.mark.parametrize("name,job", [("final_upsert_merge", loads.final_upsert_merge),
+                                      ("final_history_scd2", loads.final_history_scd2),
+                                      ("daily_intake_counts", streams.daily_intake_counts)])
+def test_target_jobs_match_reference(spark, name, job):
+    from tests.helpers import assert_same_rows, duck
+    from twofold.jobs import report_sql
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    assert_same_rows(job(spark, folder), duck(folder), getattr(report_sql, name.upper() + "_SQL"))
+
+
+def test_incremental_ingest_equals_scans(spark, folder):
+    from twofold.sources import landing as csv_landing, workbooks
+    staged = rows_of_spark(streams.incremental_landing_ingest(spark, folder))
+    lines = spark.read.parquet(f"{folder}/csv_lines.parquet")
+    books = spark.read.parquet(f"{folder}/workbooks.parquet")
+    a = csv_landing.csv_scan(lines).select(F.lit("A").alias("source"), "path", "line_no", "USER_ID", "NAME", "GENDER",
+                                           "DOB", "CITY", F.lit(None).cast("string").alias("EMAIL"),
+                                           F.lit(None).cast("string").alias("COUNTRY"))
+    b = workbooks.excel_scan(workbooks.decode_workbooks(books)).select(
+        F.lit("B").alias("source"), "path", F.col("row_no").alias("line_no"), "USER_ID", "NAME", "GENDER", "DOB",
+        F.lit(None).cast("string").alias("CITY"), "EMAIL", "COUNTRY")
+    assert staged == rows_of_spark(a.unionByName(b))

@@ -8,6 +8,7 @@ compares the Spark jobs with them.
 from __future__ import annotations
 
 from twofold.jobs.reference_sql import (
+    _LOAD_TS,
     _TOKENS,
     _age,
     _fmt_of,
@@ -205,3 +206,25 @@ TARGET_CHANGE_SUMMARY_SQL = f"""WITH n AS (SELECT DISTINCT USER_ID AS u, NAME, E
   k AS (SELECT CASE WHEN nc = 0 THEN 'inserted' WHEN nn = 0 THEN 'deleted' WHEN one = 0 THEN 'unchanged' ELSE 'changed' END AS change FROM per),
   kinds AS (SELECT unnest(['inserted', 'deleted', 'changed', 'unchanged']) AS change)
 SELECT kinds.change, count(k.change) AS users FROM kinds LEFT JOIN k ON kinds.change = k.change GROUP BY kinds.change"""
+
+FINAL_UPSERT_MERGE_SQL = f"""WITH n AS ({FINAL_LAYER_SQL})
+SELECT * FROM n UNION ALL
+SELECT user_id, name, email, gender, dob, age, load_timestamp FROM final_users_current c
+WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.USER_ID IS NOT DISTINCT FROM c.user_id)"""
+_SAME_TUPLE = " AND ".join(f"x.{c} IS NOT DISTINCT FROM y.{c}" for c in ("USER_ID", "NAME", "EMAIL", "GENDER", "DOB"))
+FINAL_HISTORY_SCD2_SQL = f"""WITH n AS (SELECT DISTINCT USER_ID, NAME, EMAIL, GENDER, DOB FROM ({FINAL_LAYER_SQL})),
+  o AS (SELECT user_id AS USER_ID, name AS NAME, email AS EMAIL, gender AS GENDER, dob AS DOB,
+               min(load_timestamp) AS first_loaded FROM final_users_current GROUP BY ALL),
+  v AS (SELECT y.*, EXISTS (SELECT 1 FROM n x WHERE {_SAME_TUPLE}) AS confirmed,
+               EXISTS (SELECT 1 FROM n x WHERE x.USER_ID IS NOT DISTINCT FROM y.USER_ID) AS in_new FROM o y)
+SELECT USER_ID, NAME, EMAIL, GENDER, DOB, first_loaded AS valid_from,
+  CASE WHEN in_new AND NOT confirmed THEN {_LOAD_TS} END AS valid_to, NOT (in_new AND NOT confirmed) AS is_current
+FROM v
+UNION ALL
+SELECT USER_ID, NAME, EMAIL, GENDER, DOB, {_LOAD_TS}, CAST(NULL AS TIMESTAMP), TRUE FROM n y
+WHERE NOT EXISTS (SELECT 1 FROM o x WHERE {_SAME_TUPLE})"""
+DAILY_INTAKE_COUNTS_SQL = """SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, source, count(*) AS rows,
+  count(DISTINCT source_file) AS files,
+  count(*) FILTER (WHERE epoch_us(received_at - extracted_at) > 24 * 3600e6) AS late_rows
+  FROM (SELECT 'A' AS source, source_file, extracted_at, received_at FROM partner_a_users
+        UNION ALL SELECT 'B', source_file, extracted_at, received_at FROM partner_b_users) GROUP BY ALL"""
