@@ -115,6 +115,20 @@ def age_in_years(dob: Column | str, as_of: dt.date) -> Column:
     return F.floor((F.lit(today) - born) / F.lit(10000)).cast("bigint")
 
 
+def age_at(dob: Column | str, when: Column | str) -> Column:
+    """Completed years from ``dob`` to the date ``when`` (a column), by the same rule
+    as :func:`age_in_years`."""
+    born = F.date_format(_col(dob), "yyyyMMdd").cast("int")
+    today = F.date_format(_col(when), "yyyyMMdd").cast("int")
+    return F.floor((today - born) / F.lit(10000)).cast("bigint")
+
+
+def parse_dmy(text: Column | str) -> Column:
+    """Date from ``dd-MM-yyyy`` text, as the final target stores birth dates; null otherwise."""
+    t = _col(text)
+    return F.when(t.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"), F.try_to_date(t, "dd-MM-yyyy"))
+
+
 def format_dmy(d: Column | str) -> Column:
     """Render a date day first, ``dd-MM-yyyy``; null stays null."""
     return F.date_format(_col(d), "dd-MM-yyyy")

@@ -228,3 +228,9 @@ DAILY_INTAKE_COUNTS_SQL = """SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE)
   count(*) FILTER (WHERE epoch_us(received_at - extracted_at) > 24 * 3600e6) AS late_rows
   FROM (SELECT 'A' AS source, source_file, extracted_at, received_at FROM partner_a_users
         UNION ALL SELECT 'B', source_file, extracted_at, received_at FROM partner_b_users) GROUP BY ALL"""
+TARGET_AGE_CHECK_SQL = """SELECT user_id, dob, age, load_timestamp, expected_age FROM (
+  SELECT *, CAST(floor((CAST(strftime(CAST(load_timestamp AS DATE), '%Y%m%d') AS INT)
+                        - CAST(strftime(d, '%Y%m%d') AS INT)) / 10000.0) AS BIGINT) AS expected_age
+  FROM (SELECT *, CASE WHEN regexp_full_match(dob, '[0-9]{2}-[0-9]{2}-[0-9]{4}')
+                       THEN try_strptime(dob, '%d-%m-%Y')::DATE END AS d FROM final_users_current))
+  WHERE age IS DISTINCT FROM expected_age"""

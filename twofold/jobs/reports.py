@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twofold.context import PINNED_CLOCK
-from twofold.functions.text import null_tokens
 from twofold.operators.rows import filter_eligible
 from twofold.plans import analytics, approx, identity, keys, layers, models, profiles, runlog, targets
 from twofold.sources.tables import A_ORDER, B_ORDER, partner_a, partner_b, read_table, source_a, source_b
@@ -158,6 +157,11 @@ def target_duplicate_rows(spark, folder):
     return targets.target_duplicate_rows(read_table(spark, folder, "final_users_current"))
 
 
+def target_age_check(spark, folder):
+    """Rows of the loaded final target whose age does not match their birth date at load time."""
+    return targets.target_age_check(read_table(spark, folder, "final_users_current"))
+
+
 def target_change_summary(spark, folder):
     """Ids a new load would insert, delete, change or leave unchanged in the final target."""
     current = targets.current_final(read_table(spark, folder, "final_users_current"))

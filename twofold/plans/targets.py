@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twofold.functions.dates import age_at, parse_dmy
 from twofold.plans.layers import FINAL_COLUMNS
 
 TUPLE = ["NAME", "EMAIL", "GENDER", "DOB"]
@@ -76,3 +77,16 @@ def scd2_history(new: DataFrame, current: DataFrame, load_ts: dt.datetime) -> Da
     valid_to = F.when((F.col("is_old") == 1) & (F.col("is_new") == 0) & in_new, ts)
     return v.select(*cols, valid_from.alias("valid_from"), valid_to.alias("valid_to"),
                     valid_to.isNull().alias("is_current"))
+
+
+def target_age_check(target: DataFrame) -> DataFrame:
+    """Target rows whose stored age disagrees with their birth date at their load date.
+
+    The load date is the (zone-free) date of ``load_timestamp``; a birth date
+    that does not read as ``dd-MM-yyyy`` gives a null expected age and is reported.
+    """
+    t = target.toDF(*[c.lower() for c in target.columns])
+    born = parse_dmy(F.col("dob"))
+    expected = age_at(born, F.to_date(F.col("load_timestamp")))
+    return (t.select("user_id", "dob", "age", "load_timestamp", expected.alias("expected_age"))
+            .where(~F.col("age").eqNullSafe(F.col("expected_age"))))
