@@ -43,10 +43,10 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 
 
 def raw_ingest(spark: SparkSession, a_path: str, b_path: str, target: str, checkpoint: str,
-               clock: RunClock) -> StreamingQuery:
+               clock: RunClock, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Clean partner rows into the RAW target as they arrive (append, exactly once)."""
-    a = read_stream(spark, a_path).select(*A_BUSINESS)
-    b = read_stream(spark, b_path).select(*B_BUSINESS)
+    a = read_stream(spark, a_path, max_files_per_trigger).select(*A_BUSINESS)
+    b = read_stream(spark, b_path, max_files_per_trigger).select(*B_BUSINESS)
     raw = layers.raw_layer(a, b, clock, date_formats=DEFAULT_FORMATS)
     return (raw.writeStream.format("parquet").option("path", target)
             .option("checkpointLocation", checkpoint).outputMode("append")
@@ -54,14 +54,14 @@ def raw_ingest(spark: SparkSession, a_path: str, b_path: str, target: str, check
 
 
 def dedup_ingest(spark: SparkSession, a_path: str, target: str, checkpoint: str,
-                 within: str = "30 days") -> StreamingQuery:
+                 within: str = "30 days", max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Partner A rows without re-sent copies: one row per (source_file, line_no).
 
     Copies of a line are equal in every column, arrival time included, so
     deduplicating within a watermark on ``received_at`` drops every copy
     while state stays bounded by ``within``.
     """
-    a = read_stream(spark, a_path)
+    a = read_stream(spark, a_path, max_files_per_trigger)
     out = (a.withWatermark("RECEIVED_AT", within)
            .dropDuplicatesWithinWatermark(["SOURCE_FILE", "LINE_NO"]))
     out = out.toDF(*[c.lower() for c in out.columns])
@@ -80,7 +80,7 @@ def _write_batch_partition(path: str):
 
 
 def final_upsert(spark: SparkSession, a_path: str, b_path: str, target: str, checkpoint: str,
-                 clock: RunClock) -> StreamingQuery:
+                 clock: RunClock, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep FINAL current as either partner's rows arrive.
 
     A stream-stream inner join emits each pair once, when its later row
@@ -90,8 +90,8 @@ def final_upsert(spark: SparkSession, a_path: str, b_path: str, target: str, che
     RocksDB state store.  Each micro-batch lands in its own partition of the
     target, so a replayed batch overwrites itself and no pair is doubled.
     """
-    a = read_stream(spark, a_path).select(*A_BUSINESS, *A_ORDER)
-    b = read_stream(spark, b_path).select(*B_BUSINESS, *B_ORDER)
+    a = read_stream(spark, a_path, max_files_per_trigger).select(*A_BUSINESS, *A_ORDER)
+    b = read_stream(spark, b_path, max_files_per_trigger).select(*B_BUSINESS, *B_ORDER)
     r = layers.resolved_pairs(a, b, clock, a_order=A_ORDER, b_order=B_ORDER,
                               date_formats=DEFAULT_FORMATS, skew=False)
     kept = filter_eligible(r).withColumn("LOAD_TIMESTAMP", clock.load_ts_col())
@@ -109,10 +109,10 @@ def _utc_day(ts) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def _arrivals(spark: SparkSession, a_path: str, b_path: str) -> DataFrame:
+def _arrivals(spark: SparkSession, a_path: str, b_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     cols = ["SOURCE_FILE", "EXTRACTED_AT", "RECEIVED_AT"]
-    a = read_stream(spark, a_path).select(F.lit("A").alias("source"), *cols)
-    b = read_stream(spark, b_path).select(F.lit("B").alias("source"), *cols)
+    a = read_stream(spark, a_path, max_files_per_trigger).select(F.lit("A").alias("source"), *cols)
+    b = read_stream(spark, b_path, max_files_per_trigger).select(F.lit("B").alias("source"), *cols)
     return a.unionByName(b)
 
 
@@ -124,13 +124,13 @@ def _replace_table(path: str):
 
 
 def daily_intake(spark: SparkSession, a_path: str, b_path: str, target: str, checkpoint: str,
-                 late_hours: float = 24.0) -> StreamingQuery:
+                 late_hours: float = 24.0, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Rows, files and late rows per UTC arrival day and source, maintained as a stream.
 
     Nothing is dropped for lateness: every day stays open, and the state is
     one row per day and source (with that day's file names).
     """
-    s = _arrivals(spark, a_path, b_path)
+    s = _arrivals(spark, a_path, b_path, max_files_per_trigger)
     late = (F.unix_micros("RECEIVED_AT") - F.unix_micros("EXTRACTED_AT")) > F.lit(int(late_hours * 3_600_000_000))
     agg = (s.groupBy(_utc_day(F.col("RECEIVED_AT")).alias("day"), "source")
            .agg(F.count(F.lit(1)).alias("rows"), F.collect_set("SOURCE_FILE").alias("file_set"),
@@ -141,7 +141,7 @@ def daily_intake(spark: SparkSession, a_path: str, b_path: str, target: str, che
 
 
 def windowed_counts(spark: SparkSession, a_path: str, b_path: str, target: str, checkpoint: str,
-                    lateness: str = "7 days") -> StreamingQuery:
+                    lateness: str = "7 days", max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Daily row counts by extract time, per source, with a lateness bound.
 
     Rows whose extract time is older than the watermark (latest extract time
@@ -149,7 +149,7 @@ def windowed_counts(spark: SparkSession, a_path: str, b_path: str, target: str,
     final once the watermark passes its end.  Updated counts are upserted per
     micro-batch into a small table keyed by (day, source).
     """
-    s = _arrivals(spark, a_path, b_path)
+    s = _arrivals(spark, a_path, b_path, max_files_per_trigger)
     agg = (s.withWatermark("EXTRACTED_AT", lateness)
            .groupBy(F.window("EXTRACTED_AT", "1 day"), "source").agg(F.count(F.lit(1)).alias("rows"))
            .select(F.to_date(F.col("window.start")).alias("day"), "source", "rows"))
