@@ -162,18 +162,19 @@ def layer_consistency_check(raw: DataFrame, final: DataFrame, a: DataFrame, b: D
     return out
 
 
-def birthday_in(dob: Column, years: Column) -> Column:
-    """The date ``years`` after ``dob``; a 29 February birthday falls on 1 March."""
-    y = F.year(dob) + years
-    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
-    feb29 = (F.month(dob) == 2) & (F.dayofmonth(dob) == 29)
-    return (F.when(feb29 & ~leap, F.make_date(y, F.lit(3), F.lit(1)))
-            .otherwise(F.make_date(y, F.month(dob), F.dayofmonth(dob))))
+def birthday_in(dob: Column, years: int) -> Column:
+    """The date ``years`` after ``dob``; a 29 February birthday falls on 1 March.
+
+    Shifting the day before the birthday by whole years never lands on a
+    missing day except 29 February, which ``add_months`` clamps to the 28th;
+    adding the day back then gives 1 March.  ``dob`` is referenced once.
+    """
+    return F.date_add(F.add_months(F.date_sub(dob, 1), 12 * years), 1)
 
 
 def upcoming_eligibility(pairs: DataFrame, as_of: dt.date, threshold: int = 18, days: int = 30) -> DataFrame:
     """Pairs aged exactly ``threshold`` whose next birthday falls within ``days`` after ``as_of``."""
-    on = birthday_in(F.col("__dob"), F.lit(threshold + 1))
+    on = birthday_in(F.col("__dob"), threshold + 1)
     start = as_of + dt.timedelta(days=1)
     end = as_of + dt.timedelta(days=days)
     return (pairs.where(F.col("AGE") == threshold)
