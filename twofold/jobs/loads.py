@@ -32,6 +32,15 @@ def _layers(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return raw, final
 
 
+def create_or_replace_table(spark: SparkSession, folder: str) -> DataFrame:
+    """A FINAL target holding the loaded rows, replaced by an empty table of the FINAL schema."""
+    name, path = target(spark, "final_created")
+    sinks.replace_load(target_plans.current_final(read_table(spark, folder, "final_users_current")),
+                       name, layers.FINAL_SCHEMA, path)
+    sinks.create_or_replace_table(spark, name, layers.FINAL_SCHEMA, path)
+    return spark.table(name)
+
+
 def append_load(spark: SparkSession, folder: str) -> DataFrame:
     """An empty RAW target, RAW appended twice by column name, read back."""
     raw, _ = _layers(spark, folder)

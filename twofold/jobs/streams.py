@@ -18,10 +18,15 @@ from twofold.streaming import landing as incremental
 from twofold.streaming import streams
 
 
+# Part of every state folder name: raise it when a job's output changes, so
+# reruns start from fresh state instead of resuming an older job's.
+STATE_VERSION = "1"
+
+
 def _paths(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:
     ensure_checkpoint_dir(spark)
     tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    base = workspace(spark, "streams", job, tag)
+    base = workspace(spark, "streams", job, f"{tag}-v{STATE_VERSION}")
     return base + "/target", base + "/checkpoint"
 
 
@@ -76,7 +81,7 @@ def late_row_drop_windowed(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Landing files staged one batch of files per run, each exactly once; staging read back."""
     ensure_checkpoint_dir(spark)
-    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12] + f"_v{STATE_VERSION}"
     prefix = f"{DATABASE}.ingest_{tag}"
     tables = incremental.IngestTables(staging=f"{prefix}_staging", log=f"{prefix}_log",
                                       csv_quarantine=f"{prefix}_csv_quarantine",
