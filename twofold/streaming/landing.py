@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -76,8 +76,8 @@ def ingest_once(spark: SparkSession, csv_lines: DataFrame, workbook_files: DataF
         batch_id = 1
     pending = files.join(done, "path", "left_anti")
     if max_files is not None:
-        w = Window.orderBy("modification_time", "path")
-        pending = pending.withColumn("__n", F.row_number().over(w)).where(F.col("__n") <= max_files).drop("__n")
+        # The oldest files form this run's batch; the rest wait for the next run.
+        pending = pending.orderBy("modification_time", "path").limit(max_files)
     pending = cut_lineage(pending.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
     n_files = pending.count()
     if n_files == 0:
