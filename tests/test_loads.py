@@ -80,6 +80,10 @@ def test_jdbc_round_trip_without_credentials_in_output(spark, folder):
     back = loads.jdbc_load(spark, folder, url=url, user="app", password="made-up-secret")  # made up for the test
     assert rows_of_spark(back) == rows_of_spark(layer_jobs.final_layer(spark, folder))
     assert "made-up-secret" not in str(back.collect())
+    final = layer_jobs.final_layer(spark, folder)
+    n = sinks.jdbc_load(final, url, "APPENDED", mode="append", driver=loads.JDBC_DRIVER)
+    assert sinks.jdbc_load(final, url, "APPENDED", mode="append", driver=loads.JDBC_DRIVER) == n
+    assert sinks.read_jdbc(spark, url, "APPENDED", driver=loads.JDBC_DRIVER).count() == 2 * n
 
 
 def test_upsert_is_idempotent(spark, folder, scratch):

@@ -94,12 +94,9 @@ def jdbc_load(spark: SparkSession, folder: str, url: str = JDBC_URL, user: str |
     """FINAL written to a JDBC table in batches (replace mode), read back from the database."""
     _, final = _layers(spark, folder)
     table = "FINAL_USERS"
-    written = sinks.jdbc_load(conform_to_schema(final, layers.FINAL_SCHEMA), url, table, mode="overwrite",
-                              user=user, password=password, driver=JDBC_DRIVER, num_partitions=4)
+    sinks.jdbc_load(conform_to_schema(final, layers.FINAL_SCHEMA), url, table, mode="overwrite",
+                    user=user, password=password, driver=JDBC_DRIVER, num_partitions=4)
     back = sinks.read_jdbc(spark, url, table, user=user, password=password, driver=JDBC_DRIVER)
-    stored = back.count()
-    if stored != written:
-        raise RuntimeError(f"JDBC table holds {stored} rows after writing {written}")
     return conform_to_schema(back, layers.FINAL_SCHEMA)
 
 

@@ -85,13 +85,16 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> int:
 
 def jdbc_load(df: DataFrame, url: str, table: str, mode: str = "overwrite", user: str | None = None,
               password: str | None = None, driver: str | None = None, batchsize: int = 10_000,
-              num_partitions: int | None = None, extra: dict[str, str] | None = None) -> int:
+              num_partitions: int | None = None, extra: dict[str, str] | None = None,
+              verify: bool = True) -> int:
     """Write ``df`` to a JDBC table in batches, each task in its own transaction.
 
     ``mode`` is ``overwrite`` (replace the table's rows) or ``append``.
     ``num_partitions`` caps concurrent connections.  Credentials go to the
     driver connection only; they are never part of a returned value or log.
-    Returns the rows written.
+    With ``verify`` the table's row count is compared with the rows written
+    (for appends, with its growth), so rows doubled by a retried task are
+    reported as an error instead of passing silently.  Returns the rows written.
     """
     props = {"batchsize": str(batchsize), **(extra or {})}
     if user is not None:
@@ -103,10 +106,23 @@ def jdbc_load(df: DataFrame, url: str, table: str, mode: str = "overwrite", user
     if mode == "overwrite":
         props.setdefault("truncate", "true")
     out = df.coalesce(num_partitions) if num_partitions else df
+    spark = df.sparkSession
+
+    def stored() -> int:
+        try:
+            return spark.read.jdbc(url, table, properties=props).count()
+        except Exception:
+            return 0
+    before = stored() if verify and mode == "append" else 0
 
     def write(d: DataFrame) -> None:
         d.write.mode(mode).jdbc(url, table, properties=props)
-    return observed_write(out, write)
+    written = observed_write(out, write)
+    if verify:
+        grown = stored() - before
+        if grown != written:
+            raise RuntimeError(f"JDBC table {table} gained {grown} rows while {written} were written")
+    return written
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, user: str | None = None, password: str | None = None,
