@@ -7,11 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from twofold.jobs.loads import target
 from twofold.sinks import tables as sinks
 from twofold.sources import landing, workbooks
-from twofold.sources.tables import read_table
+from twofold.plans.etl import CSV_LINES_SCHEMA, WORKBOOKS_SCHEMA, read_landing
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "csv_lines").select("path", "line_no", "line")
+    """Landing lines read under their declared schema: every cell stays text, nothing is inferred."""
+    return (read_landing(spark, f"{folder.rstrip('/')}/csv_lines.parquet", CSV_LINES_SCHEMA)
+            .select("path", "line_no", "line"))
+
+
+def _books(spark: SparkSession, folder: str) -> DataFrame:
+    return read_landing(spark, f"{folder.rstrip('/')}/workbooks.parquet", WORKBOOKS_SCHEMA)
 
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +44,7 @@ def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _decoded(spark: SparkSession, folder: str) -> DataFrame:
-    return workbooks.decode_workbooks(read_table(spark, folder, "workbooks"))
+    return workbooks.decode_workbooks(_books(spark, folder))
 
 
 def excel_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +54,7 @@ def excel_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def workbook_bad_file_report(spark: SparkSession, folder: str) -> DataFrame:
     """Landing workbooks that cannot be decoded, written to a quarantine table and read back."""
-    books = read_table(spark, folder, "workbooks")
+    books = _books(spark, folder)
     bad = workbooks.bad_workbooks(workbooks.decode_workbooks(books), books)
     name, path = target(spark, "workbook_quarantine")
     sinks.replace_load(bad, name, bad.schema, path)
