@@ -160,3 +160,20 @@ def test_workbook_decoding(spark):
 def test_date_serials():
     assert xlsx._DAY_1900 + dt.timedelta(days=36526) == dt.date(2000, 1, 1)
     assert xlsx._is_date_format("yyyy\\-mm\\-dd") and not xlsx._is_date_format("0.00")
+
+
+def test_read_landing_files_numbers_lines_across_splits(spark, tmp_path):
+    # Made-up export file for the test, large enough to be read in several splits.
+    rows = [f"{i},name{i},m,2000-01-0{1 + i % 9},city" for i in range(1, 20001)]
+    path = tmp_path / "export.csv"
+    path.write_text("USER_ID,NAME,GENDER,DOB,CITY\n" + "\n".join(rows) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        lines = landing.read_landing_files(spark, str(path))
+        got = {r["line_no"]: r["line"] for r in lines.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(got) == 20001 and got[1].startswith("USER_ID") and got[20001] == rows[-1]
+    assert all(got[i + 2] == rows[i] for i in range(0, 20000, 997))
+    scanned = landing.csv_scan(lines.select("path", "line_no", "line"))
+    assert scanned.count() == 20000
