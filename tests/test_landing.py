@@ -177,3 +177,13 @@ def test_read_landing_files_numbers_lines_across_splits(spark, tmp_path):
     assert all(got[i + 2] == rows[i] for i in range(0, 20000, 997))
     scanned = landing.csv_scan(lines.select("path", "line_no", "line"))
     assert scanned.count() == 20000
+
+
+def test_read_delimited_nulls_tokens_and_keeps_quotes(spark, tmp_path):
+    # Made-up export file for the test: tokens, quoted commas, doubled quotes, untidy headers.
+    path = tmp_path / "company.csv"
+    path.write_text(' user_id ,Name,GENDER,dob\n1,"Doe, Jane",NA,1990-01-02\n2,"Say ""hi""",,null\n3,x,m,N/A\n')
+    rows = {r["USER_ID"]: r for r in landing.read_delimited(spark, str(path)).collect()}
+    assert rows["1"]["NAME"] == "Doe, Jane" and rows["1"]["GENDER"] is None and rows["1"]["CITY"] is None
+    assert rows["2"]["NAME"] == 'Say "hi"' and rows["2"]["GENDER"] is None and rows["2"]["DOB"] is None
+    assert rows["3"]["DOB"] is None and rows["3"]["GENDER"] == "m"
