@@ -113,19 +113,20 @@ def conflicting_attributes(spark, folder):
 def layer_consistency_check(spark, folder):
     """The laws RAW and FINAL must keep, with failing row counts.
 
-    Both layers are read by several checks, so they are persisted while the
-    five check rows are computed, then released; the result is those five rows.
+    FINAL (the pair join) is read by four checks, so its checked columns are
+    persisted while the five check rows are computed, then released; RAW is
+    cheap to recompute per check, each reading only the columns it needs.
+    The result is those five rows.
     """
     a, b = _ab(spark, folder)
-    raw = layers.raw_layer(a, b, PINNED_CLOCK, a_order=A_ORDER, b_order=B_ORDER).persist()
-    final = layers.final_layer(a, b, PINNED_CLOCK, a_order=A_ORDER, b_order=B_ORDER).persist()
+    raw = layers.raw_layer(a, b, PINNED_CLOCK, a_order=A_ORDER, b_order=B_ORDER)
+    final = (layers.final_layer(a, b, PINNED_CLOCK, a_order=A_ORDER, b_order=B_ORDER)
+             .select("USER_ID", "GENDER", "DOB", "AGE").persist())
     try:
-        raw.count()
         final.count()
         checks = analytics.layer_consistency_check(raw, final, a, b)
         return spark.createDataFrame(checks.collect(), checks.schema)
     finally:
-        raw.unpersist()
         final.unpersist()
 
 

@@ -17,6 +17,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a table read in fewer splits than the cluster has cores one
+    partition per core, so its row-wise cleaning runs in parallel.
+
+    Large inputs already arrive in many splits and pass through unchanged;
+    only a table stored as a few big row groups pays one round-robin shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def partner_a(spark: SparkSession, folder: str) -> DataFrame:
     """Partner A's extract with normalised (upper-case) headers."""
     return normalize_headers(read_table(spark, folder, "partner_a_users"))
@@ -29,9 +42,9 @@ def partner_b(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_a(spark: SparkSession, folder: str) -> DataFrame:
     """Partner A's business columns plus its row position (file, line)."""
-    return partner_a(spark, folder).select(*A_BUSINESS, *A_ORDER)
+    return spread(partner_a(spark, folder).select(*A_BUSINESS, *A_ORDER))
 
 
 def source_b(spark: SparkSession, folder: str) -> DataFrame:
     """Partner B's business columns plus its row position (file, sheet row)."""
-    return partner_b(spark, folder).select(*B_BUSINESS, *B_ORDER)
+    return spread(partner_b(spark, folder).select(*B_BUSINESS, *B_ORDER))
