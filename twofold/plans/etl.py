@@ -26,6 +26,7 @@ from twofold.plans import layers
 from twofold.plans.audit import RunAudit
 from twofold.sinks import tables as sinks
 from twofold.sources import landing, workbooks
+from twofold.sources.tables import spread
 
 A_ORDER = ("PATH", "LINE_NO")
 B_ORDER = ("PATH", "ROW_NO")
@@ -83,10 +84,11 @@ WORKBOOKS_SCHEMA = StructType([
 
 
 def read_landing(spark: SparkSession, source: DataFrame | str, schema: StructType) -> DataFrame:
-    """A landing table given as a DataFrame, or read from its Parquet path under ``schema``."""
+    """A landing table given as a DataFrame, or read from its Parquet path under
+    ``schema`` (spread over the cores when it arrives in fewer splits)."""
     if isinstance(source, DataFrame):
         return source
-    return spark.read.schema(schema).parquet(source)
+    return spread(spark.read.schema(schema).parquet(source))
 
 
 def run_load(spark: SparkSession, csv_lines: DataFrame | str, workbook_files: DataFrame | str, targets: Targets,
