@@ -152,7 +152,7 @@ def windowed_counts(spark: SparkSession, a_path: str, b_path: str, target: str,
     s = _arrivals(spark, a_path, b_path, max_files_per_trigger)
     agg = (s.withWatermark("EXTRACTED_AT", lateness)
            .groupBy(F.window("EXTRACTED_AT", "1 day"), "source").agg(F.count(F.lit(1)).alias("rows"))
-           .select(F.to_date(F.col("window.start")).alias("day"), "source", "rows"))
+           .select(_utc_day(F.col("window.start")).alias("day"), "source", "rows"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
