@@ -187,3 +187,12 @@ def test_read_delimited_nulls_tokens_and_keeps_quotes(spark, tmp_path):
     assert rows["1"]["NAME"] == "Doe, Jane" and rows["1"]["GENDER"] is None and rows["1"]["CITY"] is None
     assert rows["2"]["NAME"] == 'Say "hi"' and rows["2"]["GENDER"] is None and rows["2"]["DOB"] is None
     assert rows["3"]["DOB"] is None and rows["3"]["GENDER"] == "m"
+
+
+def test_malformed_sheet_is_reported_not_scanned(spark):
+    broken = _xlsx([("customers", FIRST + '<row r="6"><c r="A6"><v>1</v></row>')])
+    files = spark.createDataFrame([("broken.xlsx", broken, len(broken))], "path string, content binary, length bigint")
+    decoded = workbooks.decode_workbooks(files)
+    assert workbooks.excel_scan(decoded).count() == 0
+    assert [tuple(r) for r in workbooks.bad_workbooks(decoded, files).select("path", "reason").collect()] == \
+        [("broken.xlsx", "unreadable")]
