@@ -52,11 +52,13 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 
     Jobs keep checkpoints, streaming state and their target tables below it.
-    A cluster names this folder; tests set it when it is unset.
+    A cluster names this folder.  Where it is unset, the session's warehouse
+    folder (``spark.sql.warehouse.dir``, shared storage on a cluster) holds a
+    ``_twofold_shared`` folder instead.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder all executors share")
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_twofold_shared"
     return d.rstrip("/")
 
 
