@@ -127,3 +127,28 @@ def test_mixed_types_and_nan(spark):
     from twofold.operators.union import union_by_name
     u = union_by_name(a, b)
     assert u.schema["SCORE"].dataType.simpleString() == "string" and u.count() == 2
+
+
+def test_format_guess_follows_first_value(spark):
+    rows = [(1, "a1", "m", "1990/01/02", "c"), (2, "a2", "f", "1991-03-04", "c"), (3, "a3", "m", "1992/05/06", "c")]
+    raw = layers.raw_layer(_a(spark, rows), _b(spark, [(9, "b", "m", None, None, None)]),
+                           CLOCK, a_order=ORDER_A, b_order=ORDER_B)
+    got = {r["USER_ID"]: r["DOB"] for r in raw.collect()}
+    assert got == {1: "02-01-1990", 2: None, 3: "06-05-1992", 9: None}
+    junk_first = [(1, "a1", "m", "not a date", "c"), (2, "a2", "f", "1991-03-04", "c"), (3, "a3", "m", "1992/05/06", "c")]
+    raw = layers.raw_layer(_a(spark, junk_first), _b(spark, [(9, "b", "m", None, None, None)]),
+                           CLOCK, a_order=ORDER_A, b_order=ORDER_B)
+    got = {r["USER_ID"]: r["DOB"] for r in raw.collect()}
+    assert got == {1: None, 2: "04-03-1991", 3: "06-05-1992", 9: None}
+
+
+def test_date_edge_values(spark):
+    from twofold.functions.dates import age_in_years, parse_date_lenient
+    df = spark.createDataFrame([("2001-02-30",), ("1500-01-01",), ("2001-2-3",), (" 2004-02-29 ",), ("NA",)], "t string")
+    got = {r["t"]: r["d"] for r in df.select("t", parse_date_lenient("t").alias("d")).collect()}
+    assert [got[k] for k in ("2001-02-30", "1500-01-01", "NA")] == [None, None, None]
+    assert str(got["2001-2-3"]) == "2001-02-03" and str(got[" 2004-02-29 "]) == "2004-02-29"
+    import datetime as dt
+    born = spark.createDataFrame([(dt.date(2004, 2, 29),)], "d date")
+    assert born.select(age_in_years("d", dt.date(2023, 2, 28))).first()[0] == 18
+    assert born.select(age_in_years("d", dt.date(2023, 3, 1))).first()[0] == 19
