@@ -47,6 +47,7 @@ CASES = {
     "target_duplicate_rows": (reports.target_duplicate_rows, sql.TARGET_DUPLICATE_ROWS_SQL),
     "target_change_summary": (reports.target_change_summary, sql.TARGET_CHANGE_SUMMARY_SQL),
     "target_age_check": (reports.target_age_check, sql.TARGET_AGE_CHECK_SQL),
+    "target_changed_users": (reports.target_changed_users, sql.TARGET_CHANGED_USERS_SQL),
     "load_log_summary": (reports.load_log_summary, sql.LOAD_LOG_SUMMARY_SQL),
     "failed_run_report": (reports.failed_run_report, sql.FAILED_RUN_REPORT_SQL),
     "files_pending_load": (reports.files_pending_load, sql.FILES_PENDING_LOAD_SQL),

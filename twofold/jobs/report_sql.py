@@ -234,3 +234,12 @@ TARGET_AGE_CHECK_SQL = """SELECT user_id, dob, age, load_timestamp, expected_age
   FROM (SELECT *, CASE WHEN regexp_full_match(dob, '[0-9]{2}-[0-9]{2}-[0-9]{4}')
                        THEN try_strptime(dob, '%d-%m-%Y')::DATE END AS d FROM final_users_current))
   WHERE age IS DISTINCT FROM expected_age"""
+TARGET_CHANGED_USERS_SQL = f"""WITH n AS (SELECT DISTINCT USER_ID AS u, NAME, EMAIL, GENDER, DOB FROM ({FINAL_LAYER_SQL})),
+  c AS (SELECT DISTINCT user_id AS u, name AS NAME, email AS EMAIL, gender AS GENDER, dob AS DOB FROM final_users_current),
+  t AS (SELECT u, NAME, EMAIL, GENDER, DOB, max(isn) AS isn, max(isc) AS isc FROM
+        (SELECT *, 1 AS isn, 0 AS isc FROM n UNION ALL SELECT *, 0, 1 FROM c) GROUP BY ALL),
+  per AS (SELECT u, sum(isn) AS nn, sum(isc) AS nc, sum(CASE WHEN isn + isc = 1 THEN 1 ELSE 0 END) AS one
+          FROM t GROUP BY ALL)
+SELECT u AS user_id, CASE WHEN nc = 0 THEN 'inserted' WHEN nn = 0 THEN 'deleted' ELSE 'changed' END AS change,
+  nn AS new_versions, nc AS current_versions
+FROM per WHERE NOT (nc > 0 AND nn > 0 AND one = 0)"""

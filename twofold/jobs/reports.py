@@ -158,6 +158,12 @@ def target_duplicate_rows(spark, folder):
     return targets.target_duplicate_rows(read_table(spark, folder, "final_users_current"))
 
 
+def target_changed_users(spark, folder):
+    """The user ids a new load would insert, delete or change in the final target."""
+    current = targets.current_final(read_table(spark, folder, "final_users_current"))
+    return targets.target_changed_users(_final(spark, folder), current)
+
+
 def target_age_check(spark, folder):
     """Rows of the loaded final target whose age does not match their birth date at load time."""
     return targets.target_age_check(read_table(spark, folder, "final_users_current"))

@@ -24,9 +24,8 @@ def target_duplicate_rows(target: DataFrame) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
-def target_change_summary(new: DataFrame, current: DataFrame) -> DataFrame:
-    """Ids inserted, deleted, changed or unchanged by a new load, by their sets of
-    distinct (NAME, EMAIL, GENDER, DOB) tuples; all four kinds are output."""
+def _per_id_changes(new: DataFrame, current: DataFrame) -> DataFrame:
+    """Per user id (null is one id): distinct tuples on each side and its change kind."""
     tagged = (new.select("USER_ID", *TUPLE, F.lit(1).alias("is_new"), F.lit(0).alias("is_cur"))
               .unionByName(current.select("USER_ID", *TUPLE, F.lit(0).alias("is_new"), F.lit(1).alias("is_cur"))))
     per_tuple = tagged.groupBy("USER_ID", *TUPLE).agg(F.max("is_new").alias("n"), F.max("is_cur").alias("c"))
@@ -36,8 +35,22 @@ def target_change_summary(new: DataFrame, current: DataFrame) -> DataFrame:
     kind = (F.when(F.col("cur_tuples") == 0, F.lit("inserted"))
             .when(F.col("new_tuples") == 0, F.lit("deleted"))
             .when(F.col("one_sided") == 0, F.lit("unchanged")).otherwise(F.lit("changed")))
+    return per_id.withColumn("change", kind)
+
+
+def target_changed_users(new: DataFrame, current: DataFrame) -> DataFrame:
+    """The ids a new load would insert, delete or change, with their distinct tuple counts."""
+    return (_per_id_changes(new, current).where(F.col("change") != "unchanged")
+            .select(F.col("USER_ID").alias("user_id"), "change",
+                    F.col("new_tuples").cast("bigint").alias("new_versions"),
+                    F.col("cur_tuples").cast("bigint").alias("current_versions")))
+
+
+def target_change_summary(new: DataFrame, current: DataFrame) -> DataFrame:
+    """Ids inserted, deleted, changed or unchanged by a new load, by their sets of
+    distinct (NAME, EMAIL, GENDER, DOB) tuples; all four kinds are output."""
     kinds = ("inserted", "deleted", "changed", "unchanged")
-    row = per_id.select(kind.alias("k")).agg(
+    row = _per_id_changes(new, current).select(F.col("change").alias("k")).agg(
         *[F.sum((F.col("k") == k).cast("int")).alias(k) for k in kinds])
     structs = [F.struct(F.lit(k).alias("change"), F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias("users"))
                for k in kinds]
