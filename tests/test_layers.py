@@ -43,3 +43,15 @@ def test_final_gender_domain_and_age(spark, sf001):
     f = jobs.final_layer(spark, sf001)
     bad = f.where(~F.col("GENDER").isin("M", "F", "O") | (F.col("AGE") <= 18) | F.col("AGE").isNull())
     assert bad.count() == 0
+
+
+def test_walk_in_id_is_split_off(spark, sf01):
+    from twofold.operators.joins import hot_keys
+    from twofold.sources.tables import source_a, source_b
+    a, b = source_a(spark, sf01), source_b(spark, sf01)
+    hot = hot_keys(a, b, "USER_ID", "USER_ID")
+    heavy = a.groupBy("USER_ID").count().orderBy(F.col("count").desc()).first()
+    assert hot and hot[0][0] == heavy["USER_ID"] and hot[0][1] == heavy["count"]
+    assert hot[0][2] == b.where(F.col("USER_ID") == heavy["USER_ID"]).count()
+    plan = jobs.final_layer(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" in plan and "broadcast" in plan.lower()
