@@ -38,6 +38,7 @@ CASES = {
     "golden_user_record": (reports.golden_user_record, sql.GOLDEN_USER_RECORD_SQL),
     "age_band_distribution": (reports.age_band_distribution, sql.AGE_BAND_DISTRIBUTION_SQL),
     "eligible_by_country": (reports.eligible_by_country, sql.ELIGIBLE_BY_COUNTRY_SQL),
+    "final_pairs_per_user": (reports.final_pairs_per_user, sql.FINAL_PAIRS_PER_USER_SQL),
     "users_by_city": (reports.users_by_city, sql.USERS_BY_CITY_SQL),
     "email_domain_counts": (reports.email_domain_counts, sql.EMAIL_DOMAIN_COUNTS_SQL),
     "invalid_email_report": (reports.invalid_email_report, sql.INVALID_EMAIL_REPORT_SQL),

@@ -243,3 +243,5 @@ TARGET_CHANGED_USERS_SQL = f"""WITH n AS (SELECT DISTINCT USER_ID AS u, NAME, EM
 SELECT u AS user_id, CASE WHEN nc = 0 THEN 'inserted' WHEN nn = 0 THEN 'deleted' ELSE 'changed' END AS change,
   nn AS new_versions, nc AS current_versions
 FROM per WHERE NOT (nc > 0 AND nn > 0 AND one = 0)"""
+FINAL_PAIRS_PER_USER_SQL = f"""SELECT USER_ID AS user_id, count(*) AS pairs, count(DISTINCT NAME) AS names,
+  count(DISTINCT EMAIL) AS emails FROM ({FINAL_LAYER_SQL}) GROUP BY USER_ID"""

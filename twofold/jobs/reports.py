@@ -83,6 +83,11 @@ def age_band_distribution(spark, folder):
     return analytics.age_band_distribution(_final(spark, folder))
 
 
+def final_pairs_per_user(spark, folder):
+    """Kept FINAL pairs per user id, with distinct names and e-mails."""
+    return analytics.final_pairs_per_user(_final(spark, folder))
+
+
 def eligible_by_country(spark, folder):
     """Kept FINAL pairs per partner B country."""
     return analytics.eligible_by_country(_kept_pairs(spark, folder))

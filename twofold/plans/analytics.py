@@ -234,3 +234,12 @@ def source_file_lineage(a: DataFrame, b: DataFrame, kept_pairs: DataFrame) -> Da
                         F.coalesce("final_pairs", F.lit(0)).alias("final_pairs")))
     return files(a, "A", "__apos").unionByName(files(b, "B", "__bpos"))
 
+
+
+def final_pairs_per_user(final: DataFrame) -> DataFrame:
+    """Kept FINAL pairs per user id (null is one id), with the distinct names and
+    e-mails behind them: the ids whose rows multiply in the target."""
+    return (final.groupBy(F.col("USER_ID").alias("user_id"))
+            .agg(F.count(F.lit(1)).alias("pairs"),
+                 F.countDistinct("NAME").alias("names"),
+                 F.countDistinct("EMAIL").alias("emails")))
