@@ -50,6 +50,19 @@ def test_probable_same_person(spark, folder, b_rows):
     assert got == want
 
 
+def test_shared_email_households(spark, folder, b_rows):
+    people, ids, rows = defaultdict(set), defaultdict(set), Counter()
+    for uid, name, email in b_rows:
+        ek, nk = _email_key(email), _name_key(name)
+        if ek and nk:
+            people[ek].add(nk)
+            ids[ek].add(uid)
+            rows[ek] += 1
+    want = {ek: (len(p), len({i for i in ids[ek] if i is not None}), rows[ek]) for ek, p in people.items() if len(p) > 1}
+    got = {r["email_key"]: (r["people"], r["ids"], r["rows"]) for r in reports.shared_email_households(spark, folder).collect()}
+    assert got == want
+
+
 def test_identity_clusters(spark, folder, b_rows):
     con = duck(folder)
     nodes = {r[0] for r in con.execute("SELECT user_id FROM partner_a_users UNION SELECT user_id FROM partner_b_users")

@@ -202,6 +202,11 @@ def probable_same_person(spark, folder):
     return identity.probable_same_person(source_b(spark, folder))
 
 
+def shared_email_households(spark, folder):
+    """Partner B e-mail addresses shared by several people."""
+    return identity.shared_email_households(source_b(spark, folder))
+
+
 def identity_clusters(spark, folder):
     """User ids grouped into clusters linked by shared e-mail addresses."""
     return identity.identity_clusters(spark, *_ab(spark, folder))
