@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twofold.llm.decontamination import leaked_items
+from twofold.llm.language_id import identify_languages, language_profiles, page_evidence
 from twofold.llm.line_dedup import apply_bitmaps, repeated_line_bitmaps
+from twofold.llm.main_text import extract_main_text
+from twofold.llm.neighbours import nearest_neighbours
 from twofold.llm.packing import pack
+from twofold.llm.repeated_bytes import remove_spans, repeated_spans
 from twofold.llm.simhash import near_duplicates
 from twofold.llm.token_counts import token_counts
+from twofold.llm.toxicity import score_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +51,33 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document."""
     return token_counts(_table(spark, folder, "documents"), limit=4096)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth embedding, among all others."""
+    return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document once strings of 100 bytes that occur earlier are gone."""
+    docs = _table(spark, folder, "documents")
+    kept = remove_spans(docs, repeated_spans(docs, length=100))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, from its text, its page's markup and address, and its host."""
+    docs = _table(spark, folder, "documents")
+    return identify_languages(docs, page_evidence(docs, _table(spark, folder, "pages")), language_profiles(docs))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; one labelled document in five is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scores = score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels").where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")

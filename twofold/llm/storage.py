@@ -34,3 +34,8 @@ def join_measured(rows: DataFrame, side: DataFrame, on: str, how: str, size: Col
     """
     total = side.agg(F.sum(size)).first()[0] or 0
     return rows.join(F.broadcast(side) if total <= BROADCAST_BYTES else side, on, how)
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``doc_id`` is in ``ids``."""
+    return join_measured(docs, keep(ids.select("doc_id").distinct(), "dropped-ids"), "doc_id", "left_anti", F.lit(16))
