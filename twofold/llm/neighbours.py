@@ -62,8 +62,8 @@ class CollisionIndex:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, is_query: Column, k: int = 5, projections: int = 160, slack: float = 2.0,
-    shard_rows: int = 16_384, block_rows: int = 2_048,
+    vectors: DataFrame, is_query: Column, k: int = 5, projections: int = 80, slack: float = 1.5,
+    shard_rows: int = 32_768, block_rows: int = 2_048,
 ) -> DataFrame:
     """The ``k`` vectors of largest cosine to each query, over all other rows.
 
