@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from twofold.llm.storage import join_measured, keep
 from twofold.llm.suffix_array import common_prefixes, suffix_array
 
-# Bytes of an anchor, by which equal strings find each other.
-GRAM = 8
+# Bytes of an anchor, by which equal strings find each other; a multiple of 8.
+# Longer ones seldom recur by chance, shorter ones cut a text into fewer segments.
+GRAM = 24
 # Text that one task sorts at a time.
 SHARD_BYTES = 1 << 20
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -36,8 +37,10 @@ def segments(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     n = len(data)
     if n < length:
         return (np.empty(0, np.int64),) * 4
-    grams = np.ndarray((n - GRAM + 1,), "<u8", data, 0, (1,)) * ODD
-    grams = (grams ^ (grams >> np.uint64(29))) * ODD
+    grams = np.zeros(n - GRAM + 1, np.uint64)
+    for at in range(0, GRAM, 8):
+        grams = (grams + np.ndarray(grams.shape, "<u8", data, at, (1,))) * ODD
+        grams ^= grams >> np.uint64(29)
     least = (grams >> np.uint64(32) << np.uint64(32)) | np.arange(len(grams), dtype=np.uint64)
     window, size = length - GRAM + 1, 1
     while 2 * size <= window:
