@@ -196,3 +196,12 @@ def test_malformed_sheet_is_reported_not_scanned(spark):
     assert workbooks.excel_scan(decoded).count() == 0
     assert [tuple(r) for r in workbooks.bad_workbooks(decoded, files).select("path", "reason").collect()] == \
         [("broken.xlsx", "unreadable")]
+
+
+def test_long_quoted_and_stray_quoted_fields(spark):
+    from twofold.sources.landing import split_fields, strip_line_end
+    lines = ['1,"' + '""' * 20_000 + '",F', '1,Ann,F,1990-01-01,Hyder"abad', ',,', '', '"a,b",c', 'x\r\r']
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, line string")
+    got = {r.i: r.f for r in rows.select("i", split_fields(strip_line_end("line")).alias("f")).collect()}
+    assert got == {0: ["1", '"' * 20_000, "F"], 1: ["1", "Ann", "F", "1990-01-01", 'Hyder"abad'], 2: ["", "", ""], 3: [""],
+                   4: ["a,b", "c"], 5: ["x\r"]}

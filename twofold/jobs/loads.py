@@ -7,6 +7,8 @@ database ``twofold``.  Each job reads its result back from the target.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,7 +134,8 @@ def final_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(name)
 
 
-def _landing_targets(spark: SparkSession, prefix: str) -> etl.Targets:
+def _landing_targets(spark: SparkSession, folder: str, prefix: str) -> etl.Targets:
+    prefix = _own(folder, prefix)
     raw, raw_path = target(spark, f"{prefix}_raw")
     final, final_path = target(spark, f"{prefix}_final")
     ql, ql_path = target(spark, f"{prefix}_csv_quarantine")
@@ -146,56 +149,61 @@ def _landing(folder: str) -> tuple[str, str]:
     return f"{folder.rstrip('/')}/csv_lines.parquet", f"{folder.rstrip('/')}/workbooks.parquet"
 
 
-def _audit(spark: SparkSession, prefix: str) -> RunAudit:
-    name, path = target(spark, f"{prefix}_audit")
+def _own(folder: str, prefix: str) -> str:
+    """A table prefix of each input folder's own, so that runs over two folders never mix."""
+    return f"{prefix}_{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def _audit(spark: SparkSession, folder: str, prefix: str) -> RunAudit:
+    name, path = target(spark, f"{_own(folder, prefix)}_audit")
     sinks.ensure_database(spark, name)
     return RunAudit(spark, table=name, path=path)
 
 
 def etl_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """Full refresh from the landing tables; the FINAL target read back after the load."""
-    t = _landing_targets(spark, "etl")
+    t = _landing_targets(spark, folder, "etl")
     csv, books = _landing(folder)
-    etl.run_load(spark, csv, books, t, clock=PINNED_CLOCK, audit=_audit(spark, "etl"))
+    etl.run_load(spark, csv, books, t, clock=PINNED_CLOCK, audit=_audit(spark, folder, "etl"))
     return spark.table(t.final)
 
 
 def etl_tolerant_load(spark: SparkSession, folder: str) -> DataFrame:
     """Full refresh resolving each field from whichever sources have it; FINAL read back."""
-    t = _landing_targets(spark, "tolerant")
+    t = _landing_targets(spark, folder, "tolerant")
     csv, books = _landing(folder)
-    etl.run_load(spark, csv, books, t, clock=PINNED_CLOCK, audit=_audit(spark, "tolerant"))
+    etl.run_load(spark, csv, books, t, clock=PINNED_CLOCK, audit=_audit(spark, folder, "tolerant"))
     return spark.table(t.final)
 
 
 def etl_append_load(spark: SparkSession, folder: str) -> DataFrame:
     """Append run (NAME from A whenever A has the column); the FINAL rows this run appended."""
-    t = _landing_targets(spark, "append")
+    t = _landing_targets(spark, folder, "append")
     for name, path, schema in ((t.raw, t.raw_path, layers.RAW_SCHEMA), (t.final, t.final_path, layers.FINAL_SCHEMA)):
-        if not sinks.table_exists(spark, name):
+        if not sinks.attach_table(spark, name, path):
             sinks.create_or_replace_table(spark, name, schema, path)
     csv, books = _landing(folder)
     result = etl.run_load(spark, csv, books, t, clock=PINNED_CLOCK, mode="append", name_policy="left",
-                          audit=_audit(spark, "append"))
+                          audit=_audit(spark, folder, "append"))
     return result.final
 
 
 def run_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Audit records of one full-refresh run, one per stage in stage order."""
-    t = _landing_targets(spark, "audited")
+    t = _landing_targets(spark, folder, "audited")
     csv, books = _landing(folder)
-    result = etl.run_load(spark, csv, books, t, clock=PINNED_CLOCK, audit=_audit(spark, "audited"))
+    result = etl.run_load(spark, csv, books, t, clock=PINNED_CLOCK, audit=_audit(spark, folder, "audited"))
     return result.audit.select("stage", "status", "row_count", "message", "logged_at")
 
 
 def etl_restart_after_failure(spark: SparkSession, folder: str) -> DataFrame:
     """A run stopped by a missing input, then a clean rerun; the FINAL target after the rerun."""
-    t = _landing_targets(spark, "restart")
+    t = _landing_targets(spark, folder, "restart")
     csv, books = _landing(folder)
-    audit = _audit(spark, "restart")
+    audit = _audit(spark, folder, "restart")
     try:
         etl.run_load(spark, csv + ".missing", books, t, clock=PINNED_CLOCK, audit=audit)
     except Exception:
         pass
-    etl.run_load(spark, csv, books, t, clock=PINNED_CLOCK, audit=_audit(spark, "restart"))
+    etl.run_load(spark, csv, books, t, clock=PINNED_CLOCK, audit=_audit(spark, folder, "restart"))
     return spark.table(t.final)

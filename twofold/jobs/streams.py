@@ -20,7 +20,7 @@ from twofold.streaming import streams
 
 # Part of every state folder name: raise it when a job's output changes, so
 # reruns start from fresh state instead of resuming an older job's.
-STATE_VERSION = "2"
+STATE_VERSION = "3"
 
 
 def _paths(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:
@@ -48,7 +48,7 @@ def streaming_dedup_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Partner A's stream without re-sent copies; the deduplicated table read back."""
     target, ckpt = _paths(spark, "dedup_ingest", folder)
     streams.run_until_caught_up(streams.dedup_ingest(spark, _table(folder, "partner_a_users"), target, ckpt))
-    return spark.read.parquet(target)
+    return spark.read.parquet(target).drop("batch_id")
 
 
 def streaming_final_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,10 +4,10 @@ Partner data has hot keys: a shared walk-in account can hold a large share of
 one side's rows while the other side holds it once.  A plain sort-merge join
 sends all rows of such a key to one task.  :func:`equi_join` counts both
 sides' rows per key first (a map-side combined aggregate, one small row per
-key), takes the few keys above a share of the left side, and joins those apart:
+key), takes the few keys above a share of either side, and joins those apart:
 
-* if the right side's rows for the hot keys are few (a checked row count), they
-  are broadcast and the hot left rows join where they lie, with no shuffle;
+* if one side's rows for the hot keys are few (a checked row count), they are
+  broadcast and the other side's join where they lie, with no shuffle;
 * otherwise both sides of the hot keys are salted: left rows spread over
   ``buckets`` salts, right rows are copied once per salt.
 
@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 # Defaults for hot-key handling.
-HOT_SHARE = 0.01          # a key holding this share of the left rows is hot ...
+HOT_SHARE = 0.01          # a key holding this share of either side's rows is hot ...
 MIN_HOT_ROWS = 1000       # ... if it also holds at least this many rows
-MAX_HOT_KEYS = 64         # at most this many keys are split off (the largest first)
 BROADCAST_ROWS = 200_000  # hot right rows up to this count are broadcast
 ROWS_PER_SALT = 200_000   # target left rows per salt bucket when salting
 
@@ -40,10 +39,11 @@ def _hot_predicate(c: Column, keys: list) -> Column:
 
 
 def hot_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: str, share: float = HOT_SHARE,
-             min_rows: int = MIN_HOT_ROWS, max_keys: int = MAX_HOT_KEYS) -> list[tuple]:
-    """Keys holding at least ``share`` of the left rows (and ``min_rows``), largest first.
+             min_rows: int = MIN_HOT_ROWS) -> list[tuple]:
+    """Keys holding at least ``share`` of a side's rows (and ``min_rows``), largest first.
 
-    Returns ``(key, left rows, right rows)``; null is a key like any other.
+    Returns ``(key, left rows, right rows)``, at most ``2 / share`` of them.
+    Null is a key like any other, and hot from ``min_rows`` rows on.
     One job: both sides' key columns are counted per key (combined map-side,
     so the shuffle carries one small row per key and task), and the left
     total comes from a scalar subquery.
@@ -51,12 +51,14 @@ def hot_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: str, s
     keys = (left.select(F.col(left_key).alias("__k"), F.lit(1).alias("__l"), F.lit(0).alias("__r"))
             .unionByName(right.select(F.col(right_key).cast(left.schema[left_key].dataType).alias("__k"),
                                       F.lit(0).alias("__l"), F.lit(1).alias("__r"))))
-    total = left.agg(F.count(F.lit(1))).scalar()
-    threshold = F.greatest(F.lit(min_rows), F.ceil(total * F.lit(share)))
+
+    def hot(count: str, side: DataFrame) -> Column:
+        total = side.agg(F.count(F.lit(1))).scalar()
+        return F.col(count) >= F.when(F.col("__k").isNull(), F.lit(min_rows)).otherwise(F.greatest(F.lit(min_rows), F.ceil(total * F.lit(share))))
+
     rows = (keys.groupBy("__k").agg(F.sum("__l").alias("l"), F.sum("__r").alias("r"))
-            .where(F.col("l") >= threshold)
+            .where(hot("l", left) | hot("r", right))
             .orderBy(F.col("l").desc())
-            .limit(max_keys)
             .collect())
     return [(r[0], r[1], r[2]) for r in rows]
 
@@ -94,11 +96,13 @@ def equi_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     cold = l_cold.join(r_cold, cond(l_cold, r_cold), "inner").select(*out_cols)
     if sum(r for _, _, r in hot) <= broadcast_rows:
         hot_pairs = l_hot.join(F.broadcast(r_hot), cond(l_hot, r_hot), "inner").select(*out_cols)
+    elif sum(n for _, n, _ in hot) <= broadcast_rows:
+        hot_pairs = F.broadcast(l_hot).join(r_hot, cond(l_hot, r_hot), "inner").select(*out_cols)
     else:
         biggest = max(n for _, n, _ in hot)
         buckets = max(2, min(4096, int(math.ceil(biggest / rows_per_salt))))
         salt = "__salt"
-        l_s = l_hot.withColumn(salt, F.pmod(F.monotonically_increasing_id(), F.lit(buckets)))
+        l_s = l_hot.withColumn(salt, F.pmod(F.xxhash64(*left.columns), F.lit(buckets)))
         r_s = r_hot.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)).cast("array<bigint>")))
         hot_pairs = (
             l_s.join(r_s, cond(l_s, r_s) & (l_s[salt] == r_s[salt]), "inner")

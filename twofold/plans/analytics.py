@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from twofold.functions.dates import parse_date_lenient
 from twofold.functions.text import is_missing, name_key, null_tokens, standardize_gender, strip_edges
-from twofold.operators.joins import equi_join
 
 AGE_BANDS = (("19-24", 19, 24), ("25-34", 25, 34), ("35-44", 35, 44),
              ("45-54", 45, 54), ("55-64", 55, 64), ("65+", 65, None))
@@ -31,7 +30,7 @@ def age_band_distribution(final: DataFrame) -> DataFrame:
 
 def tidy_label(c: Column, unknown: str = "UNKNOWN") -> Column:
     """Trimmed, upper-cased label; null, token or blank values become ``unknown``."""
-    t = F.upper(strip_edges(null_tokens(c)))
+    t = F.upper(null_tokens(strip_edges(c)))
     return F.when(t.isNull() | (t == ""), F.lit(unknown)).otherwise(t)
 
 
@@ -86,38 +85,39 @@ def invalid_email_report(b: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def _attribute_groups(df: DataFrame) -> DataFrame:
-    """Distinct (id, gender code, parsed date, name key) with multiplicity: the
-    pairing below multiplies counts instead of rows."""
-    named = F.when(~is_missing("NAME"), name_key("NAME"))
-    return (df.where(F.col("USER_ID").isNotNull())
-            .select("USER_ID", standardize_gender("GENDER").alias("g"),
-                    parse_date_lenient("DOB").alias("d"), named.alias("n"))
-            .groupBy("USER_ID", "g", "d", "n").agg(F.count(F.lit(1)).alias("c")))
+def _attribute_counts(df: DataFrame, side: str, other: str) -> DataFrame:
+    """Per id, attribute and cleaned usable value: rows of this side; ``row`` counts all rows."""
+    gender = standardize_gender("GENDER")
+    values = {
+        "row": F.lit(""), "gender": F.when(gender.isin("M", "F"), gender),
+        "dob": parse_date_lenient("DOB").cast("string"), "name": F.when(~is_missing("NAME"), name_key("NAME")),
+    }
+    cleaned = df.where(F.col("USER_ID").isNotNull()).select("USER_ID", *(v.alias(k) for k, v in values.items()))
+    return (cleaned.select("USER_ID", F.explode(F.create_map(*(x for k in values for x in (F.lit(k), F.col(k))))).alias("attribute", "value"))
+            .where(F.col("value").isNotNull())
+            .select(F.col("USER_ID").alias("user_id"), "attribute", "value", F.lit(1).alias(side), F.lit(0).alias(other)))
 
 
-def conflicting_attributes(a: DataFrame, b: DataFrame, skew: bool = False, **skew_options) -> DataFrame:
+def conflicting_attributes(a: DataFrame, b: DataFrame) -> DataFrame:
     """Ids whose partners disagree, after cleaning, on gender, birth date or name.
 
-    Rows are first collapsed to distinct cleaned attribute tuples per id; the
-    pairs of two tuples count ``c_a * c_b`` times.  A hot id keeps one row per
-    distinct tuple, and its few partner tuples meet them in a many-to-one
-    join that AQE splits when a partition grows large; pass ``skew=True`` to
-    split hot ids off explicitly.
+    No pairs are formed.  The pairs of an id that disagree on an attribute are
+    all pairs with usable values, less those with equal ones; both follow from
+    row counts per value.  The rows of a hot id are thus counted map-side and
+    spread by value.
     """
-    ga = _attribute_groups(a).toDF("a_id", "a_g", "a_d", "a_n", "a_c")
-    gb = _attribute_groups(b).toDF("b_id", "b_g", "b_d", "b_n", "b_c")
-    j = equi_join(ga, gb, "a_id", "b_id", null_safe=False, skew=skew, **skew_options)
-    w = F.col("a_c") * F.col("b_c")
-    gender_conf = F.col("a_g").isin("M", "F") & F.col("b_g").isin("M", "F") & (F.col("a_g") != F.col("b_g"))
-    dob_conf = F.col("a_d").isNotNull() & F.col("b_d").isNotNull() & (F.col("a_d") != F.col("b_d"))
-    name_conf = F.col("a_n").isNotNull() & F.col("b_n").isNotNull() & (F.col("a_n") != F.col("b_n"))
-    per_user = j.groupBy(F.col("a_id").alias("user_id")).agg(
-        F.sum(w).alias("pairs"),
-        F.sum(F.when(gender_conf, w).otherwise(0)).alias("gender_conflicts"),
-        F.sum(F.when(dob_conf, w).otherwise(0)).alias("dob_conflicts"),
-        F.sum(F.when(name_conf, w).otherwise(0)).alias("name_conflicts"),
-    )
+    per_value = (_attribute_counts(a, "a", "b").unionByName(_attribute_counts(b, "b", "a"))
+                 .groupBy("user_id", "attribute", "value").agg(F.sum("a").alias("a"), F.sum("b").alias("b")))
+
+    def total(attribute: str, count: Column) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("attribute") == attribute, count)), F.lit(0))
+
+    def conflicts(attribute: str) -> Column:
+        both = total(attribute, F.col("a")) * total(attribute, F.col("b"))
+        return (both - total(attribute, F.col("a") * F.col("b"))).alias(f"{attribute}_conflicts")
+
+    per_user = per_value.groupBy("user_id").agg(
+        (total("row", F.col("a")) * total("row", F.col("b"))).alias("pairs"), *(conflicts(x) for x in ("gender", "dob", "name")))
     return per_user.where((F.col("gender_conflicts") + F.col("dob_conflicts") + F.col("name_conflicts")) > 0)
 
 
@@ -165,11 +165,10 @@ def layer_consistency_check(raw: DataFrame, final: DataFrame, a: DataFrame, b: D
 def birthday_in(dob: Column, years: int) -> Column:
     """The date ``years`` after ``dob``; a 29 February birthday falls on 1 March.
 
-    Shifting the day before the birthday by whole years never lands on a
-    missing day except 29 February, which ``add_months`` clamps to the 28th;
-    adding the day back then gives 1 March.  ``dob`` is referenced once.
+    ``add_months`` gives 28 February where the 29th is missing.
     """
-    return F.date_add(F.add_months(F.date_sub(dob, 1), 12 * years), 1)
+    shifted = F.add_months(dob, 12 * years)
+    return F.date_add(shifted, (F.day(shifted) != F.day(dob)).cast("int"))
 
 
 def upcoming_eligibility(pairs: DataFrame, as_of: dt.date, threshold: int = 18, days: int = 30) -> DataFrame:

@@ -98,7 +98,9 @@ def run_load(spark: SparkSession, csv_lines: DataFrame | str, workbook_files: Da
     """Load RAW and FINAL from the landing tables into ``targets``.
 
     ``mode`` is ``replace`` (full refresh: a rerun leaves one copy) or
-    ``append`` (both targets must exist; a rerun duplicates rows).
+    ``append`` (both targets must exist; a rerun duplicates rows).  A field may
+    come from either source or both; if no file of either has a NAME column,
+    or a target to append to is missing, the run fails before it writes.
     ``csv_lines`` and ``workbook_files`` are the landing tables, as frames or
     Parquet paths (read under declared schemas inside the extract stage, so a
     missing input is recorded as a failed extract).  ``before_stage`` is
@@ -113,8 +115,19 @@ def run_load(spark: SparkSession, csv_lines: DataFrame | str, workbook_files: Da
             hook("extract")
             csv_lines = read_landing(spark, csv_lines, CSV_LINES_SCHEMA)
             workbook_files = read_landing(spark, workbook_files, WORKBOOKS_SCHEMA)
+            if mode not in ("replace", "append"):
+                raise ValueError(f"unknown mode {mode!r}")
+            stored = ((targets.raw, targets.raw_path), (targets.final, targets.final_path))
+            missing = [name for name, path in stored if mode == "append" and not sinks.attach_table(spark, name, path)]
+            if missing:
+                raise ValueError(f"target tables missing: {missing}")
             a, b, bad_lines, bad_books, kept = scan_sources(csv_lines, workbook_files, persist=True)
             persisted.extend(kept)
+            in_a = "NAME" in landing.file_columns(csv_lines)
+            if not in_a and "NAME" not in workbooks.workbook_columns(kept[1]):
+                raise ValueError("no source has a NAME column")
+            if not in_a:
+                name_policy = "coalesce"  # source A has no column to prefer
             if targets.csv_quarantine:
                 sinks.replace_load(bad_lines, targets.csv_quarantine, bad_lines.schema, targets.csv_quarantine_path)
             if targets.workbook_quarantine:
@@ -135,13 +148,6 @@ def run_load(spark: SparkSession, csv_lines: DataFrame | str, workbook_files: Da
             final = conform_to_schema(final, layers.FINAL_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
             persisted.append(final)
             st.rows = final.count()
-        if mode == "append":
-            missing = [t for t in (targets.raw, targets.final) if not sinks.table_exists(spark, t)]
-            if missing:
-                with audit.stage("load_raw"):
-                    raise ValueError(f"target tables missing: {missing}")
-        elif mode != "replace":
-            raise ValueError(f"unknown mode {mode!r}")
         with audit.stage("load_raw") as st:
             hook("load_raw")
             if mode == "replace":

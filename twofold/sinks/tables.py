@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,6 +29,26 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def attach_table(spark: SparkSession, name: str, path: str | None) -> bool:
+    """Whether table ``name`` exists, after registering files that an earlier session left at ``path``.
+
+    A new session's catalog may not know a table whose files are still in
+    storage; it is then taken over as it is, never overwritten.
+    """
+    if table_exists(spark, name) or not path:
+        return table_exists(spark, name)
+    try:
+        if not spark.read.parquet(path).columns:
+            return False
+    except AnalysisException:  # nothing there yet
+        return False
+    ensure_database(spark, name)
+    spark.catalog.createTable(name, path=path, source="parquet")
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        spark.catalog.recoverPartitions(name)
+    return True
+
+
 def ensure_database(spark: SparkSession, table: str) -> None:
     """Create the table's database if it is named and missing."""
     if "." in table:
@@ -105,7 +126,8 @@ def jdbc_load(df: DataFrame, url: str, table: str, mode: str = "overwrite", user
         props["driver"] = driver
     if mode == "overwrite":
         props.setdefault("truncate", "true")
-    out = df.coalesce(num_partitions) if num_partitions else df
+    # Deal the rows out anew: fewer connections must not slow the plan before them.
+    out = df.repartition(num_partitions) if num_partitions else df
     spark = df.sparkSession
 
     def stored() -> int:

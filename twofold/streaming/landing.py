@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from twofold.context import cut_lineage
-from twofold.sinks.tables import ensure_database, table_exists
+from twofold.sinks.tables import attach_table, ensure_database
 from twofold.sources import landing, workbooks
 
 STAGING_COLUMNS = ["source", "path", "line_no", "USER_ID", "NAME", "GENDER", "DOB", "CITY", "EMAIL", "COUNTRY"]
@@ -44,7 +44,7 @@ class IngestTables:
 def _write_batch(df: DataFrame, table: str, path: str | None) -> None:
     """Replace this batch's partition of ``table`` (creating the table on first use)."""
     spark = df.sparkSession
-    if table_exists(spark, table):
+    if attach_table(spark, table, path):
         cols = spark.table(table).columns
         df.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
     else:
@@ -67,7 +67,7 @@ def ingest_once(spark: SparkSession, csv_lines: DataFrame, workbook_files: DataF
                 max_files: int | None = None) -> int:
     """Stage the pending files (at most ``max_files``, oldest first); returns files ingested."""
     files = landing_files(csv_lines, workbook_files)
-    if table_exists(spark, tables.log):
+    if attach_table(spark, tables.log, tables.path(tables.log)):
         log = spark.table(tables.log)
         done = log.select("path")
         batch_id = (log.agg(F.max("batch_id")).first()[0] or 0) + 1
@@ -103,16 +103,15 @@ def ingest_once(spark: SparkSession, csv_lines: DataFrame, workbook_files: DataF
 
 
 def ingest_all(spark: SparkSession, csv_lines: DataFrame, workbook_files: DataFrame, tables: IngestTables,
-               files_per_run: int | None = None, max_runs: int = 10_000) -> int:
+               files_per_run: int | None = None) -> int:
     """Run :func:`ingest_once` until no file is pending; returns the runs that staged files."""
     runs = 0
-    for _ in range(max_runs):
-        if ingest_once(spark, csv_lines, workbook_files, tables, files_per_run) == 0:
-            break
+    while ingest_once(spark, csv_lines, workbook_files, tables, files_per_run):
         runs += 1
     return runs
 
 
 def staged_rows(spark: SparkSession, tables: IngestTables) -> DataFrame:
     """The staging table read back, without its batch numbers."""
+    attach_table(spark, tables.staging, tables.path(tables.staging))
     return spark.table(tables.staging).select(*STAGING_COLUMNS)

@@ -54,18 +54,25 @@ def raw_ingest(spark: SparkSession, a_path: str, b_path: str, target: str, check
 
 
 def dedup_ingest(spark: SparkSession, a_path: str, target: str, checkpoint: str,
-                 within: str = "30 days", max_files_per_trigger: int | None = None) -> StreamingQuery:
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Partner A rows without re-sent copies: one row per (source_file, line_no).
 
-    Copies of a line are equal in every column, arrival time included, so
-    deduplicating within a watermark on ``received_at`` drops every copy
-    while state stays bounded by ``within``.
+    Each micro-batch is compared with the lines that the target already holds,
+    leaving out its own from an earlier attempt, so a copy is dropped and a new
+    line kept however late either arrives.  No state grows with the stream.
     """
     a = read_stream(spark, a_path, max_files_per_trigger)
-    out = (a.withWatermark("RECEIVED_AT", within)
-           .dropDuplicatesWithinWatermark(["SOURCE_FILE", "LINE_NO"]))
-    out = out.toDF(*[c.lower() for c in out.columns])
-    return (out.writeStream.format("parquet").option("path", target)
+    key, write = ["source_file", "line_no"], _write_batch_partition(target)
+
+    def add_new(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(key)
+        try:
+            held = batch.sparkSession.read.parquet(target).where(F.col("batch_id") != batch_id)
+        except AnalysisException:  # the first batch
+            held = None
+        write(rows if held is None else cut_lineage(rows.join(held.select(key), key, "left_anti").select(rows.columns)), batch_id)
+
+    return (a.toDF(*[c.lower() for c in a.columns]).writeStream.foreachBatch(add_new)
             .option("checkpointLocation", checkpoint).outputMode("append")
             .trigger(availableNow=True).start())
 
