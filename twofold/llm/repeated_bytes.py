@@ -87,10 +87,11 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
                         ["anchor", "segment", "doc_id", "start", "stop", "again"],
                     )
 
-    cuts = keep(docs.mapInArrow(_gathered(cut), SEGMENT + ", again boolean"), "segments")
-    firsts = cuts.where("not again").drop("again")
-    common = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    shared = keep(firsts.join(common, "anchor"), "shared-segments")
+    # Cutting twice costs less than storing all segments, of which most are dropped.
+    cuts = docs.mapInArrow(_gathered(cut), SEGMENT + ", again boolean")
+    common = cuts.where("not again").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", F.lit(True).alias("common"))
+    recurring = keep(cuts.join(keep(common, "anchors"), "anchor", "left").where("again or common").drop("common"), "recurring-segments")
+    shared = recurring.where("not again")
 
     distinct = keep(shared.groupBy("anchor", "segment").agg(F.min("doc_id").alias("first_id")), "distinct-segments")
     placed = shared.join(distinct, ["anchor", "segment"])
@@ -99,7 +100,7 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     pieces = placed.where("doc_id = first_id").join(varied, "anchor")
 
     found = keep(_repeats_in_shards(docs, pieces, length), "shard-repeats")
-    spans = cuts.where("again").select("doc_id", "start", "stop").union(copies.select("doc_id", "start", "stop")).union(found)
+    spans = recurring.where("again").select("doc_id", "start", "stop").union(copies.select("doc_id", "start", "stop")).union(found)
 
     @F.arrow_udf("array<struct<start int, stop int>>")
     def merged(lists: pa.Array) -> pa.Array:
@@ -136,19 +137,18 @@ def _gathered(make):
 def _repeats_in_shards(docs: DataFrame, pieces: DataFrame, length: int) -> DataFrame:
     """Repeats between the given segments, by a suffix array for each shard of anchors."""
     wanted = keep(
-        pieces.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("anchor", "start", "stop")).alias("pieces")), "segment-lists"
+        pieces.groupBy(F.col("doc_id").alias("_doc")).agg(*(F.collect_list(c).alias(c) for c in ("anchor", "start", "stop"))), "segment-lists"
     )
-    total = wanted.agg(F.sum(F.expr("aggregate(pieces, 0L, (s, p) -> s + p.stop - p.start)"))).first()[0] or 0
+    total = wanted.agg(F.sum(F.expr("aggregate(stop, 0L, (s, x) -> s + x) - aggregate(start, 0L, (s, x) -> s + x)"))).first()[0] or 0
 
     def slices(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            for doc_id, text, wanted in zip(*(part.column(i) for i in range(3))):
-                data, own = text.as_py().encode("utf-8", "surrogatepass"), wanted.values
-                anchor, start, stop = (own.field(i) for i in range(3))
+            for doc_id, text, *own in zip(*part.columns):
+                data, (anchor, start, stop) = text.as_py().encode("utf-8", "surrogatepass"), (x.values for x in own)
                 raw = pa.array([data[a:b] for a, b in zip(start.to_pylist(), stop.to_pylist())], pa.binary())
                 yield pa.record_batch([anchor, pa.array([doc_id.as_py()] * len(raw), pa.int64()), start, raw], ["anchor", "doc_id", "start", "bytes"])
 
-    joined = join_measured(docs.withColumnRenamed("doc_id", "_doc"), wanted, "_doc", "inner", 16 * F.size("pieces") + 16)
+    joined = join_measured(docs.withColumnRenamed("doc_id", "_doc"), wanted, "_doc", "inner", 16 * F.size("anchor") + 64)
     texts = joined.mapInArrow(_gathered(slices), "anchor long, doc_id long, start int, bytes binary")
     shards = texts.repartition(total // SHARD_BYTES + 1, "anchor").sortWithinPartitions("doc_id", "start").drop("anchor")
 
@@ -212,7 +212,7 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
         return pa.array(out, pa.binary())
 
     data = F.coalesce("text", F.lit("")).cast("binary")
-    joined = join_measured(docs.select(F.col("doc_id").cast("long").alias("_doc"), data.alias("data")), marks, "_doc", "left", 8 * F.size("spans") + 24)
+    joined = join_measured(docs.select(F.col("doc_id").cast("long").alias("_doc"), data.alias("data")), marks, "_doc", "left", 32 * F.size("spans") + 40)
     removed = F.expr("coalesce(aggregate(spans, 0L, (s, x) -> s + x.stop - x.start), 0L)")
     return joined.select(
         F.col("_doc").alias("doc_id"), F.when(F.col("spans").isNull(), F.col("data")).otherwise(cut("data", "spans")).alias("kept"),
