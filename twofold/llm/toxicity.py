@@ -110,8 +110,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_00
             yield pa.record_batch([part.column(0), rows], ["doc_id", "features"])
 
     rows = keep(docs.mapInArrow(described, "doc_id long, features array<double>"), "text-features").withColumn("features", array_to_vector("features"))
-    known = rows.join(labelled.where("part >= 2"), F.col("doc_id") == F.col("_doc")).withColumn("label", F.col("toxic").cast("double")).coalesce(4).cache()
-    trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.3, seed=7).fit(known.where("part < 4"))
+    known = rows.join(labelled.where("part >= 2"), F.col("doc_id") == F.col("_doc")).withColumn("label", F.col("toxic").cast("double")).repartition(1).cache()
+    # At most ``max_labelled`` short rows: one task each, since rounds are many and brief.
+    trees = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.5, seed=7).fit(known.where("part < 4"))
     raw = vector_to_array("probability")[1]
     calibrated = IsotonicRegression(featuresCol="raw", labelCol="label").fit(trees.transform(known.where("part = 4")).select(raw.alias("raw"), "label"))
     known.unpersist()
