@@ -49,16 +49,16 @@ def coalesce_sources(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_optional_column(spark: SparkSession, folder: str) -> DataFrame:
     """A field resolved from both sources, from A alone, from B alone, and from neither.
 
-    A's missing-value tokens count as null; B's values are returned as written.
+    Missing-value tokens count as null on both sides; other values are unchanged.
     """
     j = _pairs(spark, folder)
     a_only = j.drop("GENDER_SRC_XLSX")
     b_only = j.drop("DOB_SRC_CSV")
     return j.select(
         "USER_ID",
-        optional(j, "GENDER", right_tokens=False).alias("GENDER_BOTH"),
+        optional(j, "GENDER").alias("GENDER_BOTH"),
         optional(a_only, "GENDER").alias("GENDER_A_ONLY"),
-        optional(b_only, "DOB", tokens=False).alias("DOB_B_ONLY"),
+        optional(b_only, "DOB").alias("DOB_B_ONLY"),
         optional(j, "MISSING").alias("MISSING"),
     )
 
