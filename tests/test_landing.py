@@ -205,3 +205,12 @@ def test_long_quoted_and_stray_quoted_fields(spark):
     got = {r.i: r.f for r in rows.select("i", split_fields(strip_line_end("line")).alias("f")).collect()}
     assert got == {0: ["1", '"' * 20_000, "F"], 1: ["1", "Ann", "F", "1990-01-01", 'Hyder"abad'], 2: ["", "", ""], 3: [""],
                    4: ["a,b", "c"], 5: ["x\r"]}
+
+
+def test_files_with_clashing_headers_are_listed(spark, tmp_path):
+    from twofold.jobs import landing as jobs
+    # Made-up export files for the test: the second has one name twice.
+    lines = [("good.csv", 1, "user_id, Name"), ("bad.csv", 1, "Name,NAME "), ("bad.csv", 2, "a,b")]
+    spark.createDataFrame(lines, "path string, line_no bigint, line string").write.parquet(f"{tmp_path}/csv_lines.parquet")
+    assert {(r.path, r.name) for r in jobs.normalize_headers(spark, str(tmp_path)).collect()} == {("good.csv", "USER_ID"), ("good.csv", "NAME")}
+    assert [tuple(r) for r in spark.table("twofold.header_conflicts").collect()] == [("bad.csv", ["NAME", "NAME"])]

@@ -192,3 +192,8 @@ def test_incremental_ingest_equals_scans(spark, folder):
         F.lit("B").alias("source"), "path", F.col("row_no").alias("line_no"), "USER_ID", "NAME", "GENDER", "DOB",
         F.lit(None).cast("string").alias("CITY"), "EMAIL", "COUNTRY")
     assert staged == rows_of_spark(a.unionByName(b))
+
+
+def test_loaded_row_counts_are_those_of_the_layers(spark, folder):
+    want = {"RAW": layer_jobs.raw_layer(spark, folder).count(), "FINAL": layer_jobs.final_layer(spark, folder).count()}
+    assert {r.target: r.rows for r in loads.loaded_row_counts(spark, folder).collect()} == want

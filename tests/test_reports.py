@@ -43,6 +43,8 @@ CASES = {
     "email_domain_counts": (reports.email_domain_counts, sql.EMAIL_DOMAIN_COUNTS_SQL),
     "invalid_email_report": (reports.invalid_email_report, sql.INVALID_EMAIL_REPORT_SQL),
     "upcoming_eligibility": (reports.upcoming_eligibility, sql.UPCOMING_ELIGIBILITY_SQL),
+    "final_exclusion_reasons": (reports.final_exclusion_reasons, sql.FINAL_EXCLUSION_REASONS_SQL),
+    "eligible_users_by_month_end": (reports.eligible_users_by_month_end, sql.ELIGIBLE_USERS_BY_MONTH_END_SQL),
     "late_row_report": (reports.late_row_report, sql.LATE_ROW_REPORT_SQL),
     "source_file_lineage": (reports.source_file_lineage, sql.SOURCE_FILE_LINEAGE_SQL),
     "target_duplicate_rows": (reports.target_duplicate_rows, sql.TARGET_DUPLICATE_ROWS_SQL),
@@ -109,3 +111,19 @@ def test_date_format_census(spark, sf01):
             rec[1] += valid
     got = {(r["source"], r["shape"]): [r["rows"], r["valid"]] for r in reports.date_format_census(spark, sf01).collect()}
     assert got == want
+
+
+def test_layer_consistency_check_counts_every_breach(spark):
+    from twofold.plans import analytics
+    a = spark.createDataFrame([(1,), (2,)], "USER_ID bigint")
+    b = spark.createDataFrame([(1,), (3,)], "USER_ID bigint")
+    raw = spark.createDataFrame([(1, "M", "01-01-1990"), (2, "X", None), (3, "F", None)], "USER_ID bigint, GENDER string, DOB string")
+    final = spark.createDataFrame(
+        [(1, "M", "01-01-1990", 36), (1, None, "02-02-1991", 18), (3, "F", None, None)], "USER_ID bigint, GENDER string, DOB string, AGE bigint")
+    got = {r.check_name: r.failing_rows for r in analytics.layer_consistency_check(raw, final, a, b).collect()}
+    # One row of the sources is missing in RAW; user 3 is not in partner A.
+    assert got == {"raw_count": 1, "gender_domain": 2, "final_age": 2, "final_keys": 1, "dob_agreement": 1}
+
+
+def test_layer_consistency_check_of_given_tables(spark, odd):
+    assert all(r.passed and r.failing_rows == 0 for r in reports.layer_consistency_check(spark, odd).collect())

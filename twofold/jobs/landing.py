@@ -39,8 +39,16 @@ def csv_header_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """Every header field of every landing CSV file with its normalised name."""
-    return landing.header_fields(_lines(spark, folder))
+    """Every header field of every landing CSV file with its normalised name.
+
+    Files in which two fields share a name are left out and listed in the
+    table ``header_conflicts``.
+    """
+    lines = _lines(spark, folder)
+    bad = landing.header_conflicts(lines)
+    name, path = target(spark, "header_conflicts")
+    sinks.replace_load(bad, name, bad.schema, path)
+    return landing.header_fields(lines)
 
 
 def _decoded(spark: SparkSession, folder: str) -> DataFrame:

@@ -245,3 +245,34 @@ SELECT u AS user_id, CASE WHEN nc = 0 THEN 'inserted' WHEN nn = 0 THEN 'deleted'
 FROM per WHERE NOT (nc > 0 AND nn > 0 AND one = 0)"""
 FINAL_PAIRS_PER_USER_SQL = f"""SELECT USER_ID AS user_id, count(*) AS pairs, count(DISTINCT NAME) AS names,
   count(DISTINCT EMAIL) AS emails FROM ({FINAL_LAYER_SQL}) GROUP BY USER_ID"""
+FINAL_EXCLUSION_REASONS_SQL = f"""WITH fmt AS (
+  SELECT {_fmt_of(_trim('coalesce(a.dob, b.dob)'))} AS fmt
+  FROM (SELECT user_id, {_nt('dob')} AS dob, source_file AS f, line_no AS l FROM partner_a_users) a
+  JOIN (SELECT user_id, {_nt('dob')} AS dob, source_file AS f, row_no AS l FROM partner_b_users) b
+    ON a.user_id IS NOT DISTINCT FROM b.user_id
+  WHERE coalesce(a.dob, b.dob) IS NOT NULL ORDER BY a.f, a.l, b.f, b.l LIMIT 1
+), a AS (SELECT 1 AS a, user_id, {_nt('dob')} AS dob, {_age(_parse(_trim(_nt('dob')), 'fmt.fmt'))} AS age
+         FROM partner_a_users LEFT JOIN fmt ON TRUE)
+, b AS (SELECT 1 AS b, user_id, {_nt('dob')} AS dob, {_age(_parse(_trim(_nt('dob')), 'fmt.fmt'))} AS age
+        FROM partner_b_users LEFT JOIN fmt ON TRUE)
+, p AS (SELECT coalesce(a.user_id, b.user_id) AS user_id, a, b, coalesce(a.dob, b.dob) AS dob,
+               CASE WHEN a.dob IS NULL THEN b.age ELSE a.age END AS age,
+               a.dob IS NOT NULL AND a.age IS NULL AND b.age > 18 AS lost
+        FROM a FULL JOIN b ON a.user_id IS NOT DISTINCT FROM b.user_id)
+SELECT user_id, CASE WHEN count(*) FILTER (WHERE a = 1 AND b = 1 AND age > 18) > 0 THEN 'final'
+    WHEN count(b) = 0 THEN 'a_only' WHEN count(a) = 0 THEN 'b_only'
+    WHEN count(age) > 0 THEN 'under_age' WHEN count(dob) > 0 THEN 'bad_dob' ELSE 'no_dob' END AS outcome,
+  count(*) FILTER (WHERE a = 1 AND b = 1) AS pairs,
+  count(*) FILTER (WHERE a = 1 AND b = 1 AND age > 18) AS kept, count(*) FILTER (WHERE lost) AS lost_to_a
+FROM p GROUP BY user_id"""
+ELIGIBLE_USERS_BY_MONTH_END_SQL = f"""WITH a AS (
+  SELECT DISTINCT user_id, CAST(received_at AS DATE) AS day, {_nt('dob')} AS dob FROM partner_a_users
+), b AS (SELECT DISTINCT user_id, CAST(received_at AS DATE) AS day, {_nt('dob')} AS dob FROM partner_b_users)
+, p AS (SELECT DISTINCT a.user_id, greatest(a.day, b.day) AS known, {_parse(_trim('coalesce(a.dob, b.dob)'), None)} AS d
+        FROM a JOIN b USING (user_id) WHERE a.day IS NOT NULL AND b.day IS NOT NULL)
+, s AS (SELECT min(day) AS lo, max(day) AS hi FROM (SELECT day FROM a UNION ALL SELECT day FROM b))
+, m AS (SELECT last_day(CAST(unnest(generate_series(date_trunc('month', lo), date_trunc('month', hi), INTERVAL 1 MONTH)) AS DATE)) AS month_end FROM s)
+SELECT month_end, count(DISTINCT user_id) AS matched_users, count(DISTINCT user_id) FILTER (
+    WHERE floor((year(month_end) * 10000 + month(month_end) * 100 + day(month_end)
+                 - year(d) * 10000 - month(d) * 100 - day(d)) / 10000.0) > 18) AS eligible_users
+FROM m LEFT JOIN p ON p.known <= month_end GROUP BY month_end"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from twofold.context import PINNED_CLOCK
 from twofold.operators.rows import filter_eligible
-from twofold.plans import analytics, approx, identity, keys, layers, models, profiles, runlog, targets
+from twofold.plans import analytics, approx, eligibility, identity, keys, layers, models, profiles, runlog, targets
 from twofold.sources.tables import A_ORDER, B_ORDER, partner_a, partner_b, read_table, source_a, source_b
 
 
@@ -135,6 +135,16 @@ def layer_consistency_check(spark, folder):
         final.unpersist()
 
 
+def final_exclusion_reasons(spark, folder):
+    """Why every user id is or is not in FINAL, and the pairs that a bad partner A date cost."""
+    return eligibility.exclusion_reasons(*_ab(spark, folder), PINNED_CLOCK, A_ORDER, B_ORDER)
+
+
+def eligible_users_by_month_end(spark, folder):
+    """Matched and eligible users as they stood at each month's end."""
+    return eligibility.eligible_by_month(partner_a(spark, folder), partner_b(spark, folder))
+
+
 def upcoming_eligibility(spark, folder):
     """Matched users aged 18 who turn 19 within the next 30 days."""
     a, b = _ab(spark, folder)

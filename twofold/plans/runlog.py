@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _utc_day(ts: F.Column) -> F.Column:
+def utc_day(ts: F.Column) -> F.Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
@@ -56,9 +57,9 @@ def failed_run_report(log: DataFrame) -> DataFrame:
     runs = run_outcomes(log)
     failed = runs.where(F.col("failed") == 1).select(
         "run_id", F.col("c")["logged_at"].alias("failed_at"), F.col("c")["stage"].alias("stage"),
-        F.col("c")["message"].alias("message")).withColumn("day", _utc_day(F.col("failed_at")))
+        F.col("c")["message"].alias("message")).withColumn("day", utc_day(F.col("failed_at")))
     ok = runs.where(F.col("failed") == 0).select(
-        F.col("run_id").alias("ok_run"), F.col("started_at").alias("ok_start")).withColumn("day", _utc_day(F.col("ok_start")))
+        F.col("run_id").alias("ok_run"), F.col("started_at").alias("ok_start")).withColumn("day", utc_day(F.col("ok_start")))
     same_day = (failed.join(ok, "day").where(F.col("ok_start") > F.col("failed_at"))
                 .groupBy("run_id").agg(F.min(F.struct("ok_start", "ok_run")).alias("s")))
     first_per_day = ok.groupBy("day").agg(F.min(F.struct("ok_start", "ok_run")).alias("s"))
