@@ -7,7 +7,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+from twofold.llm import repeated_bytes
 from twofold.llm.components import connected_components
 from twofold.llm.decontamination import greedy_tiles, leaked_items
 from twofold.llm.line_dedup import apply_bitmaps, repeated_line_bitmaps
@@ -86,8 +88,8 @@ def test_repeated_lines_match_brute_force(documents, min_docs):
     assert sum(dropped for _, dropped, _ in want.values())
 
 
-def test_repeated_bytes_match_brute_force(documents):
-    texts = made_up_texts()
+def without_repeats(texts):
+    """Size, removed bytes, removed runs and the digest of what stays of each text, by brute force."""
     seen, want = set(), {}
     for i, text in texts:
         data = (text or "").encode()
@@ -98,9 +100,37 @@ def test_repeated_bytes_match_brute_force(documents):
             seen.add(data[p : p + 100])
         kept = bytes(x for x, y in zip(data, gone) if not y)
         want[i] = (len(data), sum(gone), sum(g and not h for g, h in zip(gone, b"\0" + gone)), hashlib.md5(kept).hexdigest())
+    return want
+
+
+def measured(rows):
+    return {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.md5(r.kept).hexdigest()) for r in rows}
+
+
+def test_repeated_bytes_match_brute_force(documents):
+    texts = made_up_texts()
+    docs = documents(texts)
+    assert measured(remove_spans(docs, repeated_spans(docs)).collect()) == without_repeats(texts)
+
+
+def test_a_line_in_many_contexts_is_not_searched_in_one_task(documents, monkeypatch):
+    rng = random.Random(9)
+    prose = lambda n: "".join(rng.choices("abcdefghij ", k=n))
+    line, ends = prose(95), [prose(80) for _ in range(40)]
+    texts = [(i, prose(90) + line + (rng.choice(ends) if i % 9 == 0 else prose(80))) for i in range(6_000)]
+    largest, search = [], repeated_bytes._repeats_in_shards
+
+    def watched(docs, pieces, length):
+        anchors = pieces.select(F.explode("anchor").alias("anchor")).groupBy("anchor").count()
+        largest.append(anchors.agg(F.max("count")).first()[0] or 0)
+        return search(docs, pieces, length)
+
+    monkeypatch.setattr(repeated_bytes, "_repeats_in_shards", watched)
     docs = documents(texts)
-    got = remove_spans(docs, repeated_spans(docs)).collect()
-    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.md5(r.kept).hexdigest()) for r in got} == want
+    want = without_repeats(texts)
+    assert measured(remove_spans(docs, repeated_spans(docs)).collect()) == want
+    assert sum(removed > 0 for _, removed, _, _ in want.values()) > 500
+    assert largest[0] * 200 <= repeated_bytes.SHARD_BYTES
 
 
 def test_suffix_arrays_and_common_prefixes():

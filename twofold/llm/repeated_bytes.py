@@ -26,6 +26,13 @@ def _powers(n: int, base: int) -> np.ndarray:
     return np.multiply.accumulate(np.append(np.uint64(1), np.full(n, base, np.uint64)))
 
 
+def content_hashes(data: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hashes of parts of a text; equal bytes have equal hashes wherever they stand."""
+    codes = np.random.default_rng(11).integers(1 << 63, size=256, dtype=np.uint64)[np.frombuffer(data, np.uint8)]
+    sums = np.append(np.uint64(0), np.cumsum(codes * _powers(len(data) - 1, int(ODD)), dtype=np.uint64))
+    return ((sums[stops] - sums[starts]) * _powers(len(data) - 1, pow(int(ODD), -1, 1 << 64))[starts]).view(np.int64)
+
+
 def segments(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     """Cut a text into segments so that equal strings of ``length`` bytes fall to equal anchors.
 
@@ -50,11 +57,7 @@ def segments(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     anchor = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
     starts = np.append(0, np.flatnonzero(np.diff(anchor)) + 1)
     stops = np.append(starts[1:], len(anchor)) + length - 1
-
-    codes = np.random.default_rng(11).integers(1 << 63, size=256, dtype=np.uint64)[np.frombuffer(data, np.uint8)]
-    sums = np.append(np.uint64(0), np.cumsum(codes * _powers(n - 1, int(ODD)), dtype=np.uint64))
-    content = (sums[stops] - sums[starts]) * _powers(n, pow(int(ODD), -1, 1 << 64))[starts]
-    return grams[anchor[starts]].view(np.int64), content.view(np.int64), starts, stops
+    return grams[anchor[starts]].view(np.int64), content_hashes(data, starts, stops), starts, stops
 
 
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -71,7 +74,10 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     segments only the first goes on, the others are repeats from end to end, so
     a large group of copies costs one segment.  What remains meets by anchor in
     shards; a suffix array of each shard, with the prefixes its neighbours
-    share, shows which strings occur again.
+    share, shows which strings occur again.  An anchor with more different
+    segments than fit into a shard, such as a short line that many documents
+    share, is split: there every string of ``length`` bytes meets its equals by
+    its own hash.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
 
@@ -96,11 +102,15 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     distinct = keep(shared.groupBy("anchor", "segment").agg(F.min("doc_id").alias("first_id")), "distinct-segments")
     placed = shared.join(distinct, ["anchor", "segment"])
     copies = placed.where("doc_id <> first_id")
-    varied = distinct.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    pieces = placed.where("doc_id = first_id").join(varied, "anchor")
+    # No segment is longer than twice the length.
+    crowded = F.col("n") > SHARD_BYTES // (2 * length)
+    varied = distinct.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", crowded.alias("crowded"))
+    pieces = placed.where("doc_id = first_id").join(varied, "anchor").groupBy(F.col("doc_id").alias("_doc"), "crowded")
+    pieces = keep(pieces.agg(*(F.collect_list(c).alias(c) for c in ("anchor", "start", "stop"))), "segment-lists")
 
-    found = keep(_repeats_in_shards(docs, pieces, length), "shard-repeats")
-    spans = recurring.where("again").select("doc_id", "start", "stop").union(copies.select("doc_id", "start", "stop")).union(found)
+    found = keep(_repeats_in_shards(docs, pieces.where("not crowded").drop("crowded"), length), "shard-repeats")
+    split = _repeats_by_hash(docs, pieces.where("crowded").drop("crowded", "anchor"), length)
+    spans = recurring.where("again").select("doc_id", "start", "stop").union(copies.select("doc_id", "start", "stop")).union(found).union(split)
 
     @F.arrow_udf("array<struct<start int, stop int>>")
     def merged(lists: pa.Array) -> pa.Array:
@@ -136,10 +146,7 @@ def _gathered(make):
 
 def _repeats_in_shards(docs: DataFrame, pieces: DataFrame, length: int) -> DataFrame:
     """Repeats between the given segments, by a suffix array for each shard of anchors."""
-    wanted = keep(
-        pieces.groupBy(F.col("doc_id").alias("_doc")).agg(*(F.collect_list(c).alias(c) for c in ("anchor", "start", "stop"))), "segment-lists"
-    )
-    total = wanted.agg(F.sum(F.expr("aggregate(stop, 0L, (s, x) -> s + x) - aggregate(start, 0L, (s, x) -> s + x)"))).first()[0] or 0
+    total = pieces.agg(F.sum(F.expr("aggregate(stop, 0L, (s, x) -> s + x) - aggregate(start, 0L, (s, x) -> s + x)"))).first()[0] or 0
 
     def slices(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
@@ -148,7 +155,7 @@ def _repeats_in_shards(docs: DataFrame, pieces: DataFrame, length: int) -> DataF
                 raw = pa.array([data[a:b] for a, b in zip(start.to_pylist(), stop.to_pylist())], pa.binary())
                 yield pa.record_batch([anchor, pa.array([doc_id.as_py()] * len(raw), pa.int64()), start, raw], ["anchor", "doc_id", "start", "bytes"])
 
-    joined = join_measured(docs.withColumnRenamed("doc_id", "_doc"), wanted, "_doc", "inner", 16 * F.size("anchor") + 64)
+    joined = join_measured(docs.withColumnRenamed("doc_id", "_doc"), pieces, "_doc", "inner", 16 * F.size("anchor") + 64)
     texts = joined.mapInArrow(_gathered(slices), "anchor long, doc_id long, start int, bytes binary")
     shards = texts.repartition(total // SHARD_BYTES + 1, "anchor").sortWithinPartitions("doc_id", "start").drop("anchor")
 
@@ -166,6 +173,24 @@ def _repeats_in_shards(docs: DataFrame, pieces: DataFrame, length: int) -> DataF
     return shards.mapInArrow(search, SPAN)
 
 
+def _repeats_by_hash(docs: DataFrame, pieces: DataFrame, length: int) -> DataFrame:
+    """Repeats between the given segments, by the hash of every string of ``length`` bytes in them."""
+
+    def hashed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            for doc_id, text, *own in zip(*part.columns):
+                start, stop = (x.values.to_numpy() for x in own)
+                at = np.concatenate([np.arange(a, b - length + 1) for a, b in zip(start, stop)])
+                content = content_hashes(text.as_py().encode("utf-8", "surrogatepass"), at, at + length)
+                yield pa.record_batch([pa.array(content), pa.array(np.full(len(at), doc_id.as_py())), pa.array(at.astype(np.int32))], ["content", "doc_id", "start"])
+
+    joined = join_measured(docs.withColumnRenamed("doc_id", "_doc"), pieces, "_doc", "inner", 8 * F.size("start") + 64)
+    strings = keep(joined.mapInArrow(_gathered(hashed), "content long, doc_id long, start int"), "crowded-strings")
+    place = F.struct("doc_id", "start")
+    first = strings.groupBy("content").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return strings.join(first, "content").where(place != F.col("first")).select("doc_id", "start", (F.col("start") + length).alias("stop"))
+
+
 def repeats(sizes: list[int], data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bytes under strings that also start earlier, in texts that lie end to end in ``data``.
 
