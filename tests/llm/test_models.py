@@ -30,6 +30,14 @@ def test_main_text_of_odd_pages(spark):
     assert main_text("<article>" + "<div>" * 3_000 + "deep", default_model()) is not None
 
 
+def test_a_head_may_lack_its_end_tag():
+    head = "<html><head><meta charset=utf-8><title>Not text</title><noscript><img src=x></noscript><style>p {}</style>"
+    article = "<article><h1>A title</h1><p>One two three. Four five six.</p></article>"
+    for begin in ("</head><body>", "<body>", "", "<noscript><body>"):
+        assert main_text(head + begin + article, default_model()) == "A title One two three. Four five six."
+    assert [text for text, _ in page_blocks(head + "Bare text<p>More")] == ["Bare text", "More"]
+
+
 def test_languages_follow_text_then_evidence(spark):
     rng = random.Random(4)
     words = {"aa": "kato mika tomi kala", "bb": "zhru brzh uzhb rrub"}  # made-up languages

@@ -22,6 +22,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that end when one of their kind begins.
 SIBLINGS = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
+# Elements that may stand in a head; any other ends it, as its end tag may be left out.
+IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 NAME = re.compile("[a-z]+")
 
 
@@ -43,7 +45,18 @@ class BlockParser(HTMLParser):
         self.open: list[tuple[str, frozenset[str], bool]] = []
         self.blocks: list[Block] = [Block()]
 
+    def end_head(self, whole: bool = False) -> None:
+        """Close a head that is the innermost open element, or with ``whole`` also one that holds open elements."""
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i][0] == "head":
+                del self.open[i:]
+                break
+            if not whole:
+                break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head(whole=tag == "body")
         if tag not in INLINE:
             self.blocks.append(Block())
             ends = SIBLINGS.get(tag, "p").split()
@@ -77,6 +90,8 @@ class BlockParser(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         _, around, main = self.open[-1] if self.open else ("", frozenset(), False)
         if any(f"<{h}>" in around for h in HIDDEN):
             return
