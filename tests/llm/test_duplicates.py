@@ -88,6 +88,18 @@ def test_repeated_lines_match_brute_force(documents, min_docs):
     assert sum(dropped for _, dropped, _ in want.values())
 
 
+def test_repeated_lines_of_rows_that_share_an_id(documents):
+    line, own = "a line that all of these documents hold, " * 2, [f"own line {i}" for i in range(40)]
+    texts = [(i, f"{line}\n{own[i]}") for i in range(5)]
+    texts += [(1, texts[1][1])] * 3  # equal rows
+    texts += [(2, "\n".join([*own, line, "end"])), (2, None), (9, line), (9, f"{line}\nlast")]
+    docs = documents(texts)
+    got = sorted((r.doc_id, r.n_lines, r.n_dropped, r.text or "") for r in apply_bitmaps(docs, repeated_line_bitmaps(docs)).collect())
+    want = [(i, 2, 1, own[i]) for i in (0, 1, 1, 1, 1, 2, 3, 4)]
+    want += [(2, 42, 1, "\n".join([*own, "end"])), (2, 1, 0, ""), (9, 1, 0, line), (9, 2, 0, f"{line}\nlast")]
+    assert got == sorted(want)
+
+
 def without_repeats(texts):
     """Size, removed bytes, removed runs and the digest of what stays of each text, by brute force."""
     seen, want = set(), {}

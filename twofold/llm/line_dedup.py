@@ -12,14 +12,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twofold.llm.storage import join_measured, keep
+from twofold.llm.storage import distinct_texts, join_measured, keep, with_version
 
 BLANKS = " \t\n\x0b\x0c\r"
-LINE = "hi long, lo long, doc_id long, line int, n_lines int"
+LINE = "hi long, lo long, doc_id long, _version long, line int, n_lines int"
 
 
 def repeated_line_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
-    """Per document that loses lines: ``doc_id``, ``n_lines``, ``n_dropped``, ``bitmap``.
+    """Per document that loses lines: ``doc_id``, ``_version``, ``n_lines``, ``n_dropped``, ``bitmap``.
 
     Two lines are alike when they agree after stripping ASCII white space at
     both ends and lower-casing A-Z.  A line of at least ``min_chars`` such
@@ -27,7 +27,9 @@ def repeated_line_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int =
     largest ``doc_id`` (there, every copy stays).  ``bitmap`` has one bit per
     line, first line first, 1 for a line to keep; it is compressed with zlib.
     Null and empty texts are one empty line and never lose it.  Rows without an
-    id take no part.
+    id take no part.  Rows with one id count as one document that holds a line;
+    each different text among them has a bitmap of its own, told apart by
+    ``_version``.
 
     Line hashes are range-partitioned and sorted by hash, then by document,
     largest first, and position.  One pass over each range sees the keeper
@@ -38,23 +40,27 @@ def repeated_line_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int =
 
     def hashed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            digests, ids, numbers, totals = [], [], [], []
-            for doc_id, text in zip(part.column(0).to_pylist(), part.column(1)):
+            digests, ids, versions, numbers, totals = [], [], [], [], []
+            for doc_id, version, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), part.column(2)):
                 lines = (text.as_py() or "").split("\n")
                 for i, line in enumerate(lines):
                     if len(line) >= min_chars and len(line := line.strip(BLANKS)) >= min_chars:
                         digests.append(xxhash.xxh3_128_digest(line.encode("utf-8", "surrogatepass").lower()))
                         ids.append(doc_id)
+                        versions.append(version)
                         numbers.append(i)
                         totals.append(len(lines))
             halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
             yield pa.record_batch(
-                [pa.array(halves[:, 0]), pa.array(halves[:, 1]), pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(totals, pa.int32())],
-                ["hi", "lo", "doc_id", "line", "n_lines"],
+                [
+                    pa.array(halves[:, 0]), pa.array(halves[:, 1]), pa.array(ids, pa.int64()), pa.array(versions, pa.int64()),
+                    pa.array(numbers, pa.int32()), pa.array(totals, pa.int32()),
+                ],
+                ["hi", "lo", "doc_id", "_version", "line", "n_lines"],
             )
 
     order = ["hi", "lo", F.desc("doc_id")]
-    lines = keep(docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(hashed, LINE), "line-hashes")
+    lines = keep(distinct_texts(docs).mapInArrow(hashed, LINE), "line-hashes")
     ranged = lines.repartitionByRange(*order).sortWithinPartitions(*order, "line")
     streamed = keep(ranged.mapInArrow(_drop_later(min_docs), LINE + ", edge boolean"), "repeated-lines")
 
@@ -66,7 +72,8 @@ def repeated_line_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int =
         .where(F.col("docs") >= min_docs)
     )
     late = edge.join(F.broadcast(settled), ["hi", "lo"]).where("doc_id <> keeper")
-    dropped = streamed.where("not edge").select("doc_id", "line", "n_lines").union(late.select("doc_id", "line", "n_lines"))
+    place = ["doc_id", "_version", "line", "n_lines"]
+    dropped = streamed.where("not edge").select(place).union(late.select(place))
 
     @F.arrow_udf("binary")
     def bitmap(n_lines: pa.Array, gone: pa.Array) -> pa.Array:
@@ -78,8 +85,8 @@ def repeated_line_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int =
         return pa.array(out, pa.binary())
 
     return (
-        dropped.groupBy("doc_id").agg(F.first("n_lines").alias("n_lines"), F.collect_list("line").alias("gone"))
-        .select("doc_id", "n_lines", F.size("gone").alias("n_dropped"), bitmap("n_lines", "gone").alias("bitmap"))
+        dropped.groupBy("doc_id", "_version").agg(F.first("n_lines").alias("n_lines"), F.collect_list("line").alias("gone"))
+        .select("doc_id", "_version", "n_lines", F.size("gone").alias("n_dropped"), bitmap("n_lines", "gone").alias("bitmap"))
     )
 
 
@@ -112,9 +119,9 @@ def _drop_later(min_docs: int):
         yield batch([(*x, True) for x in held])
 
     def batch(rows: list[tuple]) -> pa.RecordBatch:
-        names = ["hi", "lo", "doc_id", "line", "n_lines", "edge"]
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_()]
-        return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 6, kinds)], names)
+        names = ["hi", "lo", "doc_id", "_version", "line", "n_lines", "edge"]
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_()]
+        return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 7, kinds)], names)
 
     return stream
 
@@ -124,7 +131,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
     All columns of ``docs`` stay.  A document without a bitmap keeps all lines.
     """
-    marks = keep(bitmaps.select(F.col("doc_id").alias("_doc"), F.col("n_dropped").alias("_dropped"), F.col("bitmap").alias("_bitmap")), "bitmaps")
+    marks = keep(bitmaps.select(F.col("doc_id").alias("_doc"), "_version", F.col("n_dropped").alias("_dropped"), F.col("bitmap").alias("_bitmap")), "bitmaps")
 
     @F.arrow_udf("string")
     def kept(texts: pa.Array, packed: pa.Array) -> pa.Array:
@@ -138,10 +145,11 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
             out.append(text)
         return pa.array(out, pa.string())
 
-    joined = join_measured(docs.withColumn("_doc", F.col("doc_id").cast("long")), marks, "_doc", "left", F.length("_bitmap") + 24)
+    rows = with_version(docs.withColumn("_doc", F.col("doc_id").cast("long")), "_doc")
+    joined = join_measured(rows, marks, ["_doc", "_version"], "left", F.length("_bitmap") + 32)
     text = F.coalesce("text", F.lit(""))
     return joined.withColumns({
         "n_lines": F.length(text) - F.length(F.replace(text, F.lit("\n"))) + 1,
         "n_dropped": F.coalesce("_dropped", F.lit(0)),
         "text": F.when(F.col("_bitmap").isNull(), F.col("text")).otherwise(kept("text", "_bitmap")),
-    }).drop("_doc", "_dropped", "_bitmap")
+    }).drop("_doc", "_version", "_dropped", "_bitmap")

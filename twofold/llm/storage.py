@@ -25,7 +25,7 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def join_measured(rows: DataFrame, side: DataFrame, on: str, how: str, size: Column) -> DataFrame:
+def join_measured(rows: DataFrame, side: DataFrame, on: str | list[str], how: str, size: Column) -> DataFrame:
     """Join ``rows`` with a kept table whose measured size decides the strategy.
 
     ``size`` gives the bytes of one row of ``side``.  Up to ``BROADCAST_BYTES``
@@ -39,3 +39,23 @@ def join_measured(rows: DataFrame, side: DataFrame, on: str, how: str, size: Col
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` without the rows whose ``doc_id`` is in ``ids``."""
     return join_measured(docs, keep(ids.select("doc_id").distinct(), "dropped-ids"), "doc_id", "left_anti", F.lit(16))
+
+
+def with_version(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``docs`` with ``_version``, which tells apart rows that share a ``key`` but not a ``text``.
+
+    It is 0 where the key occurs once, else a hash of the text.  Null and empty
+    texts are alike.
+    """
+    shared = keep(docs.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key, F.lit(True).alias("_shared")), "shared-ids")
+    if shared.isEmpty():
+        return docs.withColumn("_version", F.lit(0).cast("long"))
+    version = F.when(F.col("_shared"), F.xxhash64(F.coalesce("text", F.lit("")))).otherwise(F.lit(0))
+    return join_measured(docs, shared, key, "left", F.lit(24)).withColumn("_version", version).drop("_shared")
+
+
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``_version`` and ``text``, once for rows that agree in id and text.  Rows without an id are left out."""
+    rows = with_version(docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")).select("doc_id", "_version", "text")
+    repeated = keep(rows.where("_version <> 0").dropDuplicates(["doc_id", "_version"]), "repeated-rows")
+    return rows.where("_version = 0").union(repeated)
