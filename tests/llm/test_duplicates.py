@@ -125,6 +125,19 @@ def test_repeated_bytes_match_brute_force(documents):
     assert measured(remove_spans(docs, repeated_spans(docs)).collect()) == without_repeats(texts)
 
 
+def test_repeated_bytes_of_rows_that_share_an_id(documents):
+    rng = random.Random(12)
+    prose = lambda n: "".join(rng.choices("abcdefghij ", k=n))
+    passage, only, other, third = prose(130), prose(400), prose(300), prose(200)
+    once, copy = f"{only}{passage}{prose(90)}", f"{third}{passage}"
+    docs = documents([(1, once)] * 3 + [(2, copy), (2, copy), (3, other), (3, f"{other}{prose(150)}"), (3, None)])
+    got = remove_spans(docs, repeated_spans(docs)).collect()
+    kept = lambda i: [r.kept.decode() for r in got if r.doc_id == i]
+    assert kept(1) == [once] * 3  # equal rows are one document
+    assert kept(2) == [third] * 2
+    assert len(kept(3)) == 3 and "".join(kept(3)).count(other) == 1  # one of the texts keeps what both hold
+
+
 def test_a_line_in_many_contexts_is_not_searched_in_one_task(documents, monkeypatch):
     rng = random.Random(9)
     prose = lambda n: "".join(rng.choices("abcdefghij ", k=n))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twofold.llm.storage import join_measured, keep
+from twofold.llm.storage import distinct_texts, join_measured, keep, with_version
 from twofold.llm.suffix_array import common_prefixes, suffix_array
 
 # Bytes of an anchor, by which equal strings find each other; a multiple of 8.
@@ -18,8 +18,8 @@ GRAM = 24
 # Text that one task sorts at a time.
 SHARD_BYTES = 1 << 20
 ODD = np.uint64(0x9E3779B97F4A7C15)
-SEGMENT = "anchor long, segment long, doc_id long, start int, stop int"
-SPAN = "doc_id long, start int, stop int"
+SEGMENT = "anchor long, segment long, doc_id long, _version long, start int, stop int"
+SPAN = "doc_id long, _version long, start int, stop int"
 
 
 def _powers(n: int, base: int) -> np.ndarray:
@@ -64,10 +64,12 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """Bytes under any string of ``length`` bytes that also starts earlier.
 
     Earlier means in a smaller ``doc_id``, or before it in the same document;
-    overlapping occurrences count.  Returns ``doc_id`` and ``spans``, the
+    overlapping occurrences count.  Returns ``doc_id``, ``_version`` and ``spans``, the
     maximal runs ``(start, stop)`` of such bytes in the UTF-8 text, for each
     document that has any.  Strings never cross documents.  Null texts are
-    empty; rows without an id take no part.
+    empty; rows without an id take no part.  Rows that agree in id and text are
+    one document and lose the same bytes.  Different texts with one id are
+    documents of their own, told apart and ordered by ``_version``.
 
     Each text is cut into short segments by anchors that any two equal strings
     share.  Anchors that occur once in the corpus are dropped.  Of equal
@@ -79,18 +81,19 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     share, is split: there every string of ``length`` bytes meets its equals by
     its own hash.
     """
-    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    docs = distinct_texts(docs)
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            for doc_id, text in zip(part.column(0).to_pylist(), part.column(1)):
+            for doc_id, version, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), part.column(2)):
                 anchors, content, starts, stops = segments((text.as_py() or "").encode("utf-8", "surrogatepass"), length)
                 if len(starts):
                     first = np.zeros(len(starts), bool)
                     first[np.unique(content, return_index=True)[1]] = True
+                    own = (np.full(len(starts), x, np.int64) for x in (doc_id, version))
                     yield pa.record_batch(
-                        [pa.array(x) for x in (anchors, content, np.full(len(starts), doc_id), starts.astype(np.int32), stops.astype(np.int32), ~first)],
-                        ["anchor", "segment", "doc_id", "start", "stop", "again"],
+                        [pa.array(x) for x in (anchors, content, *own, starts.astype(np.int32), stops.astype(np.int32), ~first)],
+                        ["anchor", "segment", "doc_id", "_version", "start", "stop", "again"],
                     )
 
     # Cutting twice costs less than storing all segments, of which most are dropped.
@@ -99,18 +102,21 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     recurring = keep(cuts.join(keep(common, "anchors"), "anchor", "left").where("again or common").drop("common"), "recurring-segments")
     shared = recurring.where("not again")
 
-    distinct = keep(shared.groupBy("anchor", "segment").agg(F.min("doc_id").alias("first_id")), "distinct-segments")
-    placed = shared.join(distinct, ["anchor", "segment"])
+    # All texts of the first id go on: ``n`` is the most rows that a segment can have then.
+    most = F.count_if(F.col("_version") != 0) + 1
+    distinct = keep(shared.groupBy("anchor", "segment").agg(F.min("doc_id").alias("first_id"), most.alias("n")), "distinct-segments")
+    placed = shared.join(distinct.drop("n"), ["anchor", "segment"])
     copies = placed.where("doc_id <> first_id")
     # No segment is longer than twice the length.
     crowded = F.col("n") > SHARD_BYTES // (2 * length)
-    varied = distinct.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", crowded.alias("crowded"))
-    pieces = placed.where("doc_id = first_id").join(varied, "anchor").groupBy(F.col("doc_id").alias("_doc"), "crowded")
+    varied = distinct.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor", crowded.alias("crowded"))
+    pieces = placed.where("doc_id = first_id").join(varied, "anchor").groupBy(F.col("doc_id").alias("_doc"), "_version", "crowded")
     pieces = keep(pieces.agg(*(F.collect_list(c).alias(c) for c in ("anchor", "start", "stop"))), "segment-lists")
 
     found = keep(_repeats_in_shards(docs, pieces.where("not crowded").drop("crowded"), length), "shard-repeats")
     split = _repeats_by_hash(docs, pieces.where("crowded").drop("crowded", "anchor"), length)
-    spans = recurring.where("again").select("doc_id", "start", "stop").union(copies.select("doc_id", "start", "stop")).union(found).union(split)
+    span = ["doc_id", "_version", "start", "stop"]
+    spans = recurring.where("again").select(span).union(copies.select(span)).union(found).union(split)
 
     @F.arrow_udf("array<struct<start int, stop int>>")
     def merged(lists: pa.Array) -> pa.Array:
@@ -124,7 +130,7 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
             out.append([{"start": a, "stop": b} for a, b in zip(start[new].tolist(), ends.tolist())])
         return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])))
 
-    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("parts")).select("doc_id", merged("parts").alias("spans"))
+    return spans.groupBy("doc_id", "_version").agg(F.collect_list(F.struct("start", "stop")).alias("parts")).select("doc_id", "_version", merged("parts").alias("spans"))
 
 
 def _gathered(make):
@@ -150,24 +156,26 @@ def _repeats_in_shards(docs: DataFrame, pieces: DataFrame, length: int) -> DataF
 
     def slices(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            for doc_id, text, *own in zip(*part.columns):
+            for doc_id, version, text, *own in zip(*part.columns):
                 data, (anchor, start, stop) = text.as_py().encode("utf-8", "surrogatepass"), (x.values for x in own)
                 raw = pa.array([data[a:b] for a, b in zip(start.to_pylist(), stop.to_pylist())], pa.binary())
-                yield pa.record_batch([anchor, pa.array([doc_id.as_py()] * len(raw), pa.int64()), start, raw], ["anchor", "doc_id", "start", "bytes"])
+                ids = (pa.array([x.as_py()] * len(raw), pa.int64()) for x in (doc_id, version))
+                yield pa.record_batch([anchor, *ids, start, raw], ["anchor", "doc_id", "_version", "start", "bytes"])
 
-    joined = join_measured(docs.withColumnRenamed("doc_id", "_doc"), pieces, "_doc", "inner", 16 * F.size("anchor") + 64)
-    texts = joined.mapInArrow(_gathered(slices), "anchor long, doc_id long, start int, bytes binary")
-    shards = texts.repartition(total // SHARD_BYTES + 1, "anchor").sortWithinPartitions("doc_id", "start").drop("anchor")
+    joined = join_measured(docs.withColumnRenamed("doc_id", "_doc"), pieces, ["_doc", "_version"], "inner", 16 * F.size("anchor") + 64)
+    texts = joined.mapInArrow(_gathered(slices), "anchor long, doc_id long, _version long, start int, bytes binary")
+    shards = texts.repartition(total // SHARD_BYTES + 1, "anchor").sortWithinPartitions("doc_id", "_version", "start").drop("anchor")
 
     def search(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(parts, pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("bytes", pa.binary())]))
+        rows = pa.Table.from_batches(parts, pa.schema([("doc_id", pa.int64()), ("_version", pa.int64()), ("start", pa.int32()), ("bytes", pa.binary())]))
         if rows.num_rows:
             raw = rows["bytes"].to_pylist()
             spans = repeats([len(x) for x in raw], b"".join(raw), length)
             at, first, last = spans
             start = rows["start"].to_numpy()[at]
+            ids = (pa.array(rows[x].to_numpy()[at]) for x in ("doc_id", "_version"))
             yield pa.record_batch(
-                [pa.array(rows["doc_id"].to_numpy()[at]), pa.array((start + first).astype(np.int32)), pa.array((start + last).astype(np.int32))], ["doc_id", "start", "stop"]
+                [*ids, pa.array((start + first).astype(np.int32)), pa.array((start + last).astype(np.int32))], ["doc_id", "_version", "start", "stop"]
             )
 
     return shards.mapInArrow(search, SPAN)
@@ -178,17 +186,18 @@ def _repeats_by_hash(docs: DataFrame, pieces: DataFrame, length: int) -> DataFra
 
     def hashed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            for doc_id, text, *own in zip(*part.columns):
+            for doc_id, version, text, *own in zip(*part.columns):
                 start, stop = (x.values.to_numpy() for x in own)
                 at = np.concatenate([np.arange(a, b - length + 1) for a, b in zip(start, stop)])
                 content = content_hashes(text.as_py().encode("utf-8", "surrogatepass"), at, at + length)
-                yield pa.record_batch([pa.array(content), pa.array(np.full(len(at), doc_id.as_py())), pa.array(at.astype(np.int32))], ["content", "doc_id", "start"])
+                ids = (pa.array(np.full(len(at), x.as_py(), np.int64)) for x in (doc_id, version))
+                yield pa.record_batch([pa.array(content), *ids, pa.array(at.astype(np.int32))], ["content", "doc_id", "_version", "start"])
 
-    joined = join_measured(docs.withColumnRenamed("doc_id", "_doc"), pieces, "_doc", "inner", 8 * F.size("start") + 64)
-    strings = keep(joined.mapInArrow(_gathered(hashed), "content long, doc_id long, start int"), "crowded-strings")
-    place = F.struct("doc_id", "start")
+    joined = join_measured(docs.withColumnRenamed("doc_id", "_doc"), pieces, ["_doc", "_version"], "inner", 8 * F.size("start") + 64)
+    strings = keep(joined.mapInArrow(_gathered(hashed), "content long, doc_id long, _version long, start int"), "crowded-strings")
+    place = F.struct("doc_id", "_version", "start")
     first = strings.groupBy("content").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return strings.join(first, "content").where(place != F.col("first")).select("doc_id", "start", (F.col("start") + length).alias("stop"))
+    return strings.join(first, "content").where(place != F.col("first")).select("doc_id", "_version", "start", (F.col("start") + length).alias("stop"))
 
 
 def repeats(sizes: list[int], data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -236,8 +245,9 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
             out.append(data)
         return pa.array(out, pa.binary())
 
+    rows = with_version(docs.select(F.col("doc_id").cast("long").alias("_doc"), "text"), "_doc")
     data = F.coalesce("text", F.lit("")).cast("binary")
-    joined = join_measured(docs.select(F.col("doc_id").cast("long").alias("_doc"), data.alias("data")), marks, "_doc", "left", 32 * F.size("spans") + 40)
+    joined = join_measured(rows.select("_doc", "_version", data.alias("data")), marks, ["_doc", "_version"], "left", 32 * F.size("spans") + 48)
     removed = F.expr("coalesce(aggregate(spans, 0L, (s, x) -> s + x.stop - x.start), 0L)")
     return joined.select(
         F.col("_doc").alias("doc_id"), F.when(F.col("spans").isNull(), F.col("data")).otherwise(cut("data", "spans")).alias("kept"),
