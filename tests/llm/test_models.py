@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from twofold.llm.language_id import identify_languages, language_profiles
+from twofold.llm.language_id import identify_languages, language_profiles, page_evidence
 from twofold.llm.main_text import block_features, default_model, extract_main_text, main_text, page_blocks
 from twofold.llm.neighbours import nearest_neighbours
 from twofold.llm.page_layouts import Layout
@@ -53,6 +53,13 @@ def test_languages_follow_text_then_evidence(spark):
     assert all(0 < r.probability <= 1 for r in got.values())
 
 
+def test_rows_that_share_an_id_have_one_language_row_each(spark):
+    docs = spark.createDataFrame([(1, "kato mika", "aa", "b.aa")] * 4 + [(2, "zhru brzh", "bb", "a.bb"), (None, "kato", "aa", "c.aa")], "doc_id long, text string, lang string, source string")
+    pages = spark.createDataFrame([(7, "https://x.aa/1", "<html lang=aa>")], "page_id long, url string, html string")
+    got = identify_languages(docs, page_evidence(docs, pages), language_profiles(docs)).collect()
+    assert sorted(r.doc_id or 0 for r in got) == [0, 1, 1, 1, 1, 2]
+
+
 def test_toxicity_is_learned_from_other_texts(spark):
     rng = random.Random(6)
     word = lambda: "".join(rng.choices("abcdefghij", k=6))

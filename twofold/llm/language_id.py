@@ -130,11 +130,12 @@ def identify_languages(docs: DataFrame, evidence: DataFrame, profiles: tuple[lis
 
 
 def page_evidence(docs: DataFrame, pages: DataFrame) -> DataFrame:
-    """``declared`` and ``host`` of each document, from the page that publishes it.
+    """``declared`` and ``host`` of each ``doc_id``, from the page that publishes it.
 
     A page's address ends in the number of its document.  Of several pages the
     one with the smallest ``page_id`` counts.  A document without a page has its
-    ``source`` for a host and declares nothing.
+    ``source`` for a host and declares nothing; of several rows with one id the
+    smallest source counts.
     """
     published = pages.select(
         F.expr("try_cast(nullif(regexp_extract(url, '^[a-z]+://[^/?#]+/(?:[^?#]*/)?([0-9]+)(?:[/.?#].*)?$', 1), '') as long)").alias("doc_id"),
@@ -144,4 +145,5 @@ def page_evidence(docs: DataFrame, pages: DataFrame) -> DataFrame:
         ).alias("page"),
     )
     first = published.where("doc_id is not null").groupBy("doc_id").agg(F.min("page").alias("page"))
-    return docs.select("doc_id", "source").join(first, "doc_id", "left").select("doc_id", "page.declared", F.coalesce("page.host", "source").alias("host"))
+    sources = docs.where("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min("source").alias("source"))
+    return sources.join(first, "doc_id", "left").select("doc_id", "page.declared", F.coalesce("page.host", "source").alias("host"))
