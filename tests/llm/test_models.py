@@ -53,6 +53,16 @@ def test_languages_follow_text_then_evidence(spark):
     assert all(0 < r.probability <= 1 for r in got.values())
 
 
+def test_a_single_letter_is_decided_by_the_other_evidence(spark):
+    words = {"aa": "kato mika tomi kala", "bb": "zhru brzh uzhb rrub"}  # made-up languages
+    rows = [(i, words[lang], lang, lang) for i, lang in enumerate(["aa", "bb"] * 40)]
+    rows += [(100, "A.", None, "aa"), (101, "B", None, "bb"), (102, "1.", None, "aa"), (103, None, None, "bb")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, declared string")
+    evidence = docs.select("doc_id", "declared", F.concat(F.lit("host."), "declared").alias("host"))
+    got = {r.doc_id: (r.language, r.text_language) for r in identify_languages(docs, evidence, language_profiles(docs)).collect()}
+    assert [got[i] for i in range(100, 104)] == [("aa", "und"), ("bb", "und"), ("und", "und"), ("und", "und")]
+
+
 def test_rows_that_share_an_id_have_one_language_row_each(spark):
     docs = spark.createDataFrame([(1, "kato mika", "aa", "b.aa")] * 4 + [(2, "zhru brzh", "bb", "a.bb"), (None, "kato", "aa", "c.aa")], "doc_id long, text string, lang string, source string")
     pages = spark.createDataFrame([(7, "https://x.aa/1", "<html lang=aa>")], "page_id long, url string, html string")

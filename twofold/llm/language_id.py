@@ -68,8 +68,9 @@ def identify_languages(docs: DataFrame, evidence: DataFrame, profiles: tuple[lis
     ``host`` (where the document comes from); both may be null or missing.
     Returns ``doc_id``, ``language``, ``probability`` and ``text_language``, the
     likeliest by text alone.  A text in none of the known languages gives
-    ``und``; one without three letters in a row also gives ``und``, with
-    probability 1, whatever else is stated about it.
+    ``und``; one without letters also gives ``und``, with probability 1, whatever
+    else is stated about it.  A text too short for a run of three bytes, but
+    with a letter, is decided by the other evidence alone.
 
     The text's likelihood is multiplied by how often texts of each language
     declare what this one does, and by the shares of the languages on its host.
@@ -84,8 +85,11 @@ def identify_languages(docs: DataFrame, evidence: DataFrame, profiles: tuple[lis
             rows = []
             for text in part.column(1):
                 runs = letter_runs(text.as_py())
-                rows.append((table[:, runs].mean(axis=1) * min(len(runs), TEXT_WEIGHT)).tolist() if len(runs) else None)
-            best = pa.array([None if r is None else int(np.argmax(r)) for r in rows], pa.int32())
+                if len(runs):
+                    rows.append((table[:, runs].mean(axis=1) * min(len(runs), TEXT_WEIGHT)).tolist())
+                else:
+                    rows.append([0.0] * n if any(map(str.isalpha, text.as_py() or "")) else None)
+            best = pa.array([int(np.argmax(r)) if r and any(r) else None for r in rows], pa.int32())
             yield pa.record_batch([part.column(0), pa.array(rows, pa.list_(pa.float64())), best], ["doc_id", "text_score", "best"])
 
     code = F.lower(F.substring_index(F.trim("declared"), "-", 1))
