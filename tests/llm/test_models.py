@@ -104,5 +104,5 @@ def test_nearest_neighbours_reach_the_stated_recall(spark):
         scores = np.round(unit @ unit[i], 12)
         scores[i] = -2
         hits += len(set(np.lexsort((np.arange(1_500), -scores))[:5]) & set(got[i]))
-    assert set(got) == set(range(0, 1_500, 10)) and hits / 750 > 0.9
+    assert set(got) == set(range(0, 1_500, 10)) and hits / 750 > 0.99
     assert got[200] == [5, 201, 202, 203, 204]
