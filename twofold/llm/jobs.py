@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twofold.llm.decontamination import leaked_items
+from twofold.llm.fill_in_middle import fill_in_middle, original_text
 from twofold.llm.language_id import identify_languages, language_profiles, page_evidence
 from twofold.llm.line_dedup import apply_bitmaps, repeated_line_bitmaps
+from twofold.llm.line_quality import clean_lines
 from twofold.llm.main_text import extract_main_text
 from twofold.llm.neighbours import nearest_neighbours
 from twofold.llm.packing import pack
 from twofold.llm.repeated_bytes import remove_spans, repeated_spans
 from twofold.llm.simhash import near_duplicates
+from twofold.llm.source_terms import source_divergence
 from twofold.llm.token_counts import token_counts
 from twofold.llm.toxicity import score_toxicity
 
@@ -81,3 +84,23 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     scores = score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels").where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_line_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are still prose once lines of menus, notices and stray marks are gone."""
+    return clean_lines(_table(spark, folder, "documents")).drop("cleaned")
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut for fill-in-the-middle training, with digests of the result and of the text restored from it."""
+    cut = fill_in_middle(_table(spark, folder, "documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return cut.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        digest(F.col("output")).alias("output_sha256"), digest(original_text("output", "form")).alias("restored_sha256"),
+    )
+
+
+def source_wording(spark: SparkSession, folder: str) -> DataFrame:
+    """How far apart the sources of each language are in their wording, and the terms that set each apart."""
+    return source_divergence(_table(spark, folder, "documents"))
