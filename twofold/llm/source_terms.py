@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,67 +21,109 @@ SCALE = 1_000_000_000
 # Sources whose shares one task compares with those of as many others, for so many terms at a time.
 TILE, TERMS = 128, 4_096
 
-POSTING = "lang string, source string, block long, chunk string, n long, docs array<int>"
-
-
-def _postings(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each batch of documents: which of them hold a chunk, and how often it occurs, by language and source."""
-    for number, part in enumerate(parts):
-        found: dict[tuple, dict[bytes, list]] = defaultdict(dict)
-        for doc, (lang, source, text) in enumerate(zip(part.column(0).to_pylist(), part.column(1).to_pylist(), part.column(2))):
-            own = found[lang, source]
-            for chunk, n in Counter(text.as_py().encode("utf-8", "surrogatepass").lower().split()).items():
-                entry = own.get(chunk)
-                if entry is None:
-                    own[chunk] = [n, doc]
-                else:
-                    entry[0] += n
-                    entry.append(doc)
-        block = (TaskContext.get().partitionId() << 32) + number
-        for (lang, source), chunks in found.items():
-            entries = chunks.values()
-            docs = np.fromiter((d for e in entries for d in e[1:]), np.int32)
-            ends = np.cumsum([0, *(len(e) - 1 for e in entries)], dtype=np.int32)
-            rows = len(chunks)
-            yield pa.record_batch(
+# Text that is counted together, as one block.
+BLOCK_BYTES = 32 << 20
+POSTING = "lang string, chunk string, block long, holders int, docs array<int>, sources array<string>, counts array<int>"
+
+
+def _blocks(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in blocks of at most ``BLOCK_BYTES`` of text, or one longer text."""
+    for part in parts:
+        ends = np.cumsum(pc.binary_length(part.column("text")).to_numpy(zero_copy_only=False), dtype=np.int64)
+        first = 0
+        while first < len(ends):
+            most = (ends[first - 1] if first else 0) + BLOCK_BYTES
+            last = max(int(np.searchsorted(ends, most, side="right")), first + 1)
+            yield part.slice(first, last - first)
+            first = last
+
+
+def _postings(min_docs: int):
+    """For each block and language: the white-space chunks of its texts, how many texts hold each, and how often by source.
+
+    The texts that hold a chunk are listed, by their number in the block, only
+    if they are fewer than ``min_docs``.
+    """
+
+    def heads(*columns: np.ndarray) -> np.ndarray:
+        new = np.append(True, np.any([x[1:] != x[:-1] for x in columns], axis=0))
+        return np.flatnonzero(new[: len(columns[0])])
+
+    def counted(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, part in enumerate(_blocks(parts)):
+            lang, source = (part.column(c).dictionary_encode() for c in ("lang", "source"))
+            order = np.lexsort([x.indices.to_numpy() for x in (source, lang)])
+            langs, sources = (x.indices.to_numpy()[order] for x in (lang, source))
+            place = np.argsort(order)  # a text's number: those of one language and source follow each other
+
+            split = pc.ascii_split_whitespace(pc.ascii_lower(part.column("text")))
+            words = split.flatten().dictionary_encode()
+            text = np.repeat(place, pc.list_value_length(split).to_numpy(zero_copy_only=False))
+            pairs, times = np.unique(words.indices.to_numpy().astype(np.int64) * len(place) + text, return_counts=True)
+            word, text = np.divmod(pairs, len(place))
+
+            by_source = heads(word, langs[text], sources[text])
+            rows = heads(word[by_source], langs[text[by_source]])
+            first = by_source[rows]
+            holders = np.diff(np.append(first, len(text)))
+            listed = np.where(holders < min_docs, holders, 0)
+            lists = pa.array(np.append(rows, len(by_source)).astype(np.int32))
+            batch = pa.record_batch(
                 [
-                    pa.array([lang] * rows, pa.string()), pa.array([source] * rows, pa.string()), pa.array(np.full(rows, block, np.int64)),
-                    pa.array(list(chunks), pa.binary()).cast(pa.string()), pa.array([e[0] for e in entries], pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(docs)),
+                    lang.dictionary.take(pa.array(langs[text[first]])), words.dictionary.take(pa.array(word[first])),
+                    pa.array(np.full(len(rows), (TaskContext.get().partitionId() << 32) + number)), pa.array(holders.astype(np.int32)),
+                    pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(listed)).astype(np.int32)), pa.array(text[np.repeat(listed > 0, holders)].astype(np.int32))),
+                    pa.ListArray.from_arrays(lists, source.dictionary.take(pa.array(sources[text[by_source]]))),
+                    pa.ListArray.from_arrays(lists, pa.array((np.add.reduceat(times, by_source) if len(times) else times).astype(np.int32))),
                 ],
-                ["lang", "source", "block", "chunk", "n", "docs"],
+                ["lang", "chunk", "block", "holders", "docs", "sources", "counts"],
             )
+            yield batch.filter(pc.not_equal(batch["chunk"], ""))
 
+    return counted
 
-def term_counts(docs: DataFrame, min_docs: int = 1) -> DataFrame:
-    """``lang``, ``source``, ``term``, ``docs`` (that hold the term) and ``n`` (its occurrences).
+
+def term_counts(docs: DataFrame, min_docs: int = 10) -> DataFrame:
+    """``lang``, ``source``, ``term`` and ``n``, its occurrences there, for terms that ``min_docs`` documents of the language hold.
 
     Terms are runs of letters and of characters beyond ASCII; only A-Z are
-    lower-cased.  Terms that fewer than ``min_docs`` documents can hold may be
-    left out.  Null texts, languages and sources are empty; every row is a
+    lower-cased.  Null texts, languages and sources are empty; every row is a
     document of its own.
 
-    Whole texts are counted by white-space chunks, each batch of documents on
-    its own, so a common word costs one row for each batch and source.  Every
-    distinct chunk of the corpus is then split into terms once, and its terms
-    are joined back.  A document that holds a term in several chunks
-    (``word``, ``word.``) counts once: all of it lies in one batch.
+    Whole texts are counted by white-space chunks, one block of documents at a
+    time, so a common word costs one row for each block.  Every distinct chunk
+    of the corpus is split into terms once, and its terms are joined back.
+
+    A document may hold a term in several chunks (``word``, ``word.``).  So a
+    term has at least as many documents as its commonest chunk, and at most as
+    many as all its chunks together.  Where that does not settle it, all its
+    chunks are rare, and the documents that hold them are counted.
     """
     rows = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    postings = keep(rows.mapInArrow(_postings, POSTING), "chunk-postings")
-
-    chunks = postings.groupBy("chunk").agg(F.sum(F.size("docs")).alias("docs"))
-    split = chunks.select("chunk", "docs", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term"))
-    terms = keep(split.groupBy("chunk", "term").agg(F.count("*").alias("times"), F.first("docs").alias("docs")), "chunk-terms")
-    # No more documents can hold a term than hold its chunks.
-    possible = terms.groupBy("term").agg(F.sum("docs").alias("most")).where(F.col("most") >= min_docs).select("term")
-    terms = keep(terms.drop("docs").join(possible, "term"), "possible-terms")
-
-    joined = join_measured(postings, terms, "chunk", "inner", F.octet_length("chunk") + F.octet_length("term") + 48)
-    in_block = joined.groupBy("lang", "source", "block", "term").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("docs")))).alias("docs"), F.sum(F.col("n") * F.col("times")).alias("n")
-    )
-    return in_block.groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
+    postings = keep(rows.mapInArrow(_postings(min_docs), POSTING), "chunk-postings")
+
+    # One shuffle by chunk serves both groupings.
+    chunks = postings.select("chunk", "lang", "holders").repartition("chunk").groupBy("chunk", "lang").agg(F.sum("holders").alias("holders"))
+    chunks = chunks.groupBy("chunk").agg(F.collect_list(F.struct("lang", "holders")).alias("langs"))
+    split = chunks.select("chunk", "langs", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term"))
+    terms = keep(split.select("chunk", "term", F.inline("langs")), "chunk-terms")  # a term is there as often as the chunk has it
+
+    most = terms.groupBy("lang", "term").agg(F.sum("holders").alias("most"), (F.max("holders") >= min_docs).alias("sure"))
+    possible = keep(most.where(F.col("most") >= min_docs).drop("most"), "possible-terms")
+    text_size = lambda *names: sum((F.octet_length(c) for c in names), F.lit(48))
+    terms = keep(join_measured(terms.drop("holders"), possible, ["lang", "term"], "inner", text_size("lang", "term")), "possible-chunks")
+
+    unsure = keep(terms.where("not sure").select("lang", "chunk", "term"), "unsure-chunks")
+    holding = join_measured(postings.select("lang", "chunk", "block", "docs"), unsure, ["lang", "chunk"], "inner", text_size("lang", "chunk", "term"))
+    holding = holding.select("lang", "term", "block", F.explode("docs").alias("doc")).distinct()
+    found = holding.groupBy("lang", "term").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs).select("lang", "term")
+    found = join_measured(terms.where("not sure"), keep(found, "found-terms"), ["lang", "term"], "left_semi", text_size("lang", "term"))
+    kept = keep(terms.where("sure").unionByName(found).drop("sure"), "kept-chunks")
+
+    # The chunks with their terms are the smaller side: hashing them saves sorting all postings.
+    joined = postings.select("lang", "chunk", "sources", "counts").join(kept.hint("shuffle_hash"), ["lang", "chunk"])
+    each = joined.select("lang", "term", F.inline(F.arrays_zip("sources", "counts")))
+    return each.groupBy("lang", F.col("sources").alias("source"), "term").agg(F.sum("counts").alias("n"))
 
 
 def source_divergence(docs: DataFrame, min_docs: int = 10, top: int = 10) -> DataFrame:
@@ -103,18 +145,17 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top: int = 10) -> Dat
     """
     groups = keep(docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source"))).distinct(), "sources")
     counts = keep(term_counts(docs, min_docs), "term-counts")
-    kept = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("lang_n")).where(F.col("docs") >= min_docs).drop("docs")
-    used = keep(counts.drop("docs").join(kept, ["lang", "term"]), "kept-terms")
+    whole = keep(counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n")), "language-terms")
 
     # One small row for each source: its total, and what its language's terms come to.
-    distinct = used.groupBy("lang", "term").agg(F.first("lang_n").alias("lang_n"))
-    langs = distinct.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
-    totals = used.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    groups = groups.join(totals, ["lang", "source"], "left").join(langs, "lang", "left").fillna(0, ["total", "terms", "lang_total"])
+    langs = whole.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
+    totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    groups = groups.join(totals, ["lang", "source"], "left").join(langs.drop("lang_total"), "lang", "left").fillna(0, ["total", "terms"])
+    whole = whole.join(langs, "lang").select("lang", "term", _share("lang_n", "lang_total", "terms").alias("q"))
     groups = keep(groups.withColumn("absent", F.when(F.col("terms") > 0, _share(F.lit(0), "total", "terms")).otherwise(1)), "source-totals")
 
-    shares = used.join(groups, ["lang", "source"]).select(
-        "lang", "source", "term", _share("n", "total", "terms").alias("p"), _share("lang_n", "lang_total", "terms").alias("q"),
+    shares = counts.join(groups, ["lang", "source"]).join(whole, ["lang", "term"]).select(
+        "lang", "source", "term", _share("n", "total", "terms").alias("p"), "q",
     )
     shares = keep(shares, "term-shares")
     first = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
@@ -125,8 +166,11 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top: int = 10) -> Dat
 
 def _share(count: Column | str, total: str, terms: str) -> Column:
     """The smoothed share of ``count`` in ``total``, plus 1; exact for counts of any size."""
-    count = (F.col(count) if isinstance(count, str) else count).cast("decimal(19,0)")
-    return F.call_function("div", (count + 2) * F.lit(SCALE), F.col(total) + 2 * F.col(terms)) + 1
+    count = (F.col(count) if isinstance(count, str) else count).cast("long") + 2
+    whole = F.col(total) + 2 * F.col(terms)
+    share = lambda n: F.call_function("div", n * F.lit(SCALE), whole) + 1
+    # Integers of 64 bits hold the product for all but huge counts.
+    return F.when(count < (1 << 63) // SCALE, share(count)).otherwise(share(count.cast("decimal(20,0)")))
 
 
 def _pair_distances(groups: DataFrame, shares: DataFrame) -> DataFrame:
