@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.helpers import rows_of_spark
+from tests.helpers import duck, rows_of_spark
 from twofold.context import RunClock
+from twofold.jobs import landing as landing_jobs
 from twofold.jobs import layers as layer_jobs
 from twofold.jobs import loads, streams
 from twofold.plans import etl, layers
 from twofold.plans.audit import RunAudit
 from twofold.sinks import tables as sinks
+from twofold.sinks.database import Database, jdbc_load, read_jdbc
 
 CLOCK = RunClock.at("2026-02-09", "2026-02-09 02:42:25")
 
@@ -75,15 +79,85 @@ def test_partitioned_write_keeps_other_dates(spark, folder, scratch):
     assert dates == Counter({"2025-01-01": 5, "2026-02-09": n_raw})
 
 
-def test_jdbc_round_trip_without_credentials_in_output(spark, folder):
-    url = "jdbc:derby:memory:twofold_test;create=true"
-    back = loads.jdbc_load(spark, folder, url=url, user="app", password="made-up-secret")  # made up for the test
+@pytest.fixture()
+def database():
+    """An embedded database in this process's memory; user and password are made up for the test."""
+    return Database(f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true", "app", "made-up-secret", "org.apache.derby.iapi.jdbc.AutoloadedDriver")
+
+
+def test_jdbc_round_trip_without_credentials_in_output(spark, folder, database):
+    back = loads.jdbc_load(spark, folder, database)
     assert rows_of_spark(back) == rows_of_spark(layer_jobs.final_layer(spark, folder))
-    assert "made-up-secret" not in str(back.collect())
+    assert "made-up-secret" not in f"{back.collect()}{database}" and database.url not in repr(database)
     final = layer_jobs.final_layer(spark, folder)
-    n = sinks.jdbc_load(final, url, "APPENDED", mode="append", driver=loads.JDBC_DRIVER)
-    assert sinks.jdbc_load(final, url, "APPENDED", mode="append", driver=loads.JDBC_DRIVER) == n
-    assert sinks.read_jdbc(spark, url, "APPENDED", driver=loads.JDBC_DRIVER).count() == 2 * n
+    n = jdbc_load(final, database, "APPENDED", mode="append")
+    assert jdbc_load(final, database, "APPENDED", mode="append") == n
+    back = read_jdbc(spark, database, "APPENDED", "USER_ID")
+    assert rows_of_spark(back) == Counter({k: 2 * v for k, v in rows_of_spark(final).items()})
+    assert back.rdd.getNumPartitions() > 1
+    assert not database.has_table(spark, "APPENDED_LOADING")
+
+
+def test_rows_that_a_lost_task_had_committed_count_once(spark, database, monkeypatch):
+    rows = spark.range(100).select("id", F.lit("same").alias("name")).union(spark.range(3).select("id", F.lit("same")))
+    write = DataFrameWriter.jdbc
+
+    def twice(self, url, table, mode=None, properties=None):
+        """As if a task had committed its rows, was lost, and ran again."""
+        write(self, url, table, mode, properties)
+        if table.endswith("_LOADING"):
+            write(self, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", twice)
+    assert jdbc_load(rows, database, "ONCE") == 103
+    assert rows_of_spark(read_jdbc(spark, database, "ONCE")) == rows_of_spark(rows)
+
+
+def test_a_failed_database_load_leaves_the_old_rows(spark, database):
+    jdbc_load(spark.range(5), database, "KEPT")
+    bad = spark.range(50).select(F.when(F.col("id") == 49, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).cast("bigint").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        jdbc_load(bad, database, "KEPT")
+    with pytest.raises(Exception):  # the target lacks the column: the transaction is undone
+        jdbc_load(spark.range(2).withColumn("extra", F.lit(1)), database, "KEPT")
+    assert rows_of_spark(read_jdbc(spark, database, "KEPT")) == rows_of_spark(spark.range(5))
+
+
+def write_landing_files(folder, scratch):
+    """The landing tables as files, written by plain Python."""
+    con = duck(folder)
+    for path, text in con.execute("select path, string_agg(line || chr(10), '' order by line_no) from csv_lines group by path").fetchall():
+        os.makedirs(os.path.dirname(f"{scratch}/{path}"), exist_ok=True)
+        with open(f"{scratch}/{path}", "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    for path, content in con.execute("select path, content from workbooks").fetchall():
+        os.makedirs(os.path.dirname(f"{scratch}/{path}"), exist_ok=True)
+        with open(f"{scratch}/{path}", "wb") as f:
+            f.write(content)
+
+
+def test_files_load_into_a_database_as_the_tables_do(spark, folder, scratch, database):
+    write_landing_files(folder, scratch)
+    audit = RunAudit(spark, secrets=database.secrets)
+    for _ in range(2):  # a rerun leaves one copy
+        rows = loads.files_to_database_load(spark, scratch, database, CLOCK, audit=audit)
+    final = loads.etl_end_to_end(spark, folder)
+    assert rows_of_spark(rows.where("layer = 'FINAL'"), final.columns) == rows_of_spark(final)
+    assert rows.where("layer = 'RAW'").count() == landing_jobs.csv_scan(spark, folder).count() + landing_jobs.excel_scan(spark, folder).count()
+    assert [r[1] for r in audit.records[:5]] == ["extract", "raw", "final", "load_raw", "load_final"]
+
+
+def test_a_missing_input_fails_before_any_write_and_shows_no_secret(spark, folder, scratch, database):
+    write_landing_files(folder, scratch)
+    audit = RunAudit(spark, secrets=database.secrets)
+    only_csv = os.path.join(scratch, "landing", "partner_a")
+    with pytest.raises(FileNotFoundError, match="xlsx"):
+        loads.files_to_database_load(spark, only_csv, database, CLOCK, audit=audit)
+    assert not database.has_table(spark, "RAW_USERS")
+    with pytest.raises(ValueError):
+        with audit.stage("load"):
+            raise ValueError(f"cannot reach {database.url} with made-up-secret")
+    assert audit.records[-1][4] == "ValueError: cannot reach *** with ***"
 
 
 def test_upsert_is_idempotent(spark, folder, scratch):

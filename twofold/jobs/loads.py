@@ -12,11 +12,13 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twofold.context import PINNED_CLOCK, cut_lineage, workspace
+from twofold.context import PINNED_CLOCK, RunClock, workspace
 from twofold.operators.rows import conform_to_schema
 from twofold.plans import etl, layers, targets as target_plans
 from twofold.plans.audit import RunAudit
+from twofold.sinks import database as database_sink
 from twofold.sinks import tables as sinks
+from twofold.sinks.database import Database
 from twofold.sources.tables import A_ORDER, B_ORDER, read_table, source_a, source_b
 
 DATABASE = "twofold"
@@ -86,20 +88,27 @@ def partitioned_raw_write(spark: SparkSession, folder: str) -> DataFrame:
     return back.select(*layers.RAW_COLUMNS, "SOURCE", F.col("LOAD_DATE").cast("date").alias("LOAD_DATE"))
 
 
-# Embedded, in-process database (no server, no port) used by the JDBC job.
-JDBC_URL = "jdbc:derby:memory:twofold;create=true"
-JDBC_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+def jdbc_load(spark: SparkSession, folder: str, database: Database, table: str = "FINAL_USERS") -> DataFrame:
+    """FINAL written to a database table in batches (replace mode), read back from the database."""
+    _, final = _layers(spark, folder)
+    database_sink.jdbc_load(conform_to_schema(final, layers.FINAL_SCHEMA), database, table)
+    return conform_to_schema(database_sink.read_jdbc(spark, database, table, "USER_ID"), layers.FINAL_SCHEMA)
 
 
-def jdbc_load(spark: SparkSession, folder: str, url: str = JDBC_URL, user: str | None = None,
-              password: str | None = None) -> DataFrame:
-    """FINAL written to a JDBC table in batches (replace mode), read back from the database."""
-    _, final = _layers(spark, folder)
-    table = "FINAL_USERS"
-    sinks.jdbc_load(conform_to_schema(final, layers.FINAL_SCHEMA), url, table, mode="overwrite",
-                    user=user, password=password, driver=JDBC_DRIVER, num_partitions=4)
-    back = sinks.read_jdbc(spark, url, table, user=user, password=password, driver=JDBC_DRIVER)
-    return conform_to_schema(back, layers.FINAL_SCHEMA)
+def files_to_database_load(spark: SparkSession, folder: str, database: Database, clock: RunClock | None = None,
+                           raw: str = "RAW_USERS", final: str = "FINAL_USERS", audit: RunAudit | None = None) -> DataFrame:
+    """RAW and FINAL of a folder of CSV exports and workbooks, loaded into a database and read back from there.
+
+    Column ``layer`` tells the tables apart; FINAL has no CITY and COUNTRY.
+    """
+    audit = audit or RunAudit(spark, secrets=database.secrets)
+    etl.load_folder(spark, folder, etl.DatabaseTargets(database, raw, final), clock=clock, audit=audit)
+    tables = [
+        conform_to_schema(database_sink.read_jdbc(spark, database, name, "USER_ID"), layers.RAW_SCHEMA)
+        .select(F.lit(layer).alias("layer"), "USER_ID", "NAME", "GENDER", "DOB", "CITY", "EMAIL", "COUNTRY", "AGE", "LOAD_TIMESTAMP")
+        for layer, name in (("RAW", raw), ("FINAL", final))
+    ]
+    return tables[0].unionByName(tables[1])
 
 
 def final_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,12 +122,11 @@ def final_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_into(spark: SparkSession, new: DataFrame, name: str, path: str) -> int:
-    """Upsert ``new`` into table ``name`` by USER_ID, in place and idempotently.
+    """Upsert ``new`` into table ``name`` by USER_ID, idempotently.
 
-    The merged rows are checkpointed in the shared folder first: the table
-    is then overwritten from the checkpoint, never from itself.
+    The table keeps its old rows until all merged ones are written.
     """
-    merged = cut_lineage(target_plans.upsert_by_key(conform_to_schema(new, layers.FINAL_SCHEMA), spark.table(name)))
+    merged = target_plans.upsert_by_key(conform_to_schema(new, layers.FINAL_SCHEMA), spark.table(name))
     return sinks.replace_load(merged, name, layers.FINAL_SCHEMA, path)
 
 

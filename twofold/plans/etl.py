@@ -7,8 +7,9 @@ error leaves the targets untouched), then loads RAW first and FINAL second,
 recording every stage in the audit.
 
 The parsed landing lines and decoded workbooks are persisted for the run:
-both layers and the quarantine read them, so each file is parsed once.  FINAL is persisted too, so counting it and
-writing it share one join.  Both are released when the run ends.
+both layers and the quarantine read them, so each file is parsed once.  Both
+layers are persisted too, so counting and writing share one computation.  All
+are released when the run ends.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from twofold.operators.rows import conform_to_schema
 from twofold.plans import layers
 from twofold.plans.audit import RunAudit
 from twofold.sinks import tables as sinks
+from twofold.sinks.database import Database, jdbc_load
 from twofold.sources import landing, workbooks
 from twofold.sources.tables import spread
 
@@ -45,6 +47,32 @@ class Targets:
     workbook_quarantine: str | None = None
     workbook_quarantine_path: str | None = None
 
+    def missing(self, spark: SparkSession) -> list[str]:
+        stored = ((self.raw, self.raw_path), (self.final, self.final_path))
+        return [name for name, path in stored if not sinks.attach_table(spark, name, path)]
+
+    def load(self, layer: str, rows: DataFrame, mode: str) -> int:
+        """Put the rows of layer ``raw`` or ``final`` into its table; returns how many."""
+        name, path = (self.raw, self.raw_path) if layer == "raw" else (self.final, self.final_path)
+        return sinks.replace_load(rows, name, rows.schema, path) if mode == "replace" else sinks.append_load(rows, name)
+
+
+@dataclass(frozen=True)
+class DatabaseTargets:
+    """Target tables in a relational database; lines and files that cannot be read are only counted."""
+
+    database: Database
+    raw: str
+    final: str
+    csv_quarantine: None = None
+    workbook_quarantine: None = None
+
+    def missing(self, spark: SparkSession) -> list[str]:
+        return [name for name in (self.raw, self.final) if not self.database.has_table(spark, name)]
+
+    def load(self, layer: str, rows: DataFrame, mode: str) -> int:
+        return jdbc_load(rows, self.database, self.raw if layer == "raw" else self.final, mode)
+
 
 @dataclass
 class RunResult:
@@ -91,7 +119,18 @@ def read_landing(spark: SparkSession, source: DataFrame | str, schema: StructTyp
     return spread(spark.read.schema(schema).parquet(source))
 
 
-def run_load(spark: SparkSession, csv_lines: DataFrame | str, workbook_files: DataFrame | str, targets: Targets,
+def present_columns(a: DataFrame, b: DataFrame, in_a: set[str], in_b: set[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sources without the columns that only the other one really has.
+
+    The scans fill columns that no file of a source has with nulls.  A NAME that
+    neither source has is an error.
+    """
+    if "NAME" not in in_a | in_b:
+        raise ValueError("no source has a NAME column")
+    return a.drop(*(in_b - in_a - {"USER_ID"})), b.drop(*(in_a - in_b - {"USER_ID"}))
+
+
+def run_load(spark: SparkSession, csv_lines: DataFrame | str, workbook_files: DataFrame | str, targets: Targets | DatabaseTargets,
              clock: RunClock | None = None, mode: str = "replace", name_policy: str = "coalesce",
              date_formats: tuple[str, ...] | None = None, audit: RunAudit | None = None,
              before_stage: Callable[[str], None] | None = None) -> RunResult:
@@ -106,7 +145,6 @@ def run_load(spark: SparkSession, csv_lines: DataFrame | str, workbook_files: Da
     missing input is recorded as a failed extract).  ``before_stage`` is
     called with each stage name before it starts.
     """
-    clock = clock or RunClock.now()
     audit = audit or RunAudit(spark)
     hook = before_stage or (lambda name: None)
     persisted: list[DataFrame] = []
@@ -115,19 +153,10 @@ def run_load(spark: SparkSession, csv_lines: DataFrame | str, workbook_files: Da
             hook("extract")
             csv_lines = read_landing(spark, csv_lines, CSV_LINES_SCHEMA)
             workbook_files = read_landing(spark, workbook_files, WORKBOOKS_SCHEMA)
-            if mode not in ("replace", "append"):
-                raise ValueError(f"unknown mode {mode!r}")
-            stored = ((targets.raw, targets.raw_path), (targets.final, targets.final_path))
-            missing = [name for name, path in stored if mode == "append" and not sinks.attach_table(spark, name, path)]
-            if missing:
-                raise ValueError(f"target tables missing: {missing}")
+            _check_mode(spark, targets, mode)
             a, b, bad_lines, bad_books, kept = scan_sources(csv_lines, workbook_files, persist=True)
             persisted.extend(kept)
-            in_a = "NAME" in landing.file_columns(csv_lines)
-            if not in_a and "NAME" not in workbooks.workbook_columns(kept[1]):
-                raise ValueError("no source has a NAME column")
-            if not in_a:
-                name_policy = "coalesce"  # source A has no column to prefer
+            a, b = present_columns(a, b, landing.file_columns(csv_lines), workbooks.workbook_columns(kept[1]))
             if targets.csv_quarantine:
                 sinks.replace_load(bad_lines, targets.csv_quarantine, bad_lines.schema, targets.csv_quarantine_path)
             if targets.workbook_quarantine:
@@ -135,35 +164,67 @@ def run_load(spark: SparkSession, csv_lines: DataFrame | str, workbook_files: Da
                                    targets.workbook_quarantine_path)
             st.rows = a.count() + b.count()
             st.message = "landing rows scanned"
-        formats = date_formats
-        with audit.stage("raw") as st:
-            hook("raw")
-            raw = layers.raw_layer(a, b, clock, a_order=A_ORDER, b_order=B_ORDER, date_formats=formats)
-            raw = conform_to_schema(raw, layers.RAW_SCHEMA)
-            st.rows = raw.count()
-        with audit.stage("final") as st:
-            hook("final")
-            final = layers.final_layer(a, b, clock, a_order=A_ORDER, b_order=B_ORDER, date_formats=formats,
-                                       name_policy=name_policy)
-            final = conform_to_schema(final, layers.FINAL_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
-            persisted.append(final)
-            st.rows = final.count()
-        with audit.stage("load_raw") as st:
-            hook("load_raw")
-            if mode == "replace":
-                st.rows = sinks.replace_load(raw, targets.raw, layers.RAW_SCHEMA, targets.raw_path)
-            else:
-                st.rows = sinks.append_load(raw, targets.raw)
-            raw_rows = st.rows
-        with audit.stage("load_final") as st:
-            hook("load_final")
-            if mode == "replace":
-                st.rows = sinks.replace_load(final, targets.final, layers.FINAL_SCHEMA, targets.final_path)
-            else:
-                st.rows = sinks.append_load(final, targets.final)
-            final_rows = st.rows
+        return load_sources(spark, a, b, targets, clock, mode, name_policy, date_formats, audit, before_stage)
     finally:
         for df in persisted:
             df.unpersist()
-    return RunResult(audit.run_id, raw_rows, final_rows, audit.frame(), final)
 
+
+def _check_mode(spark: SparkSession, targets: Targets | DatabaseTargets, mode: str) -> None:
+    if mode not in ("replace", "append"):
+        raise ValueError(f"unknown mode {mode!r}")
+    missing = targets.missing(spark) if mode == "append" else []
+    if missing:
+        raise ValueError(f"target tables missing: {missing}")
+
+
+def load_sources(spark: SparkSession, a: DataFrame, b: DataFrame, targets: Targets | DatabaseTargets, clock: RunClock | None = None,
+                 mode: str = "replace", name_policy: str = "coalesce", date_formats: tuple[str, ...] | None = None,
+                 audit: RunAudit | None = None, before_stage: Callable[[str], None] | None = None) -> RunResult:
+    """Build RAW and FINAL from two scanned sources and load them, RAW first.
+
+    ``a`` and ``b`` have USER_ID, the fields that the source really has, and the
+    row's place (``PATH`` and ``LINE_NO`` or ``ROW_NO``).  Each FINAL field comes
+    from the source or sources that have it; a NAME or EMAIL that neither has
+    is an error.  Both layers are complete before the first write, so an error
+    until then leaves both targets as they were.
+    """
+    clock = clock or RunClock.now()
+    audit = audit or RunAudit(spark)
+    hook = before_stage or (lambda name: None)
+    _check_mode(spark, targets, mode)
+    built: dict[str, DataFrame] = {}
+    loaded: dict[str, int] = {}
+    try:
+        for layer, schema in (("raw", layers.RAW_SCHEMA), ("final", layers.FINAL_SCHEMA)):
+            with audit.stage(layer) as st:
+                hook(layer)
+                options = {"name_policy": name_policy} if layer == "final" else {}
+                build = layers.final_layer if layer == "final" else layers.raw_layer
+                rows = build(a, b, clock, a_order=A_ORDER, b_order=B_ORDER, date_formats=date_formats, **options)
+                built[layer] = conform_to_schema(rows, schema).persist(StorageLevel.MEMORY_AND_DISK)
+                st.rows = built[layer].count()
+        for layer, rows in built.items():
+            with audit.stage(f"load_{layer}") as st:
+                hook(f"load_{layer}")
+                st.rows = loaded[layer] = targets.load(layer, rows, mode)
+    finally:
+        for df in built.values():
+            df.unpersist()
+    return RunResult(audit.run_id, loaded["raw"], loaded["final"], audit.frame(), built["final"])
+
+
+def load_folder(spark: SparkSession, folder: str, targets: Targets | DatabaseTargets, csv_pattern: str = "*.csv",
+                workbook_pattern: str = "*.xlsx", **options) -> RunResult:
+    """As :func:`run_load`, from a folder of CSV exports and workbooks, searched with its subfolders.
+
+    A folder without either kind of file fails in the extract stage, before any write.
+    """
+    csv_lines = landing.read_landing_files(spark, folder, csv_pattern)
+    books = workbooks.read_workbook_files(spark, folder, workbook_pattern)
+    audit = options.pop("audit", None) or RunAudit(spark)
+    missing = [pattern for pattern, files in ((csv_pattern, csv_lines), (workbook_pattern, books)) if files.select("path").isEmpty()]
+    if missing:
+        with audit.stage("extract"):
+            raise FileNotFoundError(f"no {' and no '.join(missing)} files in the input folder")
+    return run_load(spark, csv_lines, books, targets, audit=audit, **options)

@@ -1,9 +1,15 @@
-"""Loading layers into targets: replace, append, partitioned folders and JDBC.
+"""Loading layers into targets: replace, append and partitioned folders.
 
 Every write goes through :func:`observed_write`, which counts the rows as
 they are written (``DataFrame.observe``), so reporting a load never needs a
 second pass over the data.  Rows are conformed to the target schema by name
 before anything is written.
+
+A replaced table has two folders, ``<path>.a`` and ``<path>.b``.  New rows go to
+the one not in use; when all are written, a row in ``<path>.versions`` makes
+that folder the current one and the catalog is pointed to it.  A run that dies
+before that leaves the old rows as they are, and the next run writes over what
+it left.  One writer at a time may replace a table.
 """
 
 from __future__ import annotations
@@ -11,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,6 +41,11 @@ def attach_table(spark: SparkSession, name: str, path: str | None) -> bool:
     A new session's catalog may not know a table whose files are still in
     storage; it is then taken over as it is, never overwritten.
     """
+    if path:
+        version = current_version(spark, path)
+        if version:
+            point_to(spark, name, f"{path}.{version.slot}")
+            return True
     if table_exists(spark, name) or not path:
         return table_exists(spark, name)
     try:
@@ -56,31 +67,67 @@ def ensure_database(spark: SparkSession, table: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
 
 
-def _writer(df: DataFrame, mode: str, path: str | None, partition_by: list[str] | None = None):
-    w = df.write.mode(mode).format("parquet")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    if path:
-        w = w.option("path", path)
-    return w
+VERSION_SCHEMA = "version bigint, slot string, row_count bigint, written_at timestamp"
+
+
+def current_version(spark: SparkSession, path: str) -> Row | None:
+    """The last completed replacement of the table at ``path``, or nothing."""
+    try:
+        versions = spark.read.schema(VERSION_SCHEMA).parquet(f"{path}.versions")
+    except AnalysisException:  # never replaced
+        return None
+    return versions.orderBy(F.desc("version")).first()
+
+
+def default_path(spark: SparkSession, name: str) -> str:
+    """Where the table's database keeps it."""
+    database, table = name.rsplit(".", 1) if "." in name else (spark.catalog.currentDatabase(), name)
+    return f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{table}"
+
+
+def point_to(spark: SparkSession, name: str, location: str) -> None:
+    """Make catalog table ``name`` read the Parquet folder ``location``."""
+    ensure_database(spark, name)
+    if table_exists(spark, name):
+        rows = spark.read.parquet(location)
+        if spark.table(name).schema == rows.schema:
+            quoted = location.replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{quoted}'")
+            return
+        spark.sql(f"DROP TABLE {name}")  # other columns need a new entry
+    spark.catalog.createTable(name, path=location, source="parquet")
 
 
 def create_or_replace_table(spark: SparkSession, name: str, schema: StructType, path: str | None = None) -> None:
-    """Leave an empty table ``name`` with ``schema``, discarding any old one.
+    """Leave an empty table ``name`` with ``schema``, discarding any old rows.
 
-    With ``path`` the table's files live there (an external table), which
-    also lets a new session take over a folder an earlier one wrote.
+    ``path`` says where the table's files live; a new session can take over a
+    table that an earlier one wrote there.
     """
-    ensure_database(spark, name)
-    _writer(spark.createDataFrame([], schema), "overwrite", path).saveAsTable(name)
+    replace_load(spark.createDataFrame([], schema), name, schema, path)
 
 
 def replace_load(df: DataFrame, name: str, schema: StructType, path: str | None = None) -> int:
-    """Full refresh: the table afterwards holds exactly ``df``'s rows.  Returns rows written."""
+    """Full refresh: the table afterwards holds exactly ``df``'s rows.  Returns rows written.
+
+    The table stays readable with its old rows until all new ones are written,
+    so ``df`` may read the table itself.  The old files stay until the next
+    replacement writes over them.
+    """
     spark = df.sparkSession
     ensure_database(spark, name)
+    path = (path or default_path(spark, name)).rstrip("/")
     rows = conform_to_schema(df, schema)
-    return observed_write(rows, lambda d: _writer(d, "overwrite", path).saveAsTable(name))
+    attach_table(spark, name, path)  # an earlier run may have died before it told the catalog
+    last = current_version(spark, path)
+    version, slot = (last.version + 1, "b" if last.slot == "a" else "a") if last else (1, "a")
+    written = observed_write(rows, lambda d: d.write.mode("overwrite").parquet(f"{path}.{slot}"))
+    entry = spark.range(1, numPartitions=1).select(
+        F.lit(version).cast("bigint").alias("version"), F.lit(slot).alias("slot"), F.lit(written).cast("bigint").alias("row_count"),
+        F.current_timestamp().alias("written_at"))
+    entry.write.mode("append").parquet(f"{path}.versions")
+    point_to(spark, name, f"{path}.{slot}")
+    return written
 
 
 def append_load(df: DataFrame, name: str) -> int:
@@ -102,58 +149,3 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> int:
     partitions this write contains (dynamic partition overwrite)."""
     return observed_write(df, lambda d: d.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                           .partitionBy(*partition_by).parquet(path))
-
-
-def jdbc_load(df: DataFrame, url: str, table: str, mode: str = "overwrite", user: str | None = None,
-              password: str | None = None, driver: str | None = None, batchsize: int = 10_000,
-              num_partitions: int | None = None, extra: dict[str, str] | None = None,
-              verify: bool = True) -> int:
-    """Write ``df`` to a JDBC table in batches, each task in its own transaction.
-
-    ``mode`` is ``overwrite`` (replace the table's rows) or ``append``.
-    ``num_partitions`` caps concurrent connections.  Credentials go to the
-    driver connection only; they are never part of a returned value or log.
-    With ``verify`` the table's row count is compared with the rows written
-    (for appends, with its growth), so rows doubled by a retried task are
-    reported as an error instead of passing silently.  Returns the rows written.
-    """
-    props = {"batchsize": str(batchsize), **(extra or {})}
-    if user is not None:
-        props["user"] = user
-    if password is not None:
-        props["password"] = password
-    if driver:
-        props["driver"] = driver
-    if mode == "overwrite":
-        props.setdefault("truncate", "true")
-    # Deal the rows out anew: fewer connections must not slow the plan before them.
-    out = df.repartition(num_partitions) if num_partitions else df
-    spark = df.sparkSession
-
-    def stored() -> int:
-        try:
-            return spark.read.jdbc(url, table, properties=props).count()
-        except Exception:
-            return 0
-    before = stored() if verify and mode == "append" else 0
-
-    def write(d: DataFrame) -> None:
-        d.write.mode(mode).jdbc(url, table, properties=props)
-    written = observed_write(out, write)
-    if verify:
-        grown = stored() - before
-        if grown != written:
-            raise RuntimeError(f"JDBC table {table} gained {grown} rows while {written} were written")
-    return written
-
-
-def read_jdbc(spark: SparkSession, url: str, table: str, user: str | None = None, password: str | None = None,
-              driver: str | None = None) -> DataFrame:
-    props = {}
-    if user is not None:
-        props["user"] = user
-    if password is not None:
-        props["password"] = password
-    if driver:
-        props["driver"] = driver
-    return spark.read.jdbc(url, table, properties=props)
