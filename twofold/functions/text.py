@@ -77,7 +77,7 @@ def standardize_gender(c: Column | str) -> Column:
 
 def email_key(c: Column | str) -> Column:
     """E-mail comparison key: edge white space removed, lower-cased; missing gives null."""
-    k = F.lower(strip_edges(null_tokens(c)))
+    k = F.lower(null_tokens(strip_edges(c)))
     return F.when(k != "", k)
 
 
@@ -86,9 +86,22 @@ def _casefold_nfc(s: pd.Series) -> pd.Series:
     return s.str.normalize("NFC").str.casefold()
 
 
+def _folded(text: Column) -> Column:
+    k = F.regexp_replace(strip_edges(_casefold_nfc(text)), INNER_SPACE, " ")
+    return F.when(k != "", k)
+
+
 def name_key(c: Column | str) -> Column:
     """Name comparison key: Unicode NFC and case folding, trimmed, inner runs of
     white space collapsed to one space.  Null, token and empty names give null."""
-    folded = _casefold_nfc(null_tokens(c))
-    k = F.regexp_replace(strip_edges(folded), INNER_SPACE, " ")
-    return F.when(k != "", k)
+    return _folded(null_tokens(strip_edges(c)))
+
+
+def name_words(c: Column | str) -> Column:
+    """The words of a name's key in alphabetical order, joined by spaces.
+
+    Commas separate words, so ``Last, First`` equals ``First Last``.  Null, token
+    and names without words give null.
+    """
+    words = _folded(F.replace(null_tokens(strip_edges(c)), F.lit(","), F.lit(" ")))
+    return F.array_join(F.array_sort(F.split(words, " ")), " ")

@@ -136,9 +136,7 @@ def final_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
     current = target_plans.current_final(read_table(spark, folder, "final_users_current"))
     history = target_plans.scd2_history(final, current, PINNED_CLOCK.load_ts)
     name, path = target(spark, "final_history")
-    sinks.ensure_database(spark, name)
-    sinks.observed_write(history, lambda d: d.write.mode("overwrite").format("parquet")
-                         .option("path", path).saveAsTable(name))
+    sinks.replace_load(history, name, history.schema, path)
     return spark.table(name)
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twofold.context import PINNED_CLOCK
+from twofold.operators.headers import normalize_headers
 from twofold.operators.rows import filter_eligible
-from twofold.plans import analytics, approx, eligibility, identity, keys, layers, models, profiles, runlog, targets
+from twofold.plans import analytics, approx, eligibility, identity, keys, layers, matching, models, profiles, runlog, targets
 from twofold.sources.tables import A_ORDER, B_ORDER, partner_a, partner_b, read_table, source_a, source_b
 
 
@@ -246,3 +247,19 @@ def gender_from_name_model(spark, folder):
     """Gender predicted from given names, trained on coded names with a held-out fifth."""
     return models.gender_from_name_model(*_ab(spark, folder))
 
+
+
+def recover_lost_users(spark, folder):
+    """The partner B user behind partner A lines whose id is missing, unknown or shared."""
+    return matching.recover_lost_users(partner_a(spark, folder), partner_b(spark, folder))
+
+
+def match_as_known(spark, folder):
+    """The partner B record that was at hand when each partner A line was extracted."""
+    return matching.match_as_known(partner_a(spark, folder), partner_b(spark, folder))
+
+
+def user_attribute_history(spark, folder):
+    """When each partner's record of a user changed in name, gender or birth date."""
+    updates = normalize_headers(read_table(spark, folder, "partner_updates"))
+    return matching.attribute_history(matching.all_records(partner_a(spark, folder), partner_b(spark, folder), updates))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twofold.context import PINNED_CLOCK, ensure_checkpoint_dir, workspace
 from twofold.jobs.loads import DATABASE
+from twofold.plans import catch_up
 from twofold.sources.tables import read_table
 from twofold.streaming import landing as incremental
 from twofold.streaming import streams
@@ -90,3 +91,16 @@ def incremental_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
     csv_lines, books = read_table(spark, folder, "csv_lines"), read_table(spark, folder, "workbooks")
     incremental.ingest_all(spark, csv_lines, books, tables, files_per_run=8)
     return incremental.staged_rows(spark, tables)
+
+
+def landing_catch_up_load(spark: SparkSession, folder: str, max_runs: int | None = None) -> DataFrame:
+    """New landing files loaded month by month into the targets that earlier sessions left; the run log read back."""
+    ensure_checkpoint_dir(spark)
+    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12] + f"_v{STATE_VERSION}"
+    prefix = f"{DATABASE}.catch_up_{tag}"
+    staged = incremental.IngestTables(staging=f"{prefix}_staging", log=f"{prefix}_files", csv_quarantine=f"{prefix}_csv_quarantine",
+                                      workbook_quarantine=f"{prefix}_workbook_quarantine", folder=workspace(spark, "catch-up", tag))
+    tables = catch_up.CatchUpTables(raw=f"{prefix}_raw", final=f"{prefix}_final", runs=f"{prefix}_runs", ingest=staged)
+    csv_lines, books = read_table(spark, folder, "csv_lines"), read_table(spark, folder, "workbooks")
+    catch_up.catch_up(spark, csv_lines, books, tables, PINNED_CLOCK, max_runs)
+    return spark.table(tables.runs).drop("batch_id")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from twofold.context import cut_lineage
+from twofold.plans.runlog import utc_day
 from twofold.sinks.tables import attach_table, ensure_database
 from twofold.sources import landing, workbooks
 
@@ -41,7 +42,7 @@ class IngestTables:
         return f"{self.folder}/{name.rsplit('.', 1)[-1]}" if self.folder else None
 
 
-def _write_batch(df: DataFrame, table: str, path: str | None) -> None:
+def write_batch(df: DataFrame, table: str, path: str | None) -> None:
     """Replace this batch's partition of ``table`` (creating the table on first use)."""
     spark = df.sparkSession
     if attach_table(spark, table, path):
@@ -57,15 +58,18 @@ def _write_batch(df: DataFrame, table: str, path: str | None) -> None:
 
 def landing_files(csv_lines: DataFrame, workbook_files: DataFrame) -> DataFrame:
     """One row per landing file: path, kind and modification time."""
-    csv = csv_lines.groupBy("path").agg(F.max("modification_time").alias("modification_time")) \
+    csv = csv_lines.groupBy("path").agg(F.min("modification_time").alias("modification_time")) \
         .withColumn("kind", F.lit("csv"))
     books = workbook_files.select("path", "modification_time").withColumn("kind", F.lit("workbook"))
     return csv.unionByName(books)
 
 
 def ingest_once(spark: SparkSession, csv_lines: DataFrame, workbook_files: DataFrame, tables: IngestTables,
-                max_files: int | None = None) -> int:
-    """Stage the pending files (at most ``max_files``, oldest first); returns files ingested."""
+                max_files: int | None = None, by_month: bool = False) -> int:
+    """Stage the pending files (at most ``max_files``, oldest first); returns files ingested.
+
+    With ``by_month`` only those of the earliest UTC month are taken.
+    """
     files = landing_files(csv_lines, workbook_files)
     if attach_table(spark, tables.log, tables.path(tables.log)):
         log = spark.table(tables.log)
@@ -75,6 +79,9 @@ def ingest_once(spark: SparkSession, csv_lines: DataFrame, workbook_files: DataF
         done = spark.createDataFrame([], "path string")
         batch_id = 1
     pending = files.join(done, "path", "left_anti")
+    if by_month:
+        month = F.trunc(utc_day(F.col("modification_time")), "month")
+        pending = pending.where(month == pending.agg(F.min(month)).scalar())
     if max_files is not None:
         # The oldest files form this run's batch; the rest wait for the next run.
         pending = pending.orderBy("modification_time", "path").limit(max_files)
@@ -93,12 +100,12 @@ def ingest_once(spark: SparkSession, csv_lines: DataFrame, workbook_files: DataF
         F.lit("B").alias("source"), "path", F.col("row_no").alias("line_no"), "USER_ID", "NAME", "GENDER",
         "DOB", F.lit(None).cast("string").alias("CITY"), "EMAIL", "COUNTRY")
     tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-    _write_batch(a.unionByName(b).select(*STAGING_COLUMNS, tag), tables.staging, tables.path(tables.staging))
-    _write_batch(landing.csv_quarantine(line_rows).select("*", tag), tables.csv_quarantine,
+    write_batch(a.unionByName(b).select(*STAGING_COLUMNS, tag), tables.staging, tables.path(tables.staging))
+    write_batch(landing.csv_quarantine(line_rows).select("*", tag), tables.csv_quarantine,
                  tables.path(tables.csv_quarantine))
-    _write_batch(workbooks.bad_workbooks(decoded, books).select("*", tag), tables.workbook_quarantine,
+    write_batch(workbooks.bad_workbooks(decoded, books).select("*", tag), tables.workbook_quarantine,
                  tables.path(tables.workbook_quarantine))
-    _write_batch(pending.select("path", "kind", "modification_time", "batch_id"), tables.log, tables.path(tables.log))
+    write_batch(pending.select("path", "kind", "modification_time", "batch_id"), tables.log, tables.path(tables.log))
     return n_files
 
 
