@@ -78,7 +78,7 @@ def test_a_stopped_replacement_leaves_the_old_rows(spark):
     assert sinks.attach_table(spark, name, path) and rows_of_spark(spark.table(name)) == rows_of_spark(new)
     # A table may be replaced by what is read from itself.
     sinks.replace_load(spark.table(name).where("id < 110"), name, old.schema, path)
-    assert spark.table(name).count() == 10 and before.schema == old.schema
+    assert spark.table(name).count() == 10 and before.count() == 20
 
 
 def test_an_empty_replacement_discards_old_rows_and_columns(spark):

@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from twofold.context import cut_lineage
 from twofold.plans.runlog import utc_day
-from twofold.sinks.tables import attach_table, ensure_database
+from twofold.sinks.tables import attach_table, default_path, ensure_database, write_partitioned
 from twofold.sources import landing, workbooks
 
 STAGING_COLUMNS = ["source", "path", "line_no", "USER_ID", "NAME", "GENDER", "DOB", "CITY", "EMAIL", "COUNTRY"]
@@ -47,7 +47,9 @@ def write_batch(df: DataFrame, table: str, path: str | None) -> None:
     spark = df.sparkSession
     if attach_table(spark, table, path):
         cols = spark.table(table).columns
-        df.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+        # By path: a write by table name would replace the other batches too.
+        write_partitioned(df.select(*cols), path or default_path(spark, table), ["batch_id"])
+        spark.catalog.recoverPartitions(table)
     else:
         ensure_database(spark, table)
         w = df.write.mode("overwrite").format("parquet").partitionBy("batch_id")
