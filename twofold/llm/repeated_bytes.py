@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,8 @@ from twofold.llm.suffix_array import common_prefixes, suffix_array
 # Bytes of an anchor, by which equal strings find each other; a multiple of 8.
 # Longer ones seldom recur by chance, shorter ones cut a text into fewer segments.
 GRAM = 24
+# Bits of the filter that says which anchors may recur; every executor gets it whole.
+FILTER_BITS = 1 << 28
 # Text that one task sorts at a time.
 SHARD_BYTES = 1 << 20
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -60,6 +63,22 @@ def segments(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     return grams[anchor[starts]].view(np.int64), content_hashes(data, starts, stops), starts, stops
 
 
+def _anchor_bit(anchor: np.ndarray) -> np.ndarray:
+    return anchor.view(np.uint64) % np.uint64(FILTER_BITS)
+
+
+def anchor_filter(anchors: DataFrame) -> np.ndarray:
+    """A bitmap of ``FILTER_BITS`` in which each of the anchors sets one bit."""
+    bit = F.pmod(F.col("anchor"), F.lit(FILTER_BITS)) + 1  # the bitmap functions count from 1
+    parts = anchors.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for part, found in parts.toLocalIterator():
+        found = np.frombuffer(found, np.uint8)[: len(bits)]
+        first = (part - 1) * 4096  # bytes in one part
+        bits[first : first + len(found)] = found
+    return bits
+
+
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """Bytes under any string of ``length`` bytes that also starts earlier.
 
@@ -83,23 +102,31 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """
     docs = distinct_texts(docs)
 
-    def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            for doc_id, version, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), part.column(2)):
-                anchors, content, starts, stops = segments((text.as_py() or "").encode("utf-8", "surrogatepass"), length)
-                if len(starts):
-                    first = np.zeros(len(starts), bool)
-                    first[np.unique(content, return_index=True)[1]] = True
-                    own = (np.full(len(starts), x, np.int64) for x in (doc_id, version))
-                    yield pa.record_batch(
-                        [pa.array(x) for x in (anchors, content, *own, starts.astype(np.int32), stops.astype(np.int32), ~first)],
-                        ["anchor", "segment", "doc_id", "_version", "start", "stop", "again"],
-                    )
-
-    # Cutting twice costs less than storing all segments, of which most are dropped.
-    cuts = docs.mapInArrow(_gathered(cut), SEGMENT + ", again boolean")
-    common = cuts.where("not again").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", F.lit(True).alias("common"))
-    recurring = keep(cuts.join(keep(common, "anchors"), "anchor", "left").where("again or common").drop("common"), "recurring-segments")
+    def cuts(may_recur: Broadcast | None = None) -> DataFrame:
+        """The segments of all texts, or those that repeat in their text or whose anchor may recur."""
+
+        def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in parts:
+                for doc_id, version, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), part.column(2)):
+                    anchors, content, starts, stops = segments((text.as_py() or "").encode("utf-8", "surrogatepass"), length)
+                    again = np.ones(len(starts), bool)
+                    again[np.unique(content, return_index=True)[1]] = False
+                    columns = anchors, content, starts.astype(np.int32), stops.astype(np.int32), again
+                    if may_recur:
+                        bit = _anchor_bit(anchors)
+                        chosen = again | (may_recur.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                        columns = [x[chosen] for x in columns]
+                    if len(columns[0]):
+                        own = (np.full(len(columns[0]), x, np.int64) for x in (doc_id, version))
+                        yield pa.record_batch([pa.array(x) for x in (*columns[:2], *own, *columns[2:])], ["anchor", "segment", "doc_id", "_version", "start", "stop", "again"])
+
+        return docs.mapInArrow(_gathered(cut), SEGMENT + ", again boolean")
+
+    # Cutting twice costs less than storing all segments, of which most are dropped: most of those before they are shuffled.
+    common = cuts().where("not again").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", F.lit(True).alias("common"))
+    common = keep(common, "anchors")
+    may_recur = docs.sparkSession.sparkContext.broadcast(anchor_filter(common))
+    recurring = keep(cuts(may_recur).join(common, "anchor", "left").where("again or common").drop("common"), "recurring-segments")
     shared = recurring.where("not again")
 
     # All texts of the first id go on: ``n`` is the most rows that a segment can have then.
@@ -150,6 +177,22 @@ def _gathered(make):
     return stream
 
 
+def _runs(parts: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows of each value of ``key``, by which they are sorted."""
+    held: list[pa.RecordBatch] = []
+    for part in parts:
+        values = part.column(key).to_numpy()
+        edges = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist(), len(values)]
+        for first, last in zip(edges, edges[1:]):
+            if last > first:
+                if held and held[-1].column(key)[0] != part.column(key)[first]:
+                    yield pa.Table.from_batches(held)
+                    held = []
+                held.append(part.slice(first, last - first))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _repeats_in_shards(docs: DataFrame, pieces: DataFrame, length: int) -> DataFrame:
     """Repeats between the given segments, by a suffix array for each shard of anchors."""
     total = pieces.agg(F.sum(F.expr("aggregate(stop, 0L, (s, x) -> s + x) - aggregate(start, 0L, (s, x) -> s + x)"))).first()[0] or 0
@@ -164,11 +207,12 @@ def _repeats_in_shards(docs: DataFrame, pieces: DataFrame, length: int) -> DataF
 
     joined = join_measured(docs.withColumnRenamed("doc_id", "_doc"), pieces, ["_doc", "_version"], "inner", 16 * F.size("anchor") + 64)
     texts = joined.mapInArrow(_gathered(slices), "anchor long, doc_id long, _version long, start int, bytes binary")
-    shards = texts.repartition(total // SHARD_BYTES + 1, "anchor").sortWithinPartitions("doc_id", "_version", "start").drop("anchor")
+    shard = F.pmod(F.xxhash64("anchor"), F.lit(total // SHARD_BYTES + 1)).alias("shard")
+    # As many tasks as any shuffle has; each works through its shards one by one.
+    shards = texts.select(shard, "doc_id", "_version", "start", "bytes").repartition("shard").sortWithinPartitions("shard", "doc_id", "_version", "start")
 
     def search(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(parts, pa.schema([("doc_id", pa.int64()), ("_version", pa.int64()), ("start", pa.int32()), ("bytes", pa.binary())]))
-        if rows.num_rows:
+        for rows in _runs(parts, "shard"):
             raw = rows["bytes"].to_pylist()
             spans = repeats([len(x) for x in raw], b"".join(raw), length)
             at, first, last = spans
