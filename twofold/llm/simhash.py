@@ -56,7 +56,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     Returns ``doc_id``, ``fingerprint`` and ``component_id``, the smallest
     document id reachable over such links.  Documents without words share
     fingerprint 0 and are linked like any other.  Columns other than ``doc_id``
-    and ``text`` are ignored.  Repeated ids give one row per input row.
+    and ``text`` are ignored.  Repeated ids give one row per input row.  Rows
+    without an id link others like any row; a group of only such rows has no
+    ``component_id``.
 
     ``max_bits`` must be even.  Every distinct fingerprint is sent to all
     values within half that distance; two fingerprints meet there exactly when
@@ -71,20 +73,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 
     masks = [sum(1 << b for b in bits) for n in range(max_bits // 2 + 1) for bits in combinations(range(BITS), n)]
     ball = F.array(*(F.lit(m - (1 << BITS) if m >> (BITS - 1) else m).cast("long") for m in masks))
-    met = distinct.select("first_id", "fingerprint", F.explode(ball).alias("mask")).select(
-        "first_id", "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("meeting")
-    )
-    first = F.min(F.struct("first_id", "fingerprint")).over(Window.partitionBy("meeting"))
+    met = distinct.select("fingerprint", F.explode(ball).alias("mask")).select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("meeting"))
     links = (
-        met.withColumn("first", first)
-        .where(F.col("first_id") != F.col("first.first_id"))
-        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("first.fingerprint"))) <= max_bits)
-        .select(F.col("first_id").alias("a"), F.col("first.first_id").alias("b"))
+        met.select(F.col("fingerprint").alias("a"), F.min("fingerprint").over(Window.partitionBy("meeting")).alias("b"))
+        .where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
         .distinct()
     )
-    groups = connected_components(keep(links, "fingerprint-links"))
-    component = (
-        distinct.join(groups, distinct.first_id == groups.node, "left")
-        .select("fingerprint", F.coalesce("component", "first_id").alias("component_id"))
-    )
+    groups = connected_components(keep(links, "fingerprint-links")).withColumnRenamed("node", "fingerprint")
+    placed = distinct.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    component = placed.join(smallest, "component").select("fingerprint", "component_id")
     return marked.join(component, "fingerprint").select("doc_id", "fingerprint", "component_id")
