@@ -55,10 +55,10 @@ def test_near_duplicates_match_brute_force(documents):
 
 
 def test_rows_without_an_id_lose_no_link(spark, monkeypatch):
-    prints = [(5, 0), (None, 1), (9, 3), (None, 2), (20, 15), (None, 63), (7, 255), (None, 1 << 40)]  # a chain of links, partly over rows without an id
+    prints = [(5, 0), (None, 1), (9, 3), (None, 2), (20, 15), (None, 63), (7, 255), (None, 31 << 40)]  # a chain of links, partly over rows without an id
     monkeypatch.setattr("twofold.llm.simhash.fingerprints", lambda *_: spark.createDataFrame(prints, "doc_id long, fingerprint long"))
     got = {(r.doc_id, r.fingerprint): r.component_id for r in near_duplicates(None).collect()}
-    assert got == {(5, 0): 5, (None, 1): 5, (9, 3): 5, (None, 2): 5, (20, 15): 5, (None, 63): 5, (7, 255): 5, (None, 1 << 40): None}
+    assert got == {(5, 0): 5, (None, 1): 5, (9, 3): 5, (None, 2): 5, (20, 15): 5, (None, 63): 5, (7, 255): 5, (None, 31 << 40): None}
 
 
 def test_an_odd_distance_is_refused(documents):
