@@ -127,3 +127,19 @@ def test_layer_consistency_check_counts_every_breach(spark):
 
 def test_layer_consistency_check_of_given_tables(spark, odd):
     assert all(r.passed and r.failing_rows == 0 for r in reports.layer_consistency_check(spark, odd).collect())
+
+
+def test_reports_on_empty_tables_count_zero(spark):
+    from twofold.plans.keys import key_overlap_summary
+    from twofold.plans.profiles import source_validation_report
+    columns = "USER_ID long, NAME string, GENDER string, DOB string, CITY string, EMAIL string, COUNTRY string"
+    a, b = (spark.createDataFrame([], columns) for _ in "AB")
+    assert sorted(tuple(r) for r in key_overlap_summary(a, b).collect()) == [(x, 0, 0, 0) for x in ("a_only", "b_only", "both", "null_key")]
+    assert sorted(tuple(r) for r in source_validation_report(a, b).collect()) == [(x, *[0] * 6) for x in "AB"]
+
+
+def test_missing_value_tokens_count_whatever_surrounds_them(spark):
+    from twofold.functions.text import email_key, name_key, name_words
+    rows = spark.createDataFrame([(" NA ",), ("null\t",), (" Ann  LEE",), ("Lee, Ann",), (",",)], "x string")
+    assert [tuple(r) for r in rows.select(email_key("x"), name_key("x"), name_words("x")).collect()] == [
+        (None, None, None), (None, None, None), ("ann  lee", "ann lee", "ann lee"), ("lee, ann", "lee, ann", "ann lee"), (",", ",", None)]

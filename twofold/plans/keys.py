@@ -40,7 +40,7 @@ def key_overlap_summary(a: DataFrame, b: DataFrame) -> DataFrame:
             F.sum(F.when(hit, F.col("a_rows")).otherwise(0)).alias(f"{cat}__a"),
             F.sum(F.when(hit, F.col("b_rows")).otherwise(0)).alias(f"{cat}__b"),
         ]
-    row = k.agg(*aggs)
+    row = k.agg(*aggs).fillna(0)  # without any rows the sums are null
     structs = [F.struct(F.lit(cat).alias("category"), F.col(f"{cat}__u").cast("bigint").alias("users"),
                         F.col(f"{cat}__a").cast("bigint").alias("a_rows"),
                         F.col(f"{cat}__b").cast("bigint").alias("b_rows"))

@@ -88,12 +88,12 @@ def _validation(df: DataFrame, source: str, text_cols: tuple[str, ...]) -> DataF
                     F.sum(bad_dob).alias("bad"), F.sum(unknown).alias("unk")))
     return per_key.agg(
         F.lit(source).alias("source"),
-        F.sum("n").alias("rows"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
         F.coalesce(F.sum(F.when(F.col("USER_ID").isNull(), F.col("n"))), F.lit(0)).alias("null_user_id"),
         F.coalesce(F.sum(F.when(F.col("USER_ID").isNotNull() & (F.col("n") > 1), F.col("n"))), F.lit(0)).alias("repeated_key_rows"),
-        F.sum("tok").alias("token_cells"),
-        F.sum("bad").alias("bad_dob"),
-        F.sum("unk").alias("unknown_gender"),
+        F.coalesce(F.sum("tok"), F.lit(0)).alias("token_cells"),
+        F.coalesce(F.sum("bad"), F.lit(0)).alias("bad_dob"),
+        F.coalesce(F.sum("unk"), F.lit(0)).alias("unknown_gender"),
     )
 
 
