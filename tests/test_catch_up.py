@@ -71,14 +71,15 @@ def test_a_stopped_replacement_leaves_the_old_rows(spark):
             sinks.replace_load(stopping, name, old.schema, path)
         assert rows_of_spark(spark.table(name)) == rows_of_spark(old)
     before = spark.table(name)
-    for _ in range(2):
-        assert sinks.replace_load(new, name, old.schema, path) == 200
-        assert rows_of_spark(spark.table(name)) == rows_of_spark(new)
+    assert sinks.replace_load(new, name, old.schema, path) == 200
+    assert rows_of_spark(before) == rows_of_spark(old)  # readers of the old rows can finish until the next replacement
+    assert sinks.replace_load(new, name, old.schema, path) == 200
+    assert rows_of_spark(spark.table(name)) == rows_of_spark(new)
     spark.sql(f"DROP TABLE {name}")
     assert sinks.attach_table(spark, name, path) and rows_of_spark(spark.table(name)) == rows_of_spark(new)
     # A table may be replaced by what is read from itself.
     sinks.replace_load(spark.table(name).where("id < 110"), name, old.schema, path)
-    assert spark.table(name).count() == 10 and before.count() == 20
+    assert spark.table(name).count() == 10
 
 
 def test_an_empty_replacement_discards_old_rows_and_columns(spark):
