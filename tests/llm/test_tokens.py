@@ -37,6 +37,18 @@ def test_spliced_chunks_count_like_whole_texts(chunk, overlap):
     assert PieceCounter(path, chunk, overlap).counts(texts) == [len(x) for x in SentencePieceProcessor(model_file=path).encode(texts)]
 
 
+def test_long_texts_without_spaces_take_time_in_proportion():
+    """Random Chinese characters, made up for the test, and one repeated letter."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counter, encoded = PieceCounter(path, 4_096), []
+    ends = counter._ends
+    counter._ends = lambda text, start, stop: encoded.append(min(stop, len(text)) - start) or ends(text, start, stop)
+    for text in ("".join(random.Random(4).choices([chr(x) for x in range(0x4E00, 0x9000)], k=300_000)), "a" * 300_000):
+        encoded.clear()
+        assert counter.counts([text]) == [len(SentencePieceProcessor(model_file=path).encode(text))]
+        assert sum(encoded) < 3 * len(text)
+
+
 def test_token_counts_of_a_table(documents):
     library = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     got = {r.doc_id: (r.n_bytes, r.n_tokens, r.over_limit) for r in token_counts(documents(enumerate(ODD))).collect()}

@@ -18,22 +18,23 @@ class PieceCounter:
 
     A text longer than ``chunk`` characters is encoded in chunks that overlap.
     Two neighbouring encodings are joined in their overlap at a place where
-    both end a token and a space follows another character.  No piece of the
-    vocabulary holds a space after another character (this is checked when it
-    is loaded), so no merge can ever cross such a place: the tokens on either
-    side are those of the whole text.  Without such a place the overlap doubles.
+    both end a token and no piece of the vocabulary holds the two characters
+    around it side by side: no merge can ever cross such a place, so the tokens
+    on either side are those of the whole text.  Words end at such places, and
+    so do most characters of scripts written without spaces.  Without one the
+    overlap doubles, and at last the chunk itself.  The vocabulary must take
+    characters as they are, without normalising them.
     """
 
     def __init__(self, path: str, chunk: int = 1 << 16, overlap: int = 256):
         self.library = SentencePieceProcessor(model_file=path)
         self.chunk, self.overlap = chunk, overlap
-        pieces = (self.library.id_to_piece(i).lstrip(SPACE) for i in range(self.library.get_piece_size()))
-        self.divisible = not any(SPACE in p for p in pieces)
+        pieces = (self.library.id_to_piece(i) for i in range(self.library.get_piece_size()))
+        self.joined = {p[i : i + 2] for p in pieces for i in range(len(p) - 1)}
 
     def counts(self, texts: list[str]) -> list[int]:
-        short = [t for t in texts if len(t) <= self.chunk or not self.divisible]
-        found = iter(self.library.encode(short, num_threads=1))
-        return [len(next(found)) if len(t) <= self.chunk or not self.divisible else self._long(t) for t in texts]
+        found = iter(self.library.encode([t for t in texts if len(t) <= self.chunk], num_threads=1))
+        return [len(next(found)) if len(t) <= self.chunk else self._long(t) for t in texts]
 
     def _long(self, text: str) -> int:
         total, start, cut = 0, 0, -1  # tokens up to cut are in total
@@ -41,16 +42,16 @@ class PieceCounter:
         ends = self._ends(text, start, stop)
         while stop < len(text):
             after = max(cut, 0, stop - overlap)
-            further = self._ends(text, after, stop + self.chunk)
-            shared = set(further)
-            at = next((e for e in reversed(ends) if after < e < stop and text[e] == " " and text[e - 1] != " " and e in shared), None)
+            places = {e for e in ends if after < e < stop and text[e - 1 : e + 1].replace(" ", SPACE) not in self.joined}
+            further = self._ends(text, after, stop + self.chunk) if places else []
+            at = max(places.intersection(further), default=None)
             if at is not None:
                 total += sum(cut < e <= at for e in ends)
                 start, cut, ends, stop, overlap = after, at, further, stop + self.chunk, self.overlap
             elif after > max(cut, 0):
                 overlap *= 2
-            else:  # not one such place since the last cut: take both chunks as one
-                stop += self.chunk
+            else:  # not one such place since the last cut: take a chunk twice as long
+                stop += stop - start
                 ends = self._ends(text, start, stop)
         return total + sum(cut < e for e in ends)
 
