@@ -3,25 +3,44 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twofold.context import workspace
 
 # A side of a join is sent whole to every executor up to this many bytes.
 BROADCAST_BYTES = 32 << 20
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Let the jobs run inside delete their shuffle files when they end, not when the driver next collects garbage."""
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(FREE_SHUFFLES)
+        else:
+            spark.conf.set(FREE_SHUFFLES, before)
 
 
 def keep(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a new folder in the shared storage and read it from there.
 
     Later steps then start from files that every executor can read, so losing
-    an executor never repeats the work before this point.
+    an executor never repeats the work before this point.  The shuffle files
+    behind the table are deleted once it is written.
     """
     spark = df.sparkSession
     path = workspace(spark, "llm", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    with shuffles_freed(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
