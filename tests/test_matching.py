@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 import unicodedata
 from collections import defaultdict
@@ -13,6 +14,7 @@ import pytest
 from tests.helpers import duck
 from twofold.functions.text import MISSING_TOKENS
 from twofold.jobs import reports
+from twofold.plans.near_names import near_names
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -99,3 +101,59 @@ def test_attribute_history_matches_brute_force(spark, folder):
     got = reports.user_attribute_history(spark, folder).collect()
     instant = lambda x: x and x.timestamp()
     assert sorted(map(str, ((*r[:2], instant(r[2]), instant(r[3]), *r[4:]) for r in got))) == sorted(map(str, ((*r[:2], instant(r[2]), instant(r[3]), *r[4:]) for r in want)))
+
+
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def near(a, b):
+    """Edits between two names that are near, else nothing."""
+    if abs(len(a) - len(b)) > 2 or len(set(a) ^ set(b)) > 4:
+        return None
+    found = edits(a, b)
+    return found if found <= min(2, min(len(a), len(b)) // 6) else None
+
+
+def test_near_names_match_brute_force(spark):
+    rng = random.Random(5)
+    names = {"".join(rng.choices("abé", k=rng.choice((1, 4, 5, 6, 7, 11, 12, 13, 14, 40)))) for _ in range(300)}
+    for name in sorted(names):  # and made-up slips of the pen
+        for _ in range(2):
+            at = rng.randrange(len(name) + 1)
+            name = name[:at] + rng.choice(("", "a", "xé")) + name[at + rng.randrange(3):]
+            names.add(name or "b")
+    left, right = sorted(names)[::2], sorted(names)[1::2] + sorted(names)[:50]
+    frames = [spark.createDataFrame([(x,) for x in side], "name string") for side in (left, right)]
+    want = {(a, b, near(a, b)) for a in left for b in right if near(a, b) is not None}
+    got = [tuple(r) for r in near_names(*frames).collect()]
+    assert set(got) == want and len(got) == len(want) and {0, 1, 2} == {x[2] for x in want}
+
+
+def test_near_name_matches_match_brute_force(spark, folder):
+    sides = [table(folder, name, "user_id, name, dob") for name in ("partner_a_users", "partner_b_users")]
+    ids = [{r[0] for r in side} for side in sides]
+    people = []
+    for side, other in zip(sides, reversed(ids)):
+        by_name = defaultdict(set)
+        for i, name, dob in side:
+            words = key(name) and key(name.strip().replace(",", " "))
+            if i is not None and i not in other and words:
+                by_name[" ".join(sorted(words.split()))].add((i, born(dob)))
+        people.append(by_name)
+    want = {}
+    for a, left in people[0].items():
+        for b, right in people[1].items():
+            if (n := near(a, b)) is not None:
+                for i, x in left:
+                    for j, y in right:
+                        if x == y or x is None or y is None:
+                            fewest, same = want.get((i, j), (n, False))
+                            want[i, j] = min(fewest, n), same or (x == y and x is not None)
+    got = reports.near_name_matches(spark, folder).collect()
+    assert {(r.a_user_id, r.b_user_id): (r.edits, r.same_dob) for r in got} == want and len(got) == len(want)

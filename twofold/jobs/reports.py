@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from twofold.context import PINNED_CLOCK
 from twofold.operators.headers import normalize_headers
 from twofold.operators.rows import filter_eligible
-from twofold.plans import analytics, approx, eligibility, identity, keys, layers, matching, models, profiles, runlog, targets
+from twofold.plans import analytics, approx, eligibility, identity, keys, layers, matching, models, near_names, profiles, runlog, targets
 from twofold.sources.tables import A_ORDER, B_ORDER, partner_a, partner_b, read_table, source_a, source_b
 
 
@@ -259,6 +259,11 @@ def match_as_known(spark, folder):
     return matching.match_as_known(partner_a(spark, folder), partner_b(spark, folder))
 
 
+def near_name_matches(spark, folder):
+    """Users known to one partner only whom the other may know under a different id, by nearly equal names."""
+    return near_names.near_name_matches(partner_a(spark, folder), partner_b(spark, folder))
+
+
 def user_attribute_history(spark, folder):
     """When each partner's record of a user changed in name, gender or birth date."""
     updates = normalize_headers(read_table(spark, folder, "partner_updates"))

@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twofold.context import PINNED_CLOCK, ensure_checkpoint_dir, workspace
 from twofold.jobs.loads import DATABASE
+from twofold.operators.headers import normalize_headers
 from twofold.plans import catch_up
-from twofold.sources.tables import read_table
+from twofold.plans.matching import all_records
+from twofold.plans.refresh import RefreshTables, refresh_final
+from twofold.sources.tables import partner_a, partner_b, read_table
 from twofold.streaming import landing as incremental
 from twofold.streaming import streams
 
@@ -104,3 +107,15 @@ def landing_catch_up_load(spark: SparkSession, folder: str, max_runs: int | None
     csv_lines, books = read_table(spark, folder, "csv_lines"), read_table(spark, folder, "workbooks")
     catch_up.catch_up(spark, csv_lines, books, tables, PINNED_CLOCK, max_runs)
     return spark.table(tables.runs).drop("batch_id")
+
+
+def update_files_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Both partners' extracts, then their update files, applied to the stored records; FINAL read back."""
+    ensure_checkpoint_dir(spark)
+    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12] + f"_v{STATE_VERSION}"
+    prefix = f"{DATABASE}.refresh_{tag}"
+    tables = RefreshTables(f"{prefix}_a", f"{prefix}_b", f"{prefix}_final", workspace(spark, "refresh", tag))
+    records = all_records(partner_a(spark, folder), partner_b(spark, folder), normalize_headers(read_table(spark, folder, "partner_updates")))
+    refresh_final(records.where("not PLACE.update"), tables, PINNED_CLOCK)
+    refresh_final(records, tables, PINNED_CLOCK)
+    return spark.table(tables.final)

@@ -83,7 +83,8 @@ def all_records(a: DataFrame, b: DataFrame, updates: DataFrame) -> DataFrame:
     """
     def rows(df: DataFrame, source, update: bool, line: str) -> DataFrame:
         place = F.struct(F.lit(update).alias("update"), F.col("SOURCE_FILE").alias("file"), F.col(line).cast("bigint").alias("line"))
-        return df.select(source.alias("SOURCE"), "USER_ID", "EXTRACTED_AT", "NAME", "GENDER", "DOB", place.alias("PLACE"))
+        email = F.col("EMAIL") if "EMAIL" in df.columns else F.lit(None).cast("string")
+        return df.select(source.alias("SOURCE"), "USER_ID", "EXTRACTED_AT", "NAME", "GENDER", "DOB", email.alias("EMAIL"), place.alias("PLACE"))
 
     return (rows(a, F.lit("A"), False, "LINE_NO").unionByName(rows(b, F.lit("B"), False, "ROW_NO"))
             .unionByName(rows(updates, F.col("SOURCE"), True, "LINE_NO")))

@@ -22,6 +22,7 @@ from twofold.functions.dates import DEFAULT_FORMATS
 from twofold.operators.headers import normalize_headers
 from twofold.operators.rows import filter_eligible, select_columns
 from twofold.plans import layers
+from twofold.plans.matching import all_records
 from twofold.sources.tables import A_BUSINESS, A_ORDER, B_BUSINESS, B_ORDER
 
 
@@ -173,3 +174,30 @@ def windowed_counts(spark: SparkSession, a_path: str, b_path: str, target: str,
         merged.write.mode("overwrite").parquet(target)
     return (agg.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
             .outputMode("update").trigger(availableNow=True).start())
+
+
+def latest_record(spark: SparkSession, a_path: str, b_path: str, updates_path: str, target: str, checkpoint: str,
+                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep each partner's latest record per user, from extracts and update files as they arrive.
+
+    The latest is the one extracted last, however late it arrives; of rows
+    extracted at one moment, an update comes after an extract, then file name
+    and line decide.  The state holds one row per user, and rows of a user are
+    combined before they are shuffled.  Each micro-batch writes the records it
+    changed to a partition of its own: :func:`read_latest_records` picks the
+    last of each user.
+    """
+    paths = (a_path, b_path, updates_path)
+    rows = all_records(*(read_stream(spark, p, max_files_per_trigger) for p in paths)).where("USER_ID is not null")
+    latest = rows.groupBy("SOURCE", "USER_ID").agg(F.max(F.struct("EXTRACTED_AT", "PLACE", "NAME", "GENDER", "DOB")).alias("record"))
+    return (latest.writeStream.foreachBatch(_write_batch_partition(target)).option("checkpointLocation", checkpoint)
+            .outputMode("update").trigger(availableNow=True).start())
+
+
+def read_latest_records(spark: SparkSession, target: str) -> DataFrame:
+    """The records that :func:`latest_record` keeps, one per partner and user."""
+    latest = spark.read.parquet(target).groupBy("SOURCE", "USER_ID").agg(F.max("record").alias("r"))
+    return latest.select(
+        F.col("SOURCE").alias("source"), F.col("USER_ID").alias("user_id"), F.col("r.NAME").alias("name"), F.col("r.GENDER").alias("gender"),
+        F.col("r.DOB").alias("dob"), F.col("r.PLACE.file").alias("source_file"), F.col("r.PLACE.line").alias("line_no"),
+        F.col("r.EXTRACTED_AT").alias("extracted_at"))
