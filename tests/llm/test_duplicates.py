@@ -152,10 +152,10 @@ def test_a_line_in_many_contexts_is_not_searched_in_one_task(documents, monkeypa
     texts = [(i, prose(90) + line + (rng.choice(ends) if i % 9 == 0 else prose(80))) for i in range(6_000)]
     largest, search = [], repeated_bytes._repeats_in_shards
 
-    def watched(docs, pieces, length):
-        anchors = pieces.select(F.explode("anchor").alias("anchor")).groupBy("anchor").count()
+    def watched(pieces, length):
+        anchors = pieces.groupBy("anchor").count()
         largest.append(anchors.agg(F.max("count")).first()[0] or 0)
-        return search(docs, pieces, length)
+        return search(pieces, length)
 
     monkeypatch.setattr(repeated_bytes, "_repeats_in_shards", watched)
     docs = documents(texts)

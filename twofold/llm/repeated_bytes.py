@@ -16,7 +16,7 @@ from twofold.llm.suffix_array import common_prefixes, suffix_array
 # Bytes of an anchor, by which equal strings find each other; a multiple of 8.
 # Longer ones seldom recur by chance, shorter ones cut a text into fewer segments.
 GRAM = 24
-# Bits of the filter that says which anchors may recur; every executor gets it whole.
+# Bits of a filter that says which segments a step needs; every executor gets it whole.
 FILTER_BITS = 1 << 28
 # Text that one task sorts at a time.
 SHARD_BYTES = 1 << 20
@@ -63,20 +63,22 @@ def segments(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     return grams[anchor[starts]].view(np.int64), content_hashes(data, starts, stops), starts, stops
 
 
-def _anchor_bit(anchor: np.ndarray) -> np.ndarray:
-    return anchor.view(np.uint64) % np.uint64(FILTER_BITS)
-
-
-def anchor_filter(anchors: DataFrame) -> np.ndarray:
-    """A bitmap of ``FILTER_BITS`` in which each of the anchors sets one bit."""
-    bit = F.pmod(F.col("anchor"), F.lit(FILTER_BITS)) + 1  # the bitmap functions count from 1
-    parts = anchors.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+def bit_filter(values: DataFrame) -> Broadcast:
+    """A bitmap of ``FILTER_BITS`` in which each value of the only column sets one bit, sent to every executor."""
+    bit = F.pmod(F.col(values.columns[0]), F.lit(FILTER_BITS)) + 1  # the bitmap functions count from 1
+    parts = values.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
     for part, found in parts.toLocalIterator():
         found = np.frombuffer(found, np.uint8)[: len(bits)]
         first = (part - 1) * 4096  # bytes in one part
         bits[first : first + len(found)] = found
-    return bits
+    return values.sparkSession.sparkContext.broadcast(bits)
+
+
+def may_hold(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whether each value may be in the filter: true for all that are, and for some others."""
+    bit = values.view(np.uint64) % np.uint64(FILTER_BITS)
+    return (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -95,7 +97,9 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     segments only the first goes on, the others are repeats from end to end, so
     a large group of copies costs one segment.  What remains meets by anchor in
     shards; a suffix array of each shard, with the prefixes its neighbours
-    share, shows which strings occur again.  An anchor with more different
+    share, shows which strings occur again.  Texts are cut anew for each step and
+    bitmaps say which segments it needs, so whole texts are never shuffled; a
+    segment let through by chance costs work and changes no result.  An anchor with more different
     segments than fit into a shard, such as a short line that many documents
     share, is split: there every string of ``length`` bytes meets its equals by
     its own hash.
@@ -106,42 +110,36 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
         """The segments of all texts, or those that repeat in their text or whose anchor may recur."""
 
         def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in parts:
-                for doc_id, version, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), part.column(2)):
-                    anchors, content, starts, stops = segments((text.as_py() or "").encode("utf-8", "surrogatepass"), length)
-                    again = np.ones(len(starts), bool)
-                    again[np.unique(content, return_index=True)[1]] = False
-                    columns = anchors, content, starts.astype(np.int32), stops.astype(np.int32), again
-                    if may_recur:
-                        bit = _anchor_bit(anchors)
-                        chosen = again | (may_recur.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-                        columns = [x[chosen] for x in columns]
-                    if len(columns[0]):
-                        own = (np.full(len(columns[0]), x, np.int64) for x in (doc_id, version))
-                        yield pa.record_batch([pa.array(x) for x in (*columns[:2], *own, *columns[2:])], ["anchor", "segment", "doc_id", "_version", "start", "stop", "again"])
+            for doc_id, version, data in _texts(parts):
+                anchors, content, starts, stops = segments(data, length)
+                again = _occurred(content)
+                columns = anchors, content, starts.astype(np.int32), stops.astype(np.int32), again
+                if may_recur:
+                    chosen = again | may_hold(may_recur.value, anchors)
+                    columns = [x[chosen] for x in columns]
+                if len(columns[0]):
+                    own = (np.full(len(columns[0]), x, np.int64) for x in (doc_id, version))
+                    yield pa.record_batch([pa.array(x) for x in (*columns[:2], *own, *columns[2:])], ["anchor", "segment", "doc_id", "_version", "start", "stop", "again"])
 
         return docs.mapInArrow(_gathered(cut), SEGMENT + ", again boolean")
 
-    # Cutting twice costs less than storing all segments, of which most are dropped: most of those before they are shuffled.
-    common = cuts().where("not again").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", F.lit(True).alias("common"))
-    common = keep(common, "anchors")
-    may_recur = docs.sparkSession.sparkContext.broadcast(anchor_filter(common))
-    recurring = keep(cuts(may_recur).join(common, "anchor", "left").where("again or common").drop("common"), "recurring-segments")
+    # Cutting twice costs less than storing all segments, of which most are dropped.
+    common = cuts().where("not again").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    recurring = keep(cuts(bit_filter(keep(common, "anchors"))), "recurring-segments")
     shared = recurring.where("not again")
 
-    # All texts of the first id go on: ``n`` is the most rows that a segment can have then.
+    # All texts of the first id go on: ``most`` is the most rows that a segment can have then.
     most = F.count_if(F.col("_version") != 0) + 1
-    distinct = keep(shared.groupBy("anchor", "segment").agg(F.min("doc_id").alias("first_id"), most.alias("n")), "distinct-segments")
-    placed = shared.join(distinct.drop("n"), ["anchor", "segment"])
-    copies = placed.where("doc_id <> first_id")
-    # No segment is longer than twice the length.
-    crowded = F.col("n") > SHARD_BYTES // (2 * length)
-    varied = distinct.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor", crowded.alias("crowded"))
-    pieces = placed.where("doc_id = first_id").join(varied, "anchor").groupBy(F.col("doc_id").alias("_doc"), "_version", "crowded")
-    pieces = keep(pieces.agg(*(F.collect_list(c).alias(c) for c in ("anchor", "start", "stop"))), "segment-lists")
+    distinct = keep(shared.groupBy("anchor", "segment").agg(F.min("doc_id").alias("first_id"), most.alias("most"), F.count("*").alias("n")), "distinct-segments")
+    copies = shared.join(distinct.where("n > 1").select("anchor", "segment", "first_id"), ["anchor", "segment"]).where("doc_id <> first_id")
+    varied = keep(distinct.groupBy("anchor").agg(F.sum("most").alias("n")).where("n > 1"), "varied-anchors")
+    firsts = distinct.select(F.col("segment").bitwiseXOR(F.col("first_id")))
+    pieces = keep(_first_segments(docs, bit_filter(varied.select("anchor")), bit_filter(firsts), length), "first-segments")
 
-    found = keep(_repeats_in_shards(docs, pieces.where("not crowded").drop("crowded"), length), "shard-repeats")
-    split = _repeats_by_hash(docs, pieces.where("crowded").drop("crowded", "anchor"), length)
+    # No segment is longer than twice the length.
+    crowded = keep(varied.where(F.col("n") > SHARD_BYTES // (2 * length)).select("anchor"), "crowded-anchors")
+    found = keep(_repeats_in_shards(join_measured(pieces, crowded, "anchor", "left_anti", F.lit(16)), length), "shard-repeats")
+    split = _repeats_by_hash(join_measured(pieces, crowded, "anchor", "left_semi", F.lit(16)), length)
     span = ["doc_id", "_version", "start", "stop"]
     spans = recurring.where("again").select(span).union(copies.select(span)).union(found).union(split)
 
@@ -160,6 +158,19 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     return spans.groupBy("doc_id", "_version").agg(F.collect_list(F.struct("start", "stop")).alias("parts")).select("doc_id", "_version", merged("parts").alias("spans"))
 
 
+def _texts(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, bytes]]:
+    for part in parts:
+        for doc_id, version, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), part.column(2)):
+            yield doc_id, version, (text.as_py() or "").encode("utf-8", "surrogatepass")
+
+
+def _occurred(values: np.ndarray) -> np.ndarray:
+    """Whether each value also stands earlier in the array."""
+    again = np.ones(len(values), bool)
+    again[np.unique(values, return_index=True)[1]] = False
+    return again
+
+
 def _gathered(make):
     """Join the many small batches of ``make`` into fewer."""
 
@@ -193,29 +204,32 @@ def _runs(parts: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _repeats_in_shards(docs: DataFrame, pieces: DataFrame, length: int) -> DataFrame:
-    """Repeats between the given segments, by a suffix array for each shard of anchors."""
-    total = pieces.agg(F.sum(F.expr("aggregate(stop, 0L, (s, x) -> s + x) - aggregate(start, 0L, (s, x) -> s + x)"))).first()[0] or 0
+def _first_segments(docs: DataFrame, varied: Broadcast, firsts: Broadcast, length: int) -> DataFrame:
+    """The bytes of segments whose anchor also has other segments, from the first document that holds each."""
 
-    def slices(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            for doc_id, version, text, *own in zip(*part.columns):
-                data, (anchor, start, stop) = text.as_py().encode("utf-8", "surrogatepass"), (x.values for x in own)
-                raw = pa.array([data[a:b] for a, b in zip(start.to_pylist(), stop.to_pylist())], pa.binary())
-                ids = (pa.array([x.as_py()] * len(raw), pa.int64()) for x in (doc_id, version))
-                yield pa.record_batch([anchor, *ids, start, raw], ["anchor", "doc_id", "_version", "start", "bytes"])
-
-    joined = join_measured(docs.withColumnRenamed("doc_id", "_doc"), pieces, ["_doc", "_version"], "inner", 16 * F.size("anchor") + 64)
-    texts = joined.mapInArrow(_gathered(slices), "anchor long, doc_id long, _version long, start int, bytes binary")
+    def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_id, version, data in _texts(parts):
+            anchors, content, starts, stops = segments(data, length)
+            chosen = may_hold(varied.value, anchors) & may_hold(firsts.value, content ^ np.int64(doc_id)) & ~_occurred(content)
+            if chosen.any():
+                raw = pa.array([data[a:b] for a, b in zip(starts[chosen].tolist(), stops[chosen].tolist())], pa.binary())
+                own = (pa.array(np.full(len(raw), x, np.int64)) for x in (doc_id, version))
+                yield pa.record_batch([pa.array(anchors[chosen]), *own, pa.array(starts[chosen].astype(np.int32)), raw], ["anchor", "doc_id", "_version", "start", "bytes"])
+
+    return docs.mapInArrow(_gathered(cut), "anchor long, doc_id long, _version long, start int, bytes binary")
+
+
+def _repeats_in_shards(pieces: DataFrame, length: int) -> DataFrame:
+    """Repeats between the given segments, by a suffix array for each shard of anchors."""
+    total = pieces.agg(F.sum(F.octet_length("bytes").cast("long"))).first()[0] or 0
     shard = F.pmod(F.xxhash64("anchor"), F.lit(total // SHARD_BYTES + 1)).alias("shard")
     # As many tasks as any shuffle has; each works through its shards one by one.
-    shards = texts.select(shard, "doc_id", "_version", "start", "bytes").repartition("shard").sortWithinPartitions("shard", "doc_id", "_version", "start")
+    shards = pieces.select(shard, "doc_id", "_version", "start", "bytes").repartition("shard").sortWithinPartitions("shard", "doc_id", "_version", "start")
 
     def search(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _runs(parts, "shard"):
             raw = rows["bytes"].to_pylist()
-            spans = repeats([len(x) for x in raw], b"".join(raw), length)
-            at, first, last = spans
+            at, first, last = repeats([len(x) for x in raw], b"".join(raw), length)
             start = rows["start"].to_numpy()[at]
             ids = (pa.array(rows[x].to_numpy()[at]) for x in ("doc_id", "_version"))
             yield pa.record_batch(
@@ -225,20 +239,17 @@ def _repeats_in_shards(docs: DataFrame, pieces: DataFrame, length: int) -> DataF
     return shards.mapInArrow(search, SPAN)
 
 
-def _repeats_by_hash(docs: DataFrame, pieces: DataFrame, length: int) -> DataFrame:
+def _repeats_by_hash(pieces: DataFrame, length: int) -> DataFrame:
     """Repeats between the given segments, by the hash of every string of ``length`` bytes in them."""
 
     def hashed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            for doc_id, version, text, *own in zip(*part.columns):
-                start, stop = (x.values.to_numpy() for x in own)
-                at = np.concatenate([np.arange(a, b - length + 1) for a, b in zip(start, stop)])
-                content = content_hashes(text.as_py().encode("utf-8", "surrogatepass"), at, at + length)
-                ids = (pa.array(np.full(len(at), x.as_py(), np.int64)) for x in (doc_id, version))
-                yield pa.record_batch([pa.array(content), *ids, pa.array(at.astype(np.int32))], ["content", "doc_id", "_version", "start"])
-
-    joined = join_measured(docs.withColumnRenamed("doc_id", "_doc"), pieces, ["_doc", "_version"], "inner", 8 * F.size("start") + 64)
-    strings = keep(joined.mapInArrow(_gathered(hashed), "content long, doc_id long, _version long, start int"), "crowded-strings")
+            for doc_id, version, start, data in zip(*(part.column(x).to_pylist() for x in ("doc_id", "_version", "start", "bytes"))):
+                at = np.arange(len(data) - length + 1)
+                ids = (pa.array(np.full(len(at), x, np.int64)) for x in (doc_id, version))
+                yield pa.record_batch([pa.array(content_hashes(data, at, at + length)), *ids, pa.array((start + at).astype(np.int32))], ["content", "doc_id", "_version", "start"])
+
+    strings = keep(pieces.mapInArrow(_gathered(hashed), "content long, doc_id long, _version long, start int"), "crowded-strings")
     place = F.struct("doc_id", "_version", "start")
     first = strings.groupBy("content").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     return strings.join(first, "content").where(place != F.col("first")).select("doc_id", "_version", "start", (F.col("start") + length).alias("stop"))
