@@ -21,6 +21,8 @@ FILTER_BITS = 1 << 28
 # Text that one task sorts at a time.
 SHARD_BYTES = 1 << 20
 ODD = np.uint64(0x9E3779B97F4A7C15)
+# A random number for each byte value.
+CODES = np.random.default_rng(11).integers(1 << 63, size=256, dtype=np.uint64)
 SEGMENT = "anchor long, segment long, doc_id long, _version long, start int, stop int"
 SPAN = "doc_id long, _version long, start int, stop int"
 
@@ -31,7 +33,7 @@ def _powers(n: int, base: int) -> np.ndarray:
 
 def content_hashes(data: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """Hashes of parts of a text; equal bytes have equal hashes wherever they stand."""
-    codes = np.random.default_rng(11).integers(1 << 63, size=256, dtype=np.uint64)[np.frombuffer(data, np.uint8)]
+    codes = CODES[np.frombuffer(data, np.uint8)]
     sums = np.append(np.uint64(0), np.cumsum(codes * _powers(len(data) - 1, int(ODD)), dtype=np.uint64))
     return ((sums[stops] - sums[starts]) * _powers(len(data) - 1, pow(int(ODD), -1, 1 << 64))[starts]).view(np.int64)
 
