@@ -22,7 +22,7 @@ def shared_ids(a: DataFrame, percent: int = SHARED_PERCENT) -> DataFrame:
     return counts.where(100 * F.col("n") >= percent * total).select("USER_ID")
 
 
-def _persons(df: DataFrame, *columns: str) -> DataFrame:
+def persons(df: DataFrame, *columns: str) -> DataFrame:
     """``columns`` with ``person`` (name words and birth date); null where either is missing."""
     rows = df.select(*columns, name_words("NAME").alias("words"), parse_date_lenient("DOB").alias("born"))
     known = F.col("words").isNotNull() & F.col("born").isNotNull()
@@ -42,9 +42,9 @@ def recover_lost_users(a: DataFrame, b: DataFrame) -> DataFrame:
     lines = a.dropDuplicates(["SOURCE_FILE", "LINE_NO"])
     unshared = lines.join(shared, "USER_ID", "left_anti")
     lost = unshared.join(b.select("USER_ID").distinct(), "USER_ID", "left_anti").unionByName(lines.join(shared, "USER_ID", "left_semi"))
-    known = _persons(b.where("USER_ID is not null").join(shared, "USER_ID", "left_anti"), "USER_ID").where("person is not null")
+    known = persons(b.where("USER_ID is not null").join(shared, "USER_ID", "left_anti"), "USER_ID").where("person is not null")
     users = known.distinct().groupBy("person").agg(F.count("*").alias("n"), F.min("USER_ID").alias("first_id"))
-    rows = _persons(lost, "SOURCE_FILE", "LINE_NO", "USER_ID").join(users, "person", "left")
+    rows = persons(lost, "SOURCE_FILE", "LINE_NO", "USER_ID").join(users, "person", "left")
     return rows.select(
         F.col("SOURCE_FILE").alias("source_file"), F.col("LINE_NO").alias("line_no"), F.col("USER_ID").alias("user_id"),
         F.coalesce("n", F.lit(0)).cast("bigint").alias("candidates"), F.when(F.col("n") == 1, F.col("first_id")).alias("match_id"))

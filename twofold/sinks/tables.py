@@ -130,6 +130,13 @@ def replace_load(df: DataFrame, name: str, schema: StructType, path: str | None
     return written
 
 
+def empty_replaced(spark: SparkSession, path: str) -> None:
+    """Leave no rows in the files that the last replacement of the table at ``path`` put out of use."""
+    used = current_version(spark, path).slot
+    slot, rows = "b" if used == "a" else "a", spark.read.parquet(f"{path}.{used}")
+    spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(f"{path}.{slot}")
+
+
 def append_load(df: DataFrame, name: str) -> int:
     """Append by column name to an existing table; a missing table is an error.
 
