@@ -268,6 +268,21 @@ def test_incremental_ingest_equals_scans(spark, folder):
     assert staged == rows_of_spark(a.unionByName(b))
 
 
+def test_one_run_ingests_all_waiting_files(spark, folder, scratch, monkeypatch):
+    # Twenty one-line exports, made up for the test.
+    lines = spark.range(20).select(
+        F.format_string("export_%d.csv", "id").alias("path"), F.explode(F.array(
+            F.struct(F.lit(1).cast("bigint").alias("line_no"), F.lit("USER_ID,NAME").alias("line")),
+            F.struct(F.lit(2).cast("bigint").alias("line_no"), F.format_string("%d,Ann", "id").alias("line")))).alias("l"),
+        F.lit("2025-01-05").cast("timestamp").alias("modification_time"))
+    lines.select("path", "l.*", "modification_time").write.parquet(f"{scratch}/many/csv_lines.parquet")
+    spark.read.parquet(f"{folder}/workbooks.parquet").limit(0).write.parquet(f"{scratch}/many/workbooks.parquet")
+    once, files = streams.incremental.ingest_once, []
+    monkeypatch.setattr(streams.incremental, "ingest_once", lambda *args: files.append(once(*args)) or files[-1])
+    assert streams.incremental_landing_ingest(spark, f"{scratch}/many").count() == 20
+    assert files == [20, 0]
+
+
 def test_loaded_row_counts_are_those_of_the_layers(spark, folder):
     want = {"RAW": layer_jobs.raw_layer(spark, folder).count(), "FINAL": layer_jobs.final_layer(spark, folder).count()}
     assert {r.target: r.rows for r in loads.loaded_row_counts(spark, folder).collect()} == want

@@ -83,7 +83,7 @@ def late_row_drop_windowed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Landing files staged one batch of files per run, each exactly once; staging read back."""
+    """The landing files that no earlier run staged, each staged exactly once; staging read back."""
     ensure_checkpoint_dir(spark)
     tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12] + f"_v{STATE_VERSION}"
     prefix = f"{DATABASE}.ingest_{tag}"
@@ -92,7 +92,7 @@ def incremental_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
                                       workbook_quarantine=f"{prefix}_workbook_quarantine",
                                       folder=workspace(spark, "ingest", tag))
     csv_lines, books = read_table(spark, folder, "csv_lines"), read_table(spark, folder, "workbooks")
-    incremental.ingest_all(spark, csv_lines, books, tables, files_per_run=8)
+    incremental.ingest_all(spark, csv_lines, books, tables)
     return incremental.staged_rows(spark, tables)
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -93,27 +94,38 @@ def ingest_once(spark: SparkSession, csv_lines: DataFrame, workbook_files: DataF
         return 0
     lines = csv_lines.join(pending.where(F.col("kind") == "csv").select("path"), "path", "left_semi")
     books = workbook_files.join(pending.where(F.col("kind") == "workbook").select("path"), "path", "left_semi")
-    line_rows = lines.select("path", "line_no", "line")
-    a = landing.csv_scan(line_rows).select(
+    cores = spark.sparkContext.defaultParallelism
+    if workbook_files.rdd.getNumPartitions() < cores:
+        books = books.repartition(cores)  # decoding takes far longer than moving the files
+    # Good rows and rejects come from one parse and one decode of each file.
+    classified = landing.classify_lines(lines.select("path", "line_no", "line")).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = workbooks.decode_workbooks(books).persist(StorageLevel.MEMORY_AND_DISK)
+    a = landing.good_rows(classified).select(
         F.lit("A").alias("source"), "path", "line_no", "USER_ID", "NAME", "GENDER", "DOB", "CITY",
         F.lit(None).cast("string").alias("EMAIL"), F.lit(None).cast("string").alias("COUNTRY"))
-    decoded = workbooks.decode_workbooks(books)
     b = workbooks.excel_scan(decoded).select(
         F.lit("B").alias("source"), "path", F.col("row_no").alias("line_no"), "USER_ID", "NAME", "GENDER",
         "DOB", F.lit(None).cast("string").alias("CITY"), "EMAIL", "COUNTRY")
     tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-    write_batch(a.unionByName(b).select(*STAGING_COLUMNS, tag), tables.staging, tables.path(tables.staging))
-    write_batch(landing.csv_quarantine(line_rows).select("*", tag), tables.csv_quarantine,
-                 tables.path(tables.csv_quarantine))
-    write_batch(workbooks.bad_workbooks(decoded, books).select("*", tag), tables.workbook_quarantine,
-                 tables.path(tables.workbook_quarantine))
+    try:
+        write_batch(a.unionByName(b).select(*STAGING_COLUMNS, tag), tables.staging, tables.path(tables.staging))
+        write_batch(landing.rejected_lines(classified).select("*", tag), tables.csv_quarantine,
+                    tables.path(tables.csv_quarantine))
+        write_batch(workbooks.bad_workbooks(decoded, books).select("*", tag), tables.workbook_quarantine,
+                    tables.path(tables.workbook_quarantine))
+    finally:
+        classified.unpersist()
+        decoded.unpersist()
     write_batch(pending.select("path", "kind", "modification_time", "batch_id"), tables.log, tables.path(tables.log))
     return n_files
 
 
 def ingest_all(spark: SparkSession, csv_lines: DataFrame, workbook_files: DataFrame, tables: IngestTables,
                files_per_run: int | None = None) -> int:
-    """Run :func:`ingest_once` until no file is pending; returns the runs that staged files."""
+    """Run :func:`ingest_once` until no file is pending; returns the runs that staged files.
+
+    Each run has a fixed cost, so a large backlog is best taken without ``files_per_run``.
+    """
     runs = 0
     while ingest_once(spark, csv_lines, workbook_files, tables, files_per_run):
         runs += 1
