@@ -55,3 +55,9 @@ def test_walk_in_id_is_split_off(spark, sf01):
     assert hot[0][2] == b.where(F.col("USER_ID") == heavy["USER_ID"]).count()
     plan = jobs.final_layer(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
     assert "Union" in plan and "broadcast" in plan.lower()
+
+
+def test_rows_are_cleaned_before_they_are_paired(spark, sf001):
+    plan = jobs.final_layer(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    above_the_join = plan[:plan.index("Join ")]
+    assert "regexp_replace" not in above_the_join and "try_to_date" not in above_the_join and "date_format" not in above_the_join

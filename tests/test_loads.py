@@ -212,6 +212,14 @@ def test_append_run_needs_targets(spark, folder, scratch):
     assert spark.table(t.final).count() == 2 * r1.final_rows
 
 
+def test_appended_rows_are_read_from_the_target(spark, folder):
+    first = loads.etl_append_load(spark, folder)
+    second = loads.etl_append_load(spark, folder)
+    assert rows_of_spark(first) == rows_of_spark(second) and first.count()
+    assert not set(first.inputFiles()) & set(second.inputFiles())
+    assert all("_final" in f for f in second.inputFiles())
+
+
 def test_end_to_end_equals_layers_over_scans(spark, folder):
     from twofold.sources import landing as csv_landing, workbooks
     lines = spark.read.parquet(f"{folder}/csv_lines.parquet")

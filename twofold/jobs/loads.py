@@ -188,10 +188,10 @@ def etl_append_load(spark: SparkSession, folder: str) -> DataFrame:
     for name, path, schema in ((t.raw, t.raw_path, layers.RAW_SCHEMA), (t.final, t.final_path, layers.FINAL_SCHEMA)):
         if not sinks.attach_table(spark, name, path):
             sinks.create_or_replace_table(spark, name, schema, path)
+    before = sinks.table_files(spark, t.final)
     csv, books = _landing(folder)
-    result = etl.run_load(spark, csv, books, t, clock=PINNED_CLOCK, mode="append", name_policy="left",
-                          audit=_audit(spark, folder, "append"))
-    return result.final
+    etl.run_load(spark, csv, books, t, clock=PINNED_CLOCK, mode="append", name_policy="left", audit=_audit(spark, folder, "append"))
+    return sinks.rows_since(spark, t.final, before)
 
 
 def run_audit(spark: SparkSession, folder: str) -> DataFrame:

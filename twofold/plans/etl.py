@@ -7,9 +7,10 @@ error leaves the targets untouched), then loads RAW first and FINAL second,
 recording every stage in the audit.
 
 The parsed landing lines and decoded workbooks are persisted for the run:
-both layers and the quarantine read them, so each file is parsed once.  Both
-layers are persisted too, so counting and writing share one computation.  All
-are released when the run ends.
+both layers and the quarantine read them, so each file is parsed once.  RAW is
+persisted too, so counting and writing share one computation.  All are released
+when the run ends.  FINAL is not: keys that repeat in both sources, such as
+missing ones, can give it far more rows than the sources have.
 """
 
 from __future__ import annotations
@@ -202,7 +203,8 @@ def load_sources(spark: SparkSession, a: DataFrame, b: DataFrame, targets: Targe
                 options = {"name_policy": name_policy} if layer == "final" else {}
                 build = layers.final_layer if layer == "final" else layers.raw_layer
                 rows = build(a, b, clock, a_order=A_ORDER, b_order=B_ORDER, date_formats=date_formats, **options)
-                built[layer] = conform_to_schema(rows, schema).persist(StorageLevel.MEMORY_AND_DISK)
+                rows = conform_to_schema(rows, schema)
+                built[layer] = rows.persist(StorageLevel.MEMORY_AND_DISK) if layer == "raw" else rows
                 st.rows = built[layer].count()
         for layer, rows in built.items():
             with audit.stage(f"load_{layer}") as st:

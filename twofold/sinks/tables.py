@@ -15,6 +15,7 @@ it left.  One writer at a time may replace a table.
 from __future__ import annotations
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
@@ -151,6 +152,19 @@ def append_load(df: DataFrame, name: str) -> int:
     return observed_write(rows, lambda d: d.write.mode("append").format("parquet").saveAsTable(name))
 
 
+def table_files(spark: SparkSession, name: str) -> set[str]:
+    """Paths of the files that table ``name`` now has."""
+    spark.catalog.refreshTable(name)
+    return {unquote(f) for f in spark.table(name).inputFiles()}
+
+
+def rows_since(spark: SparkSession, name: str, before: set[str]) -> DataFrame:
+    """The rows appended to table ``name`` since :func:`table_files` gave ``before``."""
+    new = sorted(table_files(spark, name) - before)
+    schema = spark.table(name).schema
+    return spark.read.schema(schema).parquet(*new) if new else spark.createDataFrame([], schema)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> int:
     """Write a Parquet folder partitioned by ``partition_by``, replacing only the
     partitions this write contains (dynamic partition overwrite)."""
