@@ -71,7 +71,11 @@ def dedup_ingest(spark: SparkSession, a_path: str, target: str, checkpoint: str,
             held = batch.sparkSession.read.parquet(target).where(F.col("batch_id") != batch_id)
         except AnalysisException:  # the first batch
             held = None
-        write(rows if held is None else cut_lineage(rows.join(held.select(key), key, "left_anti").select(rows.columns)), batch_id)
+        if held is not None:
+            # Only lines of the files that came again can be copies.
+            held = held.select(key).join(batch.select("source_file").distinct(), "source_file", "left_semi")
+            rows = cut_lineage(rows.join(held, key, "left_anti").select(rows.columns))
+        write(rows, batch_id)
 
     return (a.toDF(*[c.lower() for c in a.columns]).writeStream.foreachBatch(add_new)
             .option("checkpointLocation", checkpoint).outputMode("append")
