@@ -14,7 +14,7 @@ import pytest
 from tests.helpers import duck
 from twofold.functions.text import MISSING_TOKENS
 from twofold.jobs import reports
-from twofold.plans.near_names import near_names
+from twofold.plans.near_names import near_name_matches, near_names
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -157,3 +157,13 @@ def test_near_name_matches_match_brute_force(spark, folder):
                             want[i, j] = min(fewest, n), same or (x == y and x is not None)
     got = reports.near_name_matches(spark, folder).collect()
     assert {(r.a_user_id, r.b_user_id): (r.edits, r.same_dob) for r in got} == want and len(got) == len(want)
+
+
+def test_only_ids_with_several_names_or_dates_are_brought_together(spark):
+    # Made-up people; 2 and 12 have two rows each.
+    a = [(1, "Anna Bergman", None), (2, "Anna Bergman", "1990-01-02"), (2, "Anna Bergmann", None)]
+    b = [(11, "Bergmann, Anna", "1990-01-02"), (12, "Anna Bergman", "1990-01-02"), (12, "Anna Bergmann", "1991-01-02")]
+    found = near_name_matches(*(spark.createDataFrame(x, "USER_ID bigint, NAME string, DOB string") for x in (a, b)))
+    assert sorted(map(tuple, found.collect())) == [(1, 11, 1, False), (1, 12, 0, False), (2, 11, 0, True), (2, 12, 0, True)]
+    direct, repeated = (found._jdf.queryExecution().optimizedPlan().children().apply(i).toString() for i in (0, 1))
+    assert "Aggregate [a_user_id" not in direct and "Aggregate [a_user_id" in repeated

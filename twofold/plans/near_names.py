@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twofold.context import cut_lineage
 from twofold.functions.dates import parse_date_lenient
 from twofold.functions.text import name_words
 
@@ -29,6 +30,12 @@ def _people(df: DataFrame, other: DataFrame) -> DataFrame:
     return rows.select(F.col("USER_ID").alias("id"), name_words("NAME").alias("name"), parse_date_lenient("DOB").alias("born")).where("name is not null").distinct()
 
 
+def _by_rows(people: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ids that have one row, and those of ids that have more."""
+    more = people.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id")
+    return people.join(more, "id", "left_anti"), people.join(more, "id", "left_semi")
+
+
 def near_names(left: DataFrame, right: DataFrame) -> DataFrame:
     """Every pair of a ``name`` in ``left`` and one in ``right`` that are near, with the ``edits`` between them.
 
@@ -70,14 +77,23 @@ def near_name_matches(a: DataFrame, b: DataFrame) -> DataFrame:
     are equal or one is missing or unreadable.  ``edits`` is the fewest edits
     between matching rows; ``same_dob`` tells whether some have equal dates.
     """
-    left, right = _people(a, b), _people(b, a)
+    left, right = cut_lineage(_people(a, b)), cut_lineage(_people(b, a))
+    near = cut_lineage(near_names(left, right))
     # Each pair of agreeing dates has exactly one mark in common.
     born = F.col("born").cast("string")
     asks = F.when(born.isNull(), F.array(F.lit("any"))).otherwise(F.array(born, F.lit("none")))
     answers = F.array(F.coalesce(born, F.lit("none")), F.lit("any"))
-    asking = left.join(near_names(left, right), F.col("name") == F.col("left_name")).select(
-        F.col("id").alias("a_user_id"), "right_name", "edits", F.explode(asks).alias("mark"))
-    answering = right.select(F.col("id").alias("b_user_id"), F.col("name").alias("right_name"), F.explode(answers).alias("mark"))
-    pairs = asking.join(answering, ["right_name", "mark"])
-    return pairs.groupBy("a_user_id", "b_user_id").agg(
-        F.min("edits").cast("bigint").alias("edits"), F.bool_or(~F.col("mark").isin("any", "none")).alias("same_dob"))
+    exact = ~F.col("mark").isin("any", "none")
+
+    def matches(left: DataFrame, right: DataFrame) -> DataFrame:
+        asking = left.join(near, F.col("name") == F.col("left_name")).select(
+            F.col("id").alias("a_user_id"), "right_name", "edits", F.explode(asks).alias("mark"))
+        answering = right.select(F.col("id").alias("b_user_id"), F.col("name").alias("right_name"), F.explode(answers).alias("mark"))
+        return asking.join(answering, ["right_name", "mark"]).select("a_user_id", "b_user_id", F.col("edits").cast("bigint").alias("edits"), exact.alias("same_dob"))
+
+    # Ids with one name and date match once.  Only pairs with another id are brought together,
+    # since common names make far more pairs than there are people.
+    (left_once, left_more), (right_once, right_more) = _by_rows(left), _by_rows(right)
+    repeated = matches(left_more, right).unionByName(matches(left_once, right_more))
+    return matches(left_once, right_once).unionByName(
+        repeated.groupBy("a_user_id", "b_user_id").agg(F.min("edits").alias("edits"), F.bool_or("same_dob").alias("same_dob")))
