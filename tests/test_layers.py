@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, duck
 from twofold.jobs import layers as jobs
+from twofold.context import PINNED_CLOCK
+from twofold.functions.dates import DEFAULT_FORMATS
 from twofold.jobs import reference_sql as ref
-from twofold.sources.tables import read_table
+from twofold.plans.layers import final_layer, final_row_count
+from twofold.sources.tables import A_ORDER, B_ORDER, read_table, source_a, source_b
 
 CASES = [
     (jobs.raw_layer, ref.RAW_LAYER_SQL),
@@ -61,3 +64,19 @@ def test_rows_are_cleaned_before_they_are_paired(spark, sf001):
     plan = jobs.final_layer(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     above_the_join = plan[:plan.index("Join ")]
     assert "regexp_replace" not in above_the_join and "try_to_date" not in above_the_join and "date_format" not in above_the_join
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_final_rows_counted_by_key_equal_its_pairs(spark, scale):
+    import os
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    a, b = source_a(spark, folder), source_b(spark, folder)
+    for sides in ((a, b), (a.drop("DOB"), b), (a, b.drop("DOB"))):
+        want = final_layer(*sides, PINNED_CLOCK, A_ORDER, B_ORDER).count()
+        assert final_row_count(*sides, PINNED_CLOCK, A_ORDER, B_ORDER) == want
+
+
+def test_final_rows_are_counted_without_forming_pairs(spark):
+    # Made-up rows without an id make 90 billion pairs, too many to form here.
+    rows = spark.range(300_000).select(F.lit(None).cast("bigint").alias("USER_ID"), F.lit("1990-01-02").alias("DOB"))
+    assert final_row_count(rows, rows, PINNED_CLOCK, date_formats=DEFAULT_FORMATS) == 300_000 ** 2

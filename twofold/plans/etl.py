@@ -10,7 +10,8 @@ The parsed landing lines and decoded workbooks are persisted for the run:
 both layers and the quarantine read them, so each file is parsed once.  RAW is
 persisted too, so counting and writing share one computation.  All are released
 when the run ends.  FINAL is not: keys that repeat in both sources, such as
-missing ones, can give it far more rows than the sources have.
+missing ones, can give it far more rows than the sources have.  Its pairs are
+formed once, when they are written; before that they are counted by key.
 """
 
 from __future__ import annotations
@@ -205,7 +206,7 @@ def load_sources(spark: SparkSession, a: DataFrame, b: DataFrame, targets: Targe
                 rows = build(a, b, clock, a_order=A_ORDER, b_order=B_ORDER, date_formats=date_formats, **options)
                 rows = conform_to_schema(rows, schema)
                 built[layer] = rows.persist(StorageLevel.MEMORY_AND_DISK) if layer == "raw" else rows
-                st.rows = built[layer].count()
+                st.rows = rows.count() if layer == "raw" else layers.final_row_count(a, b, clock, A_ORDER, B_ORDER, date_formats)
         for layer, rows in built.items():
             with audit.stage(f"load_{layer}") as st:
                 hook(f"load_{layer}")
