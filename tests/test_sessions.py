@@ -61,3 +61,13 @@ def test_names_come_from_the_source_that_has_them(spark, sf001, tmp_path):
 def test_a_leap_day_birthday_is_kept_on_the_first_of_march(spark):
     days = spark.createDataFrame([("2008-02-29",), ("2009-03-01",), ("2009-02-28",)], "d string").select(F.to_date("d").alias("d"))
     assert [str(r[0]) for r in days.select(birthday_in(F.col("d"), 19)).collect()] == ["2027-03-01", "2028-03-01", "2028-02-28"]
+
+
+def test_rows_with_many_pairs_each_are_dealt_over_the_tasks(spark):
+    # Rows without a key, all in one partition of either side; the side with fewer rows is broadcast.
+    for n, m in ((200, 60), (60, 200)):
+        l = spark.range(n, numPartitions=1).selectExpr("cast(null as bigint) k", "id x")
+        r = spark.range(m, numPartitions=1).selectExpr("cast(null as bigint) q", "id y")
+        got = equi_join(l, r, "k", "q", min_rows=10, broadcast_rows=60)
+        assert sorted(got.select("x", "y").collect()) == [(x, y) for x in range(n) for y in range(m)]
+        assert got.select(F.spark_partition_id()).distinct().count() > 1
