@@ -85,6 +85,7 @@ def test_streamed_latest_records_survive_late_files_and_restarts(spark, folder,
             half = F.when(F.month("extracted_at") > 6, 1).otherwise(0)
             table.where(half == part).coalesce(1).write.mode("append").parquet(path)
         streams.run_until_caught_up(streams.latest_record(spark, *paths, target, checkpoint, 1))
+    assert not (tmp_path / "checkpoint" / "state").exists()  # no executor has to hold all users
     got = streams.read_latest_records(spark, target).collect()
     assert len(got) == len(want)
     for r in got:

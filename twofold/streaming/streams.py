@@ -186,16 +186,21 @@ def latest_record(spark: SparkSession, a_path: str, b_path: str, updates_path: s
 
     The latest is the one extracted last, however late it arrives; of rows
     extracted at one moment, an update comes after an extract, then file name
-    and line decide.  The state holds one row per user, and rows of a user are
-    combined before they are shuffled.  Each micro-batch writes the records it
-    changed to a partition of its own: :func:`read_latest_records` picks the
-    last of each user.
+    and line decide.  The target holds the state: each micro-batch adds the
+    latest record of every user it has, in a partition of its own, and
+    :func:`read_latest_records` picks the last of each user.  So memory does not
+    grow with the number of users, and a repeated batch replaces itself.
     """
     paths = (a_path, b_path, updates_path)
     rows = all_records(*(read_stream(spark, p, max_files_per_trigger) for p in paths)).where("USER_ID is not null")
-    latest = rows.groupBy("SOURCE", "USER_ID").agg(F.max(F.struct("EXTRACTED_AT", "PLACE", "NAME", "GENDER", "DOB")).alias("record"))
-    return (latest.writeStream.foreachBatch(_write_batch_partition(target)).option("checkpointLocation", checkpoint)
-            .outputMode("update").trigger(availableNow=True).start())
+    write = _write_batch_partition(target)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        record = F.struct("EXTRACTED_AT", "PLACE", "NAME", "GENDER", "DOB")
+        write(batch.groupBy("SOURCE", "USER_ID").agg(F.max(record).alias("record")), batch_id)
+
+    return (rows.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+            .outputMode("append").trigger(availableNow=True).start())
 
 
 def read_latest_records(spark: SparkSession, target: str) -> DataFrame:
