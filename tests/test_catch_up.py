@@ -61,6 +61,23 @@ def test_monthly_runs_over_sessions_equal_one_load(spark, landing, monkeypatch):
     assert len({r.month for r in runs}) == len(runs) > 1
 
 
+def test_all_waiting_months_are_scanned_in_one_pass(spark, monkeypatch):
+    # Made-up exports of three months; a workbook that cannot be read is the only file of a fourth.
+    csv_lines = spark.createDataFrame(
+        [(f"{m}.csv", i, line, f"2025-0{m}-05 00:00:00") for m in (1, 2, 4) for i, line in enumerate(["USER_ID,NAME", f"{m},Ann", "x,Bad"], 1)],
+        "path string, line_no long, line string, at string").selectExpr("path", "line_no", "line", "timestamp(at) modification_time")
+    books = spark.createDataFrame([("3.xlsx", b"not a workbook", "2025-03-05 00:00:00")], "path string, content binary, at string").selectExpr(
+        "path", "timestamp(at) modification_time", "14L length", "content")
+    tables, scan, scans = catch_up_tables(), catch_up.ingest_once, []
+    monkeypatch.setattr(catch_up, "ingest_once", lambda *args, **options: scans.append(scan(*args, **options)) or scans[-1])
+    assert catch_up.catch_up(spark, csv_lines, books, tables, CLOCK) == 4
+    assert scans == [4, 0]
+    runs = spark.table(tables.runs).orderBy("month").collect()
+    assert [(r.month.month, r.files, r.raw_rows, r.raw_total) for r in runs] == [(1, 1, 1, 1), (2, 1, 1, 2), (3, 1, 0, 2), (4, 1, 1, 3)]
+    assert {(r.path, r.batch_id) for r in spark.table(tables.ingest.csv_quarantine).collect()} == {("1.csv", 1), ("2.csv", 2), ("4.csv", 4)}
+    assert [(r.path, r.batch_id) for r in spark.table(tables.ingest.workbook_quarantine).collect()] == [("3.xlsx", 3)]
+
+
 def test_a_stopped_replacement_leaves_the_old_rows(spark):
     path, name = f"{tempfile.mkdtemp(prefix='twofold-safe-')}/t", f"twofold_t.safe_{uuid.uuid4().hex[:8]}"
     old, new = spark.range(20), spark.range(100, 300, numPartitions=4)

@@ -1,9 +1,9 @@
 """A load that adds only what is new: landing files since the last run, and the pairs they complete.
 
-Each run stages the next month's new files and appends to RAW their rows, and
-to FINAL the pairs with at least one new row.  Old rows are never paired with
-old ones again, so after the last run the targets hold what one load of all
-files would give.
+All waiting files are scanned in one pass and staged, each month as a batch.
+Each run takes the next month and appends to RAW its rows, and to FINAL the
+pairs with at least one new row.  Old rows are never paired with old ones again,
+so after the last run the targets hold what one load of all files would give.
 
 Everything that a run writes lies in a partition of its own, and its row in the
 run log comes last.  A run that dies is therefore repeated by the next one,
@@ -22,7 +22,7 @@ from twofold.functions.dates import DEFAULT_FORMATS
 from twofold.plans import layers
 from twofold.plans.runlog import utc_day
 from twofold.sinks.tables import attach_table
-from twofold.streaming.landing import IngestTables, ingest_once, write_batch
+from twofold.streaming.landing import IngestTables, ingest_once, write_one_batch
 
 
 @dataclass(frozen=True)
@@ -58,18 +58,17 @@ def load_batch(spark: SparkSession, tables: CatchUpTables, batch_id: int, clock:
     a, b = _sources(spark, tables)
     mine = F.col("batch_id") == batch_id
     raw = layers.raw_layer(a.where(mine).drop("batch_id"), b.where(mine).drop("batch_id"), clock, date_formats=DEFAULT_FORMATS)
-    tag = F.lit(batch_id).cast("bigint").alias("batch_id")
     totals = []
     for name, rows in ((tables.raw, raw), (tables.final, new_pairs(a, b, batch_id, clock))):
-        write_batch(rows.select("*", tag), name, tables.ingest.path(name))
+        write_one_batch(rows, name, tables.ingest.path(name), batch_id)
         loaded = spark.table(name)
         totals.append(loaded.agg(F.count_if(mine), F.count("*")).first())
     (raw_rows, raw_total), (final_rows, final_total) = totals
     files = spark.table(tables.ingest.log).where(mine)
     run = files.agg(F.trunc(utc_day(F.min("modification_time")), "month").alias("month"), F.count("*").alias("files")).select(
         "month", "files", *(F.lit(n).cast("bigint").alias(name) for n, name in (
-            (raw_rows, "raw_rows"), (final_rows, "final_rows"), (raw_total, "raw_total"), (final_total, "final_total"))), tag)
-    write_batch(run, tables.runs, tables.ingest.path(tables.runs))
+            (raw_rows, "raw_rows"), (final_rows, "final_rows"), (raw_total, "raw_total"), (final_total, "final_total"))))
+    write_one_batch(run, tables.runs, tables.ingest.path(tables.runs), batch_id)
 
 
 def catch_up(spark: SparkSession, csv_lines: DataFrame, workbook_files: DataFrame, tables: CatchUpTables,

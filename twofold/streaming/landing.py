@@ -44,7 +44,7 @@ class IngestTables:
 
 
 def write_batch(df: DataFrame, table: str, path: str | None) -> None:
-    """Replace this batch's partition of ``table`` (creating the table on first use)."""
+    """Replace the partitions of the batches that ``df`` has in ``table`` (creating the table on first use)."""
     spark = df.sparkSession
     if attach_table(spark, table, path):
         cols = spark.table(table).columns
@@ -59,6 +59,21 @@ def write_batch(df: DataFrame, table: str, path: str | None) -> None:
         w.saveAsTable(table)
 
 
+def write_one_batch(df: DataFrame, table: str, path: str | None, batch_id: int) -> None:
+    """Make ``df`` the rows of one batch in ``table``, written straight into the folder of its partition.
+
+    :func:`write_batch` finds partitions by a column, for which Spark first sorts all rows.
+    """
+    spark = df.sparkSession
+    if not attach_table(spark, table, path):
+        empty = spark.createDataFrame([], df.schema)
+        write_batch(empty.withColumn("batch_id", F.lit(batch_id).cast("bigint")), table, path)
+    rows = df.select(*(c for c in spark.table(table).columns if c != "batch_id"))
+    rows.write.mode("overwrite").parquet(f"{(path or default_path(spark, table)).rstrip('/')}/batch_id={batch_id}")
+    spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)
+
+
 def landing_files(csv_lines: DataFrame, workbook_files: DataFrame) -> DataFrame:
     """One row per landing file: path, kind and modification time."""
     csv = csv_lines.groupBy("path").agg(F.min("modification_time").alias("modification_time")) \
@@ -71,27 +86,28 @@ def ingest_once(spark: SparkSession, csv_lines: DataFrame, workbook_files: DataF
                 max_files: int | None = None, by_month: bool = False) -> int:
     """Stage the pending files (at most ``max_files``, oldest first); returns files ingested.
 
-    With ``by_month`` only those of the earliest UTC month are taken.
+    They make up one batch, or with ``by_month`` one for each UTC month, in month order.
     """
     files = landing_files(csv_lines, workbook_files)
     if attach_table(spark, tables.log, tables.path(tables.log)):
         log = spark.table(tables.log)
         done = log.select("path")
-        batch_id = (log.agg(F.max("batch_id")).first()[0] or 0) + 1
+        last = log.agg(F.max("batch_id")).first()[0] or 0
     else:
         done = spark.createDataFrame([], "path string")
-        batch_id = 1
+        last = 0
     pending = files.join(done, "path", "left_anti")
-    if by_month:
-        month = F.trunc(utc_day(F.col("modification_time")), "month")
-        pending = pending.where(month == pending.agg(F.min(month)).scalar())
     if max_files is not None:
         # The oldest files form this run's batch; the rest wait for the next run.
         pending = pending.orderBy("modification_time", "path").limit(max_files)
-    pending = cut_lineage(pending.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-    n_files = pending.count()
+    month = F.trunc(utc_day(F.col("modification_time")), "month") if by_month else F.lit(None).cast("date")
+    pending = cut_lineage(pending.withColumn("month", month))
+    months = pending.groupBy("month").agg(F.count("*").alias("files")).orderBy("month").collect()
+    n_files = sum(m.files for m in months)
     if n_files == 0:
         return 0
+    number = spark.createDataFrame([(m.month, last + i) for i, m in enumerate(months, 1)], "month date, batch_id bigint")
+    pending = pending.join(F.broadcast(number), pending["month"].eqNullSafe(number["month"])).select("path", "kind", "modification_time", "batch_id")
     lines = csv_lines.join(pending.where(F.col("kind") == "csv").select("path"), "path", "left_semi")
     books = workbook_files.join(pending.where(F.col("kind") == "workbook").select("path"), "path", "left_semi")
     cores = spark.sparkContext.defaultParallelism
@@ -106,17 +122,21 @@ def ingest_once(spark: SparkSession, csv_lines: DataFrame, workbook_files: DataF
     b = workbooks.excel_scan(decoded).select(
         F.lit("B").alias("source"), "path", F.col("row_no").alias("line_no"), "USER_ID", "NAME", "GENDER",
         "DOB", F.lit(None).cast("string").alias("CITY"), "EMAIL", "COUNTRY")
-    tag = F.lit(batch_id).cast("bigint").alias("batch_id")
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        if len(months) == 1:
+            return rows.withColumn("batch_id", F.lit(last + 1).cast("bigint"))
+        return rows.join(pending.select("path", "batch_id"), "path").select(*rows.columns, "batch_id")
+
     try:
-        write_batch(a.unionByName(b).select(*STAGING_COLUMNS, tag), tables.staging, tables.path(tables.staging))
-        write_batch(landing.rejected_lines(classified).select("*", tag), tables.csv_quarantine,
-                    tables.path(tables.csv_quarantine))
-        write_batch(workbooks.bad_workbooks(decoded, books).select("*", tag), tables.workbook_quarantine,
-                    tables.path(tables.workbook_quarantine))
+        for rows, table in ((a.unionByName(b).select(*STAGING_COLUMNS), tables.staging),
+                            (landing.rejected_lines(classified), tables.csv_quarantine),
+                            (workbooks.bad_workbooks(decoded, books), tables.workbook_quarantine)):
+            write_batch(numbered(rows), table, tables.path(table))
     finally:
         classified.unpersist()
         decoded.unpersist()
-    write_batch(pending.select("path", "kind", "modification_time", "batch_id"), tables.log, tables.path(tables.log))
+    write_batch(pending, tables.log, tables.path(tables.log))
     return n_files
 
 
