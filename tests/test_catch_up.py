@@ -14,6 +14,7 @@ from twofold.context import RunClock
 from twofold.functions.dates import DEFAULT_FORMATS
 from twofold.plans import catch_up, etl, layers
 from twofold.sinks import tables as sinks
+from twofold.streaming import streams
 from twofold.streaming.landing import IngestTables
 
 CLOCK = RunClock.at("2026-02-09", "2026-02-09 02:42:25")
@@ -128,3 +129,30 @@ def test_columns_that_no_file_has_are_left_to_the_other_source(spark):
     assert (left.columns, right.columns) == (["USER_ID", "NAME", "DOB"], ["USER_ID", "GENDER", "DOB"])
     with pytest.raises(ValueError, match="NAME"):
         etl.present_columns(a, b, {"USER_ID"}, {"USER_ID", "DOB"})
+
+
+def test_final_stream_makes_late_pairs_and_keeps_no_rows_in_memory(spark):
+    # Made-up people; the first trigger has A's user 1 only, and pairs arrive later, over a restart too.
+    folder = tempfile.mkdtemp(prefix="twofold-final-stream-")
+
+    def arrive(source, part, *people):
+        columns = "USER_ID long, NAME string, GENDER string, DOB string, " + ("CITY string" if source == "a" else "EMAIL string, COUNTRY string")
+        rows = [(key, name, "f", dob, *("x" if source == "a" else "xy")) for key, name, dob in people]
+        spark.createDataFrame(rows, columns).coalesce(1).write.parquet(f"{folder}/{source}/{part}")
+
+    def run():
+        query = streams.final_upsert(spark, f"{folder}/a/*", f"{folder}/b/*", f"{folder}/target", f"{folder}/checkpoint", CLOCK, 1)
+        streams.run_until_caught_up(query)
+        assert query.recentProgress and not any(p["stateOperators"] for p in query.recentProgress)
+        a, b = (spark.read.parquet(f"{folder}/{source}/*") for source in "ab")
+        want = rows_of_spark(layers.final_layer(a, b, CLOCK, date_formats=DEFAULT_FORMATS))
+        assert rows_of_spark(streams.read_final_target(spark, f"{folder}/target")) == want
+        return sum(want.values())
+
+    arrive("a", 1, (1, "Ann", "1980-01-02"))
+    arrive("b", 1, (2, "Bea", "1990-01-02"), (None, "Cy", "1970-01-02"))
+    arrive("a", 2, (2, None, None), (None, "Di", None), (None, "Di", None))
+    assert run() == 3
+    arrive("b", 2, (1, "Anna", None), (None, "Ed", "2020-01-02"), (2, "Bea", "1990-01-02"))
+    assert run() == 5
+    assert run() == 5

@@ -24,7 +24,7 @@ from twofold.streaming import streams
 
 # Part of every state folder name: raise it when a job's output changes, so
 # reruns start from fresh state instead of resuming an older job's.
-STATE_VERSION = "4"
+STATE_VERSION = "5"
 
 
 def _paths(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:

@@ -12,6 +12,7 @@ over the same partitions: no file is lost or loaded twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,14 +44,16 @@ def _sources(spark: SparkSession, tables: CatchUpTables) -> tuple[DataFrame, Dat
     return a, b
 
 
-def new_pairs(a: DataFrame, b: DataFrame, batch_id: int, clock: RunClock, date_formats: tuple[str, ...] = DEFAULT_FORMATS) -> DataFrame:
-    """FINAL rows of the pairs that batch ``batch_id`` completes: new with all, then old with new."""
+def completed_pairs(a: DataFrame, b: DataFrame, batch_id: int, pairs: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """What ``pairs`` makes of the pairs that batch ``batch_id`` completes: new rows with all, then old with new."""
     old, new = F.col("batch_id") < batch_id, F.col("batch_id") == batch_id
+    return pairs(a.where(new).drop("batch_id"), b.where(old | new).drop("batch_id")).unionByName(
+        pairs(a.where(old).drop("batch_id"), b.where(new).drop("batch_id")))
 
-    def pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-        return layers.final_layer(left.drop("batch_id"), right.drop("batch_id"), clock, date_formats=date_formats)
 
-    return pairs(a.where(new), b.where(old | new)).unionByName(pairs(a.where(old), b.where(new)))
+def new_pairs(a: DataFrame, b: DataFrame, batch_id: int, clock: RunClock, date_formats: tuple[str, ...] = DEFAULT_FORMATS) -> DataFrame:
+    """FINAL rows of the pairs that batch ``batch_id`` completes."""
+    return completed_pairs(a, b, batch_id, lambda left, right: layers.final_layer(left, right, clock, date_formats=date_formats))
 
 
 def load_batch(spark: SparkSession, tables: CatchUpTables, batch_id: int, clock: RunClock) -> None:

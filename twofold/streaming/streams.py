@@ -22,8 +22,9 @@ from twofold.functions.dates import DEFAULT_FORMATS
 from twofold.operators.headers import normalize_headers
 from twofold.operators.rows import filter_eligible, select_columns
 from twofold.plans import layers
+from twofold.plans.catch_up import completed_pairs
 from twofold.plans.matching import all_records
-from twofold.sources.tables import A_BUSINESS, A_ORDER, B_BUSINESS, B_ORDER
+from twofold.sources.tables import A_BUSINESS, B_BUSINESS
 
 
 def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -83,11 +84,12 @@ def dedup_ingest(spark: SparkSession, a_path: str, target: str, checkpoint: str,
 
 
 def _write_batch_partition(path: str):
-    """foreachBatch writer: each micro-batch replaces its own ``batch_id`` partition."""
+    """foreachBatch writer: each micro-batch replaces its own ``batch_id`` partition.
+
+    Rows go straight to the partition's folder; Spark would sort them to find it by a column.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(path))
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
     return write
 
 
@@ -95,22 +97,30 @@ def final_upsert(spark: SparkSession, a_path: str, b_path: str, target: str, che
                  clock: RunClock, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep FINAL current as either partner's rows arrive.
 
-    A stream-stream inner join emits each pair once, when its later row
-    arrives, however late; the pair is then resolved and filtered as in the
-    batch FINAL layer with explicit date formats.  Join state keeps every row
-    seen (pairs may complete at any time), so large deployments should use the
-    RocksDB state store.  Each micro-batch lands in its own partition of the
-    target, so a replayed batch overwrites itself and no pair is doubled.
+    Each micro-batch adds its rows, cleaned, to the folder ``<target>_rows`` and
+    pairs them with all that arrived until then, so each pair is made once, when
+    its later row arrives, however late.  Pairs are resolved and filtered as in
+    the batch FINAL layer with explicit date formats.  Rows wait in storage, not
+    in the executors' memory.  Each micro-batch has its own partition of both
+    folders, so a replayed batch overwrites itself and no pair is doubled.
     """
-    a = read_stream(spark, a_path, max_files_per_trigger).select(*A_BUSINESS, *A_ORDER)
-    b = read_stream(spark, b_path, max_files_per_trigger).select(*B_BUSINESS, *B_ORDER)
-    r = layers.resolved_pairs(a, b, clock, a_order=A_ORDER, b_order=B_ORDER,
-                              date_formats=DEFAULT_FORMATS, skew=False)
-    kept = filter_eligible(r).withColumn("LOAD_TIMESTAMP", clock.load_ts_col())
-    out = select_columns(kept, layers.FINAL_COLUMNS + [layers.POS])
-    return (out.writeStream.foreachBatch(_write_batch_partition(target))
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(availableNow=True).start())
+    a = layers.clean_rows(read_stream(spark, a_path, max_files_per_trigger).select(*A_BUSINESS), clock)
+    b = layers.clean_rows(read_stream(spark, b_path, max_files_per_trigger).select(*B_BUSINESS), clock)
+    rows = a.withColumn("source", F.lit("A")).unionByName(b.withColumn("source", F.lit("B")), allowMissingColumns=True)
+    add_rows, add_pairs = _write_batch_partition(f"{target}_rows"), _write_batch_partition(target)
+
+    def pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+        kept = filter_eligible(layers.pair_clean_rows(left, right, skew=False))
+        return select_columns(kept.withColumn("LOAD_TIMESTAMP", clock.load_ts_col()), layers.FINAL_COLUMNS)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        add_rows(batch, batch_id)
+        arrived = batch.sparkSession.read.parquet(f"{target}_rows")
+        held = (arrived.where(F.col("source") == source).select(*df.columns, "batch_id") for source, df in (("A", a), ("B", b)))
+        add_pairs(completed_pairs(*held, batch_id, pairs), batch_id)
+
+    return (rows.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+            .outputMode("append").trigger(availableNow=True).start())
 
 
 def read_final_target(spark: SparkSession, target: str) -> DataFrame:
